@@ -114,7 +114,7 @@ def _amount_levels(payments: DataFrame, scratch: Scratch) -> DataFrame:
     `ceiling` is the greatest amount that is no spike among those. It is found in decimal arithmetic, except
     from ten trillion on, where a double can hardly hold cents.
     """
-    levels = scratch.store(
+    levels = scratch.reusable(
         payments.groupBy("user_id", F.round(finite(), 2).alias("amount")).count().where("amount > 0")
     ).withColumn("cents", F.expr("bigint(try_cast(amount AS decimal(15, 2)) * 100)"))
     totals = {"rank": "1", "payments": "count", "exact_sum": "CAST(cents AS decimal(15)) * count", "sum": "amount * count"}

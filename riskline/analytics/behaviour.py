@@ -1,16 +1,17 @@
-"""Patterns in each user's own sequence of payments. Inputs have one stored row per valid payment."""
+"""Suspicious patterns in the payments of one user or merchant. Inputs have one row per valid payment."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskline.functions.clock import MINUTE
-from riskline.functions.fields import is_failed
-from riskline.functions.rules import FAILURE_LIMIT
+from riskline.functions.clock import HOUR, MINUTE, period_start, utc_date
+from riskline.functions.fields import is_failed, is_successful
+from riskline.functions.rules import FAILURE_LIMIT, HIGH_AMOUNT, INTERNATIONAL_AMOUNT, NONTRIVIAL_AMOUNT
 from riskline.operators.running import Frame, Running, with_previous, with_running
 
 HOP_WINDOW = 30 * MINUTE
+REPEAT_WINDOW = 2 * MINUTE
 
 _PAYMENT_ORDER = ("event_time", "transaction_id")
 
@@ -72,3 +73,63 @@ def country_changes(payments: DataFrame, within: int = HOP_WINDOW) -> DataFrame:
         )
         .where(f"from_country <> to_country AND gap_micros <= {within}")
     )
+
+
+def repeated_charges(payments: DataFrame, within: int = REPEAT_WINDOW) -> DataFrame:
+    """Successful charges that repeat the one before in user, merchant, amount and currency, at most `within` later.
+
+    They have transaction ids of their own, so deduplication lets them through and the user pays twice.
+    """
+    charge = ["user_id", "merchant_id", "amount", "currency"]
+    charges = payments.where(is_successful() & F.expr("amount > 0")).dropna(subset=charge)
+    return (
+        with_previous(charges.select(*charge, *_PAYMENT_ORDER), charge, _PAYMENT_ORDER, [])
+        .selectExpr(
+            "transaction_id",
+            "event_time",
+            *charge,
+            "previous.transaction_id AS previous_transaction_id",
+            "unix_micros(event_time) - unix_micros(previous.event_time) AS gap_micros",
+        )
+        .where(F.col("gap_micros") <= within)
+    )
+
+
+def amounts_under_limits(payments: DataFrame, margin_percent: int = 5, least_payments: int = 2) -> DataFrame:
+    """The user-days with several payments just under one of the rules' amount limits, as if it were known."""
+    amount = F.col("amount")
+    dodged = [
+        F.when((amount >= limit * (100 - margin_percent) / 100) & (amount < limit), limit)
+        for limit in (NONTRIVIAL_AMOUNT, INTERNATIONAL_AMOUNT, HIGH_AMOUNT)
+    ]
+    return (
+        payments.withColumn("amount_limit", F.coalesce(*dodged))
+        .where("amount_limit IS NOT NULL")
+        .groupBy("user_id", utc_date("event_time").alias("event_date"), "amount_limit")
+        .agg(F.count("*").alias("payments"), F.sum("amount").alias("total_amount"))
+        .where(F.col("payments") >= least_payments)
+    )
+
+
+def failure_spikes(payments: DataFrame, least_failures: int = 5, least_deviations: float = 4.0) -> DataFrame:
+    """The hours in which a merchant sees far more failed payments than its other hours lead one to expect.
+
+    Card testing that is spread over many accounts escapes the per-user rules but shows here. `deviations` is
+    the excess in standard deviations of a binomial count at the merchant's smoothed `usual_rate`.
+    """
+    hours = (
+        payments.where("merchant_id IS NOT NULL")
+        .groupBy("merchant_id", period_start("event_time", HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("payments"), F.count_if(is_failed()).alias("failures"))
+    )
+
+    # A merchant has one row per hour here, however many payments it takes.
+    def in_other_hours(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("merchant_id")) - F.col(name)
+
+    excess = "(failures - payments * usual_rate) / sqrt(payments * usual_rate * (1 - usual_rate))"
+    return (
+        hours.withColumn("usual_rate", (in_other_hours("failures") + 1) / (in_other_hours("payments") + 2))
+        .withColumn("deviations", F.expr(excess))
+        .where((F.col("failures") >= least_failures) & (F.col("deviations") >= least_deviations))
+    )

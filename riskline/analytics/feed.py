@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.functions.clock import HOUR, MINUTE, shifted
+from riskline.functions.clock import DAY, HOUR, MINUTE, shifted, utc_date
 from riskline.functions.payload import json_object
 from riskline.operators.dedup import valid_payments
 from riskline.operators.messages import WATERMARK_DELAY, is_late, valid_messages, with_event_clock
 from riskline.operators.running import with_previous
-from riskline.schemas import PAYMENT_FIELDS, REQUIRED_FIELDS
-from riskline.sources.scratch import materialize
+from riskline.operators.skew import lookup_join
+from riskline.schemas import DOUBLE, PAYMENT, PAYMENT_FIELDS, REQUIRED_FIELDS, TEXT
+from riskline.sources.scratch import Scratch, reusable
 
 CANDIDATE_DELAY_MINUTES = (1, 5, 10, 30, 60, 180)
 
@@ -70,7 +71,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     typed_keys = F.map_entries(F.transform_values("fields", lambda _, value: _json_type(value)))
     # The extra null entry of every object makes the same aggregation count the objects.
     entries = F.explode(F.array_append(F.array_distinct(typed_keys), None)).alias("entry")
-    counts = materialize(
+    counts = Scratch(messages.sparkSession).store(
         objects.where("fields IS NOT NULL")
         .select("received_at", entries)
         .groupBy(F.col("entry.key").alias("field_name"), F.col("entry.value").alias("json_type"))
@@ -88,10 +89,15 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 
 def conflicting_versions(landed: DataFrame) -> DataFrame:
-    """The transactions that landed with differing content, and the fields in which their versions differ."""
+    """The transactions that landed with differing content, and the fields in which their versions differ.
+
+    Few transactions are sent twice, so those are found from the ids alone before whole rows are compared.
+    """
     content = [field for field in PAYMENT_FIELDS if field != "transaction_id"]
+    valid = valid_payments(landed)
+    resent = reusable(valid.groupBy("transaction_id").count().where("count > 1").drop("count"))
     versions = (
-        valid_payments(landed)
+        lookup_join(valid, resent, ["transaction_id"], "left_semi")
         .groupBy(*PAYMENT_FIELDS)
         .agg(F.count("*").alias("copies"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
     )
@@ -112,10 +118,54 @@ def conflicting_versions(landed: DataFrame) -> DataFrame:
     )
 
 
+def delay_profile(landed: DataFrame, delay: int = WATERMARK_DELAY) -> DataFrame:
+    """For each date of arrival, how long after their event time the rows landed.
+
+    Clocks that run ahead matter as much as late rows: one of them moves the watermark for everybody.
+    """
+    classes = {
+        "ahead": "delay < 0",
+        "timely": f"delay >= 0 AND delay < {delay}",
+        "within_hour": f"delay >= {delay} AND delay < {HOUR}",
+        "within_day": f"delay >= {max(delay, HOUR)} AND delay < {DAY}",
+        "later": f"delay >= {max(delay, DAY)}",
+    }
+    return (
+        landed.where("event_time IS NOT NULL")
+        .withColumn("delay", F.unix_micros("ingested_at") - F.unix_micros("event_time"))
+        .groupBy(utc_date("ingested_at").alias("ingested_date"))
+        .agg(
+            F.count("*").alias("row_count"),
+            *[F.count_if(F.expr(test)).alias(name) for name, test in classes.items()],
+            F.expr("greatest(-min(delay), 0) AS greatest_lead_micros"),
+        )
+    )
+
+
+def field_quality(landed: DataFrame) -> DataFrame:
+    """For each date of arrival and payment field, the rows in which it is missing or unusable.
+
+    Text is unusable if it is empty or padded with spaces, and a number if it isn't finite. All fields are
+    columns of one aggregation, so the rows are scanned once and only the counts are shuffled.
+    """
+    unusable = {TEXT: "{0} = '' OR {0} <> trim({0})", DOUBLE: "NOT abs({0}) < double('Infinity')"}
+    counts = [
+        F.struct(
+            F.lit(field.name).alias("field_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(field.name)).alias("missing"),
+            F.count_if(F.expr(unusable.get(field.dataType, "false").format(field.name))).alias("unusable"),
+        )
+        for field in PAYMENT
+    ]
+    per_date = landed.groupBy(utc_date("ingested_at").alias("ingested_date")).agg(F.array(*counts).alias("fields"))
+    return per_date.select("ingested_date", F.inline("fields"))
+
+
 def _clocked(messages: DataFrame, fields: Sequence[str], batch_length: int) -> DataFrame:
     """The `fields` of the valid messages with their event clock. Storing them saves parsing the JSON twice."""
     valid = valid_messages(messages, ["message_id", "received_at"]).select(*fields, "received_at")
-    return with_event_clock(materialize(valid), batch_length)
+    return with_event_clock(Scratch(messages.sparkSession).store(valid), batch_length)
 
 
 def _json_type(value: Column) -> Column:

@@ -12,7 +12,7 @@ from riskline.operators.nearby import summarize_nearby
 from riskline.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from riskline.operators.skew import lookup_join
 from riskline.schemas import REQUIRED_FIELDS, SCORED_FIELDS
-from riskline.sources.scratch import Scratch, materialize
+from riskline.sources.scratch import Scratch, reusable
 
 
 def bundle_cases(alerts: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -39,7 +39,7 @@ def bundle_cases(alerts: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def with_prior_activity(alerts: DataFrame, history: DataFrame, scratch: Scratch, lookback: int = DAY) -> DataFrame:
     """Each distinct alert with what its user did from `lookback` before it up to, but not at, its own time."""
     return summarize_nearby(
-        scratch.store(alerts.select(*REQUIRED_FIELDS).distinct()),
+        scratch.reusable(alerts.select(*REQUIRED_FIELDS).distinct()),
         history,
         offsets=(-lookback, -1),
         distinct={
@@ -61,7 +61,7 @@ def critical_users(alerts: DataFrame) -> DataFrame:
 
 def critical_user_history(alerts: DataFrame, history: DataFrame) -> DataFrame:
     """Every distinct row that either tier holds of a user with a critical alert."""
-    rows = lookup_join(history, materialize(critical_users(alerts)), ["user_id"])
+    rows = lookup_join(history, reusable(critical_users(alerts)), ["user_id"])
     return rows.select(*SCORED_FIELDS, "first_critical_at", "tier").distinct()
 
 

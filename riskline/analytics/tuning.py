@@ -15,7 +15,7 @@ from riskline.functions.fields import reason_codes
 from riskline.functions.rules import ALERT_THRESHOLD, MAX_SCORE, bounded_score, is_alert, risk_band, risk_score
 from riskline.operators.features import with_batch_activity, with_fixed_flags, with_trailing_activity
 from riskline.operators.verdicts import reason_patterns, verdicts
-from riskline.sources.scratch import materialize
+from riskline.sources.scratch import reusable
 
 CANDIDATE_THRESHOLDS = tuple(range(0, MAX_SCORE + 1, 5))
 
@@ -70,7 +70,7 @@ def rule_pairs(scored: DataFrame) -> DataFrame:
 
 def rule_accuracy(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """Each rule's precision and recall against the verdicts, counting every transaction once."""
-    patterns = materialize(reason_patterns(scored, labels))
+    patterns = reusable(reason_patterns(scored, labels))
     frauds = patterns.agg(F.sum("frauds")).scalar()
     return (
         patterns.withColumn("reason_code", F.explode("reasons"))
@@ -144,7 +144,7 @@ def mode_changes(payments: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataF
     """
     by_batch = with_fixed_flags(with_batch_activity(payments, DAY)).withColumn("batch_score", risk_score())
     inputs = ["user_id", "event_time", "amount", "payment_status", "is_international", "is_new_country", "is_new_device"]
-    both = with_trailing_activity(materialize(by_batch.select(*inputs, "batch_score")))
+    both = with_trailing_activity(reusable(by_batch.select(*inputs, "batch_score")))
     before, after = is_alert(threshold, "batch_score"), is_alert(threshold, "window_score")
     return (
         both.withColumn("window_score", risk_score())

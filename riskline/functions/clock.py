@@ -5,7 +5,6 @@ Lengths of time are whole microseconds, the precision of Spark's timestamps.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
@@ -47,11 +46,6 @@ def utc_date(timestamp: Column | str) -> Column:
     return F.date_from_unix_date((round_down(F.unix_micros(timestamp), DAY) / DAY).cast("int"))
 
 
-def is_one_of(day: Column, days: Iterable[date]) -> Column:
-    """Whether a date is among `days`. On a partition column this prunes partitions."""
-    return day.isin(sorted(days))
-
-
 def iso_text(timestamp: Column | str) -> Column:
     """UTC text like 2025-02-17T08:05:09.120000+00:00, without the fraction when that is zero."""
     within_day = F.pmod(F.unix_micros(timestamp), F.lit(DAY))

@@ -22,20 +22,25 @@ class Rule:
     condition: str
 
 
+# The limits of the rules: a multiple of the user's mean amount, two counts, and three amounts.
 SPIKE_FACTOR = 3
 VELOCITY_LIMIT = 6
 FAILURE_LIMIT = 3
+NONTRIVIAL_AMOUNT = 300
+INTERNATIONAL_AMOUNT = 500
+HIGH_AMOUNT = 2000
+
 _SPIKE = f"avg_amount_30m > 0 AND amount > {SPIKE_FACTOR} * avg_amount_30m"
 
 # The rules in use: reason code, points and condition, in the order in which reasons are listed.
 RULES = (
     Rule("amount_spike_vs_user_baseline", 30, _SPIKE),
-    Rule("high_transaction_amount", 20, f"amount >= 2000 AND ({_SPIKE}) IS NOT TRUE"),
+    Rule("high_transaction_amount", 20, f"amount >= {HIGH_AMOUNT} AND ({_SPIKE}) IS NOT TRUE"),
     Rule("high_velocity_transactions", 25, f"tx_count_5m >= {VELOCITY_LIMIT}"),
     Rule("failed_payment_burst", 20, f"failed_count_5m >= {FAILURE_LIMIT}"),
-    Rule("new_country_with_nontrivial_amount", 15, "is_new_country AND amount >= 300"),
-    Rule("new_device_with_nontrivial_amount", 10, "is_new_device AND amount >= 300"),
-    Rule("international_payment_risk", 10, "is_international AND amount >= 500"),
+    Rule("new_country_with_nontrivial_amount", 15, f"is_new_country AND amount >= {NONTRIVIAL_AMOUNT}"),
+    Rule("new_device_with_nontrivial_amount", 10, f"is_new_device AND amount >= {NONTRIVIAL_AMOUNT}"),
+    Rule("international_payment_risk", 10, f"is_international AND amount >= {INTERNATIONAL_AMOUNT}"),
 )
 
 # The risk bands with the least score of each, the top of the scale, and the least score of an alert.

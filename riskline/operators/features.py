@@ -16,7 +16,7 @@ from riskline.functions.clock import MINUTE, period_start, round_down
 from riskline.functions.fields import is_failed, without_nan
 from riskline.operators.running import Frame, Running, with_running
 from riskline.operators.skew import with_group_totals
-from riskline.sources.scratch import materialize
+from riskline.sources.scratch import reusable
 
 AMOUNT_WINDOW = 30 * MINUTE
 COUNT_WINDOW = 5 * MINUTE
@@ -114,13 +114,13 @@ def with_novelty_flags(rows: DataFrame, payments: DataFrame) -> DataFrame:
 
     A value is new if it is non-null, the user has strictly earlier payments, and none of those shows it.
     """
-    firsts = with_group_totals(materialize(first_sightings(payments)), ["user_id"], debut=F.min("event_time"))
+    firsts = with_group_totals(reusable(first_sightings(payments)), ["user_id"], debut=F.min("event_time"))
     return _flag_sightings(rows, firsts.where("event_time > debut"))
 
 
 def with_user_history(payments: DataFrame, keep: Sequence[str]) -> DataFrame:
     """For each payment: `keep`, what the user's strictly earlier payments amount to, and the novelty flags."""
-    firsts = materialize(first_sightings(payments).where("value IS NOT NULL"))
+    firsts = reusable(first_sightings(payments).where("value IS NOT NULL"))
     timeline = payments.unionByName(firsts.drop("value"), allowMissingColumns=True)
     counted = {
         "prior_payments": "field IS NULL",

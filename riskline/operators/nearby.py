@@ -49,10 +49,10 @@ def summarize_nearby(
         .selectExpr("user_id", *values, f"stack(2, true, _from, false, _from + {length}) AS (_opens, _at)")
         .withColumn("_block", round_down(F.col("_at"), length))
     )
-    markers = scratch.store(lookup_join(markers, placed.select(*_BLOCK).distinct(), _BLOCK, "left_semi"))
+    markers = scratch.reusable(lookup_join(markers, placed.select(*_BLOCK).distinct(), _BLOCK, "left_semi"))
     timeline = (
         placed.unionByName(markers.drop(*distinct), allowMissingColumns=True)
-        .unionByName(scratch.store(_value_markers(markers, list(distinct))), allowMissingColumns=True)
+        .unionByName(scratch.reusable(_value_markers(markers, list(distinct))), allowMissingColumns=True)
     )
 
     inputs = {name: (F.sum, (F.col("_counted") == name).cast("int")) for name in distinct}

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskline.sizes import is_small
+
 SLICE_ROWS_SETTING = "spark.riskline.sliceRows"
-DEFAULT_SLICE_ROWS = 20_000
+DEFAULT_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 32
 MAX_HOT_KEYS = 4_096
 MAX_SLICES = 16_384
@@ -37,9 +39,11 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Sample the key columns of `rows`, which takes one Spark job."""
+        """Sample the key columns of `rows`, unless they are too few to need splitting."""
         spark = rows.sparkSession
         least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        if is_small(rows):
+            return cls(list(keys), None, least_rows)
         fraction = sample_fraction(least_rows)
         largest = (
             rows.select(*keys)
@@ -108,6 +112,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
 
 def join_small(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a narrow `lookup` that is expected to be small: broadcast if it is, salted if it isn't."""
+    if is_small(lookup):
+        return rows.join(lookup, list(keys), how)
     head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS:
         return lookup_join(rows, lookup, keys, how)

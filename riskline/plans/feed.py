@@ -65,3 +65,13 @@ def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions for which deduplication had to pick between differing versions."""
     return feed.conflicting_versions(read_table(spark, data_dir, "raw_payments"))
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each date of arrival, the landed rows that were timely, late by how much, or stamped in the future."""
+    return feed.delay_profile(read_table(spark, data_dir, "raw_payments"))
+
+
+def payment_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each payment field lands missing or unusable on each date, which blinds the rules that read it."""
+    return feed.field_quality(read_table(spark, data_dir, "raw_payments"))

@@ -80,3 +80,25 @@ SELECT transaction_id, count(*) AS copies, count(DISTINCT ({PAYMENT_COLUMNS})) A
     min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
 FROM ({VALID_LANDINGS}) GROUP BY transaction_id HAVING versions > 1
 """
+
+ARRIVAL_DELAYS = """
+SELECT ingested_at::DATE AS ingested_date, count(*) AS row_count,
+    count(*) FILTER (ingested_at < event_time) AS ahead,
+    count(*) FILTER (ingested_at < event_time + INTERVAL 10 MINUTE) - ahead AS timely,
+    count(*) FILTER (ingested_at < event_time + INTERVAL 1 HOUR) - ahead - timely AS within_hour,
+    count(*) FILTER (ingested_at < event_time + INTERVAL 24 HOUR) - ahead - timely - within_hour AS within_day,
+    count(*) FILTER (ingested_at >= event_time + INTERVAL 24 HOUR) AS later,
+    greatest(max(epoch_us(event_time) - epoch_us(ingested_at)), 0) AS greatest_lead_micros
+FROM raw_payments WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+_UNUSABLE = {"event_time": "false", "amount": "NOT isfinite(amount)", "is_international": "false"}
+PAYMENT_FIELD_QUALITY = " UNION ALL ".join(
+    f"""
+    SELECT ingested_at::DATE AS ingested_date, '{field}' AS field_name, count(*) AS row_count,
+        count(*) - count({field}) AS missing,
+        count(*) FILTER ({_UNUSABLE.get(field, f"regexp_matches({field}, '^$|^ | $')")}) AS unusable
+    FROM raw_payments GROUP BY 1
+    """
+    for field in _FIELDS
+)

@@ -12,15 +12,15 @@ from riskline.operators.dedup import unique_payments
 from riskline.operators.tiers import full_history
 from riskline.schemas import PAYMENT_FIELDS
 from riskline.sources.datasets import read_table
-from riskline.sources.scratch import Scratch, materialize
+from riskline.sources.scratch import Scratch, reusable
 
 # The time at which the named queries take place unless told otherwise. Fixing it makes them repeatable.
 RUN_TIME = datetime(2025, 4, 1, 2, tzinfo=timezone.utc)
 
 
 def payments(spark: SparkSession, data_dir: str, fields: Sequence[str] = PAYMENT_FIELDS) -> DataFrame:
-    """The `fields` of each valid landed payment, once, stored for the operators that scan them several times."""
-    return materialize(unique_payments(read_table(spark, data_dir, "raw_payments"), fields))
+    """The `fields` of each valid landed payment, once, for the operators that may scan them several times."""
+    return reusable(unique_payments(read_table(spark, data_dir, "raw_payments"), fields))
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskline.analytics import behaviour, investigations, network
+from riskline.operators.dedup import unique_payments
 from riskline.plans.inputs import history, payments
 from riskline.schemas import REQUIRED_FIELDS
 from riskline.sources.datasets import read_table
@@ -38,6 +39,24 @@ def country_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.country_changes(payments(spark, data_dir, (*REQUIRED_FIELDS, "country")))
 
 
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful charges that repeat another in user, merchant, amount and currency within two minutes."""
+    fields = (*REQUIRED_FIELDS, "merchant_id", "amount", "currency", "payment_status")
+    return behaviour.repeated_charges(payments(spark, data_dir, fields))
+
+
+def limit_probing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user-days with two or more payments at most 5% under the same amount limit of the rules."""
+    landed = read_table(spark, data_dir, "raw_payments")
+    return behaviour.amounts_under_limits(unique_payments(landed, ("user_id", "event_time", "amount")))
+
+
+def merchant_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a merchant's failed payments far exceed its own usual rate."""
+    landed = read_table(spark, data_dir, "raw_payments")
+    return behaviour.failure_spikes(unique_payments(landed, ("merchant_id", "event_time", "payment_status")))
+
+
 def shared_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices with three or more accounts, and how many of those raised alerts on them."""
     return investigations.devices_in_common(read_table(spark, data_dir, "scored_transactions"))

@@ -50,6 +50,38 @@ WINDOW timeline AS (PARTITION BY user_id ORDER BY event_time, transaction_id)
 QUALIFY from_country <> to_country AND gap_micros <= 1800000000
 """
 
+DUPLICATE_CHARGES = f"""
+SELECT transaction_id, event_time, user_id, merchant_id, amount, currency,
+    lag(transaction_id) OVER alike AS previous_transaction_id,
+    epoch_us(event_time) - epoch_us(lag(event_time) OVER alike) AS gap_micros
+FROM ({PAYMENTS})
+WHERE payment_status = 'success' AND amount > 0 AND merchant_id IS NOT NULL AND currency IS NOT NULL
+WINDOW alike AS (PARTITION BY user_id, merchant_id, amount, currency ORDER BY event_time, transaction_id)
+QUALIFY gap_micros <= 120000000
+"""
+
+LIMIT_PROBING = f"""
+SELECT user_id, event_time::DATE AS event_date, amount_limit, count(*) AS payments, sum(amount) AS total_amount
+FROM ({PAYMENTS}) JOIN (VALUES (285, 300), (475, 500), (1900, 2000)) limits(least_amount, amount_limit)
+    ON amount >= least_amount AND amount < amount_limit
+GROUP BY 1, 2, 3 HAVING payments >= 2
+"""
+
+MERCHANT_FAILURE_SPIKES = f"""
+WITH hours AS (
+    SELECT merchant_id, date_trunc('hour', event_time) AS hour_start, count(*) AS payments,
+        count(*) FILTER ({FAILED}) AS failures
+    FROM ({PAYMENTS}) WHERE merchant_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT *, (coalesce(sum(failures) OVER others, 0) + 1) / (coalesce(sum(payments) OVER others, 0) + 2) AS usual_rate,
+    (failures - payments * usual_rate) / sqrt(payments * usual_rate * (1 - usual_rate)) AS deviations
+FROM hours
+WINDOW others AS (
+    PARTITION BY merchant_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+)
+QUALIFY failures >= 5 AND deviations >= 4
+"""
+
 SHARED_DEVICES = """
 SELECT device_id, count(DISTINCT user_id) AS users, count(DISTINCT transaction_id) AS payments,
     count(DISTINCT user_id) FILTER (risk_score >= 75) AS alerted_users, max(daily_users) AS peak_daily_users,

@@ -4,14 +4,15 @@ from riskline.plans.inputs_sql import REASONS, band
 
 _WITH_REASONS = f"SELECT *, row_number() OVER () AS row_id, {REASONS} AS reasons FROM scored_transactions"
 _HITS = f"SELECT *, unnest(reasons) AS reason_code FROM ({_WITH_REASONS})"
+_VERDICTS = """
+SELECT transaction_id, last(is_fraud ORDER BY labeled_at, label_id) AS is_fraud, min(labeled_at) AS decided_at
+FROM fraud_labels WHERE is_fraud IS NOT NULL GROUP BY ALL
+"""
 _JUDGED = f"""
 FROM (
     SELECT transaction_id, max(risk_score) AS score, list_distinct(flatten(list(reasons))) AS reasons
     FROM ({_WITH_REASONS}) GROUP BY ALL
-) LEFT JOIN (
-    SELECT transaction_id, last(is_fraud ORDER BY labeled_at, label_id) AS is_fraud
-    FROM fraud_labels WHERE is_fraud IS NOT NULL GROUP BY ALL
-) USING (transaction_id)
+) LEFT JOIN ({_VERDICTS}) USING (transaction_id)
 """
 
 RULE_HITS_DAILY = f"""
@@ -68,3 +69,27 @@ SELECT rule_set, {band("new_score")} AS new_band, count(*) AS transactions,
     avg(new_score) AS avg_new_score
 FROM rescored GROUP BY 1, 2
 """
+
+ALERT_REVIEW_BACKLOG = f"""
+SELECT event_time::DATE AS event_date, count(*) AS alerts,
+    count(*) FILTER (is_fraud) AS confirmed,
+    count(*) FILTER (NOT is_fraud) AS dismissed,
+    count(*) FILTER (is_fraud IS NULL AND is_labeled) AS undecided,
+    count(*) FILTER (NOT is_labeled) AS untouched,
+    avg(epoch_us(decided_at) - epoch_us(event_time)) / 3600000000 AS hours_to_verdict
+FROM (
+    SELECT transaction_id, min(event_time) AS event_time,
+        transaction_id IN (SELECT transaction_id FROM fraud_labels) AS is_labeled
+    FROM fraud_alerts GROUP BY transaction_id
+) LEFT JOIN ({_VERDICTS}) USING (transaction_id)
+GROUP BY 1
+"""
+
+OVERTURNED_VERDICTS = f"""
+SELECT label_source, count(*) AS verdicts,
+    count(*) FILTER (given.is_fraud AND NOT final.is_fraud) AS false_accusations,
+    count(*) FILTER (final.is_fraud AND NOT given.is_fraud) AS false_acquittals,
+    (false_accusations + false_acquittals) / verdicts AS overturned_share
+FROM fraud_labels given JOIN ({_VERDICTS}) final USING (transaction_id)
+WHERE given.is_fraud IS NOT NULL GROUP BY label_source
+"""

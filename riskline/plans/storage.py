@@ -14,7 +14,7 @@ from riskline.jobs import nightly
 from riskline.jobs.backfill import score_landed
 from riskline.jobs.warehouse import Warehouse, compact, expire, merge_scores
 from riskline.operators.skew import lookup_join
-from riskline.operators.tiers import cutoff_date
+from riskline.operators.tiers import RETENTION_DAYS, cutoff_date
 from riskline.plans.inputs import RUN_TIME, history
 from riskline.sources.archive import Archive
 from riskline.sources.datasets import read_table
@@ -83,6 +83,14 @@ def expire_hot_dates(spark: SparkSession, data_dir: str, run_time: datetime = RU
     return hot.read()
 
 
+def expire_verified_dates(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Like `expire_hot_dates`, but hold back each date that the archive lacks rows of. Returns rows per date."""
+    hot = _hot_copy(spark, data_dir)
+    expire(hot, run_time.date(), archived=read_table(spark, data_dir, "archived_transactions"))
+    remaining = hot.scan().groupBy("event_date").agg(F.count("*").alias("transactions"))
+    return remaining.withColumn("held_back", F.col("event_date") < cutoff_date(run_time, RETENTION_DAYS))
+
+
 def compact_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a copy of the hot table to one row per transaction, and return it."""
     hot = _hot_copy(spark, data_dir)

@@ -79,6 +79,12 @@ WHERE event_time::DATE IN ({_COLD_DATES})
 GROUP BY event_date
 """
 
+EXPIRE_VERIFIED_DATES = f"""
+SELECT event_time::DATE AS event_date, count(*) AS transactions, event_date < DATE '2025-03-02' AS held_back
+FROM scored_transactions GROUP BY event_date
+HAVING NOT held_back OR event_date IN (SELECT event_date FROM ({VERIFY_ARCHIVE}) WHERE missing_rows > 0)
+"""
+
 RECONCILE_ALERTS = f"""
 WITH due AS (
     SELECT transaction_id, count(*) AS n, min(event_time) AS earliest

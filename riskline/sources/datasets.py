@@ -1,10 +1,12 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`."""
+"""Input tables: wherever they are, or side by side in a data folder as `<name>.parquet`."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from riskline import schemas
+from riskline.sources.files import is_path
 
 INPUT_TABLES = {
     "payment_messages": schemas.MESSAGE,
@@ -19,5 +21,11 @@ INPUT_TABLES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, read with its declared schema."""
+    """One table of a data folder, read with its declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The columns of `schema` from Parquet files, if `location` holds a slash, or else from a catalog table."""
+    rows = spark.read.schema(schema).parquet(location) if is_path(location) else spark.table(location)
+    return rows.select(*schema.names)

@@ -72,6 +72,11 @@ class Folder:
         return stored, written.get["rows"]
 
 
+def is_path(location: str) -> bool:
+    """Whether a location is a path or URI, rather than the name of a table in Spark's catalog."""
+    return "/" in location
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

@@ -10,6 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskline.sizes import is_small
 from riskline.sources.files import Folder
 
 
@@ -47,10 +48,14 @@ class Scratch:
         """Like `store`, and count the rows as they are written."""
         return self.new_folder().write_and_count(rows)
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Rows that are about to be scanned several times: stored, unless computing them again is cheaper."""
+        return rows if is_small(rows) else self.store(rows)
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Store rows that are read more than once, until the application ends."""
-    return Scratch(rows.sparkSession).store(rows)
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """`Scratch.reusable` for rows that back a result, and so must stay until the application ends."""
+    return rows if is_small(rows) else Scratch(rows.sparkSession).store(rows)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -12,14 +12,14 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskline import schemas
-from riskline.functions.clock import is_one_of, utc_date
+from riskline.functions.clock import utc_date
 from riskline.session import forced_setting
-from riskline.sources.files import Folder, no_rows, write_settings
+from riskline.sources.files import Folder, is_path, no_rows, write_settings
 
 
 @dataclass(frozen=True)
@@ -41,15 +41,17 @@ class Layout:
         fields = StructType([field for field in self.schema if field.name != self.date_column])
         return schemas.schema(fields, **{self.date_column: schemas.DATE})
 
+    def date(self) -> Column:
+        """The partition in which a row belongs."""
+        return utc_date(self.time_column) if self.time_column else F.col(self.date_column)
+
     def dated(self, rows: DataFrame) -> DataFrame:
         """The rows in the stored schema."""
-        if self.time_column:
-            rows = rows.withColumn(self.date_column, utc_date(self.time_column))
-        return rows.selectExpr(*self.stored_schema.names)
+        return rows.withColumn(self.date_column, self.date()).selectExpr(*self.stored_schema.names)
 
     def rows_per_date(self, rows: DataFrame) -> dict[date, int]:
         """The partitions in which the rows belong, with the number of rows for each."""
-        return dict(self.dated(rows).groupBy(self.date_column).count().collect())
+        return dict(rows.groupBy(self.date()).count().collect())
 
     def dates_of(self, rows: DataFrame) -> set[date]:
         """The partitions in which the rows belong."""
@@ -86,7 +88,7 @@ class Table(ABC):
             return no_rows(self.spark, self.layout.schema)
         rows = self.scan()
         if dates is not None:
-            rows = rows.where(is_one_of(F.col(self.layout.date_column), dates))
+            rows = rows.where(F.col(self.layout.date_column).isin(sorted(dates)))
         return rows.selectExpr(*self.layout.schema.names)
 
     def append(self, rows: DataFrame) -> int:
@@ -223,7 +225,7 @@ class CatalogTable(Table):
 
 def open_table(spark: SparkSession, location: str, layout: Layout) -> Table:
     """The table at `location`: a folder if that holds a slash, else the name of a catalog table."""
-    return FolderTable(spark, location, layout) if "/" in location else CatalogTable(spark, location, layout)
+    return FolderTable(spark, location, layout) if is_path(location) else CatalogTable(spark, location, layout)
 
 
 def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,6 +5,8 @@ Nothing here raises on bad input, whatever the session's ANSI mode: what can't b
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,13 +29,18 @@ def json_object(payload: str, object_type: str = WIRE_TYPE) -> Column:
     """A generator of exactly one value per row: the payload as `object_type`, a struct or map type.
 
     The value is null unless the payload is one complete UTF-8 JSON object. `from_json` ignores whatever
-    follows the first value, so the payload is parsed as the first of two array elements, where trailing
-    text breaks the array. Being a generator keeps the optimizer from repeating the parse in every filter
-    that is applied to the result.
+    follows the first value, so the payload is parsed in an array, followed by an end mark that no sender can
+    guess: the mark comes second only if nothing trails the object. Being a generator keeps the optimizer
+    from repeating the parse in every filter that is applied to the result.
     """
+    key, mark = "user_id", token_hex(4)
     text = F.try_validate_utf8(F.col(payload).cast("string"))
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{object_type}>", _STRICT_JSON)
-    return F.explode(F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, F.get(parsed, 0))))
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{key}":"{mark}"}}]'))
+
+    def first_of_two(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)[key].cast("string") == mark, F.get(parsed, 0))
+
+    return F.explode(F.transform(F.array(F.from_json(marked, f"array<{object_type}>", _STRICT_JSON)), first_of_two))
 
 
 def is_blank(payload: str) -> Column:

@@ -71,9 +71,6 @@ def behaviour_segments(profiles: DataFrame, scratch: Scratch, segments: int = 5)
             F.expr("avg(int(fraud_alert_count > 0)) AS alert_day_share"),
         )
     )
-    if not user_count:
-        return users.withColumn("segment", F.lit(0))
-
     axes = [
         _log_scale("transactions"),
         _log_scale(F.try_divide("spend", "transactions")),
@@ -81,6 +78,9 @@ def behaviour_segments(profiles: DataFrame, scratch: Scratch, segments: int = 5)
         F.col("alert_day_share"),
     ]
     means, spreads = users.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
+    if not any(spreads):
+        return users.withColumn("segment", F.lit(0))
+
     scaled = [(axis - mean) / spread if spread else F.lit(0.0) for axis, mean, spread in zip(axes, means, spreads)]
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))
 

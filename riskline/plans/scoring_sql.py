@@ -104,7 +104,7 @@ FROM ({PAYMENTS}) payment ASOF LEFT JOIN ({CURRENT_PROFILES}) profile
 
 SPIKE_FREE_BASELINE = f"""
 WITH RECURSIVE amounts AS (
-    SELECT user_id, (round(amount::VARCHAR::DECIMAL(38, 18), 2) * 100)::HUGEINT AS cents
+    SELECT user_id, (round(try_cast(amount::VARCHAR AS DECIMAL(38, 18)), 2) * 100)::HUGEINT AS cents
     FROM ({PAYMENTS}) WHERE isfinite(amount)
 ), remaining AS (
     SELECT user_id, list(cents) AS kept, 0 AS removals FROM amounts WHERE cents > 0 GROUP BY user_id

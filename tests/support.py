@@ -6,8 +6,10 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from importlib import import_module
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -17,10 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskline.operators.skew import SLICE_ROWS_SETTING
 from riskline.plans import named_queries
 from riskline.sources.datasets import INPUT_TABLES
 
 START = datetime(2025, 3, 1, 12, tzinfo=timezone.utc)
+NAN, INFINITY = float("nan"), float("inf")
+
+# With these settings nothing counts as small, and a key with more than eight rows is hot.
+SPLIT_EVERYTHING = {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "8"}
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session beside `spark` that has its own settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
 def data_dir(scale: str) -> str:
@@ -54,6 +69,12 @@ def scored(transaction_id: str, **fields) -> dict:
     return payment(transaction_id, risk_score=0, risk_band="low", risk_reasons="[]") | fields
 
 
+def burst(prefix: str, size: int = 6, **fields) -> list[dict]:
+    """Large failed foreign payments of one user. Six of them scored together are all alerts."""
+    risky = {"user_id": prefix, "amount": 2500.0, "country": "US", "payment_status": "failed"}
+    return [payment(f"{prefix}{number}", **risky | fields) for number in range(size)]
+
+
 def landed(payments: Iterable[dict]) -> list[dict]:
     """The payments as landed in this order."""
     return [{"ingest_id": number, "ingested_at": at(seconds=number)} | row for number, row in enumerate(payments)]
@@ -102,6 +123,18 @@ def column(rows: DataFrame, name: str = "transaction_id") -> list:
     return sorted(row[name] for row in records(rows.select(name)))
 
 
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files below a folder. Their names are unique, so a rewritten file shows as another one."""
+    return set(Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the plan that Spark would run."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def equivalent_sql() -> dict[str, str]:
     """The DuckDB statement of every named query that has one."""
     modules = {name: import_module(f"{query.__module__}_sql") for name, query in named_queries().items()}

@@ -14,6 +14,7 @@ from riskline.operators.messages import WATERMARK_DELAY, is_late, valid_messages
 from riskline.operators.running import with_previous
 from riskline.operators.skew import lookup_join
 from riskline.schemas import DOUBLE, PAYMENT, PAYMENT_FIELDS, REQUIRED_FIELDS, TEXT
+from riskline.sizes import spread_over_cores
 from riskline.sources.scratch import Scratch, reusable
 
 CANDIDATE_DELAY_MINUTES = (1, 5, 10, 30, 60, 180)
@@ -67,7 +68,8 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
 
 def field_census(messages: DataFrame) -> DataFrame:
     """Which top-level keys the JSON payloads hold, with which types, how often and since when."""
-    objects = messages.select("received_at", json_object("payload", "map<string, variant>").alias("fields"))
+    fields = json_object("payload", "map<string, variant>").alias("fields")
+    objects = spread_over_cores(messages).select("received_at", fields)
     typed_keys = F.map_entries(F.transform_values("fields", lambda _, value: _json_type(value)))
     # The extra null entry of every object makes the same aggregation count the objects.
     entries = F.explode(F.array_append(F.array_distinct(typed_keys), None)).alias("entry")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskline.functions.payload import encode_payment
 from riskline.operators.messages import rejected_messages
 from riskline.schemas import MESSAGE, TEXT, schema
+from riskline.sizes import spread_over_cores
 from riskline.sources.scratch import Scratch
 from riskline.sources.tables import Layout, Table
 from riskline.sources.topics import Topic
@@ -23,7 +24,7 @@ QUARANTINE = Layout(
 def publish_payments(landed: DataFrame, topic: Topic) -> None:
     """Publish every landed row, invalid and repeated ones too, so that the stream meets the traffic as it was."""
     topic.publish(
-        landed.select(
+        spread_over_cores(landed).select(
             F.col("ingest_id").alias("message_id"),
             F.col("ingested_at").alias("received_at"),
             encode_payment().alias("payload"),

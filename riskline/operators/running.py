@@ -15,7 +15,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskline.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, HotKeys, row_hash, sample_fraction
+from riskline.operators.skew import MAX_SLICES, SAMPLES_PER_SLICE, HotKeys, per_group, row_hash, sample_fraction
 
 
 class Frame(Enum):
@@ -28,7 +28,7 @@ class Frame(Enum):
     def window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         """`EARLIER` and `LATER` leave out all rows at the row's own position; `SO_FAR` includes them."""
         direction = F.desc if self is Frame.LATER else F.asc
-        ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        ordered = per_group(keys).orderBy(*map(direction, order))
         if self is Frame.SO_FAR:
             return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         between = ordered.rangeBetween if len(order) == 1 else ordered.rowsBetween

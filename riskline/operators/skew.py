@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskline.sizes import is_small
@@ -86,6 +86,15 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.spark_partition_id(), *columns)
 
 
+def per_group(keys: Sequence[str]) -> WindowSpec:
+    """A window over the rows with equal keys.
+
+    Spark sorts by the first eight bytes of the first key before it looks at the rows themselves. Ids tend to
+    begin alike, so a hash goes first.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, which may be skewed and is scanned twice, to `lookup`, which has at most one row per key."""
     return HotKeys.find(rows, keys).join(rows, lookup, how)
@@ -98,7 +107,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     `rows` is scanned several times, so it should be stored rather than expensive to compute.
     """
     hot = HotKeys.find(rows, keys)
-    over_group = {name: total.over(Window.partitionBy(*keys)) for name, total in aggregates.items()}
+    over_group = {name: total.over(per_group(keys)) for name, total in aggregates.items()}
     if hot.table is None:
         return rows.withColumns(over_group)
     hot_totals = (

@@ -1,15 +1,30 @@
-"""Telling inputs that need care from those that any one task could hold."""
+"""Decisions that rest on Spark's estimate of an input's size. They cost no job and never change a result."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Spark doesn't split files into less than the first size; the second is about a quarter second of JSON parsing.
+_LEAST_SPLIT_BYTES = 4 << 20
+_LEAST_TASK_BYTES = 400 << 10
+
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows at no more than `spark.sql.autoBroadcastJoinThreshold`. Runs no job.
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, so that any one task could hold them.
 
     Such rows, a typical micro-batch for one, are worth neither sampling for hot keys nor storing for reuse.
-    The answer decides only how rows are processed, never what the result is.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Rows that are about to be parsed or formatted, repartitioned if they are too few bytes to split by themselves."""
+    if rows.isStreaming:
+        return rows
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _LEAST_SPLIT_BYTES else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -88,10 +88,14 @@ def without_spikes(payments: DataFrame, scratch: Scratch, levels_per_chunk: int
     )
     # Levels above `bound` are gone. The highest remaining level either is no spike, which ends the walk, or
     # starts a removal of everything above its ceiling.
-    walk_on = """aggregate(levels, coalesce(walk, struct(double('Infinity') AS bound, 0 AS removals)), (so_far, level) ->
-        CASE WHEN level.amount > so_far.bound THEN so_far
-             WHEN level.amount <= level.ceiling THEN struct(0D AS bound, so_far.removals AS removals)
-             ELSE struct(level.ceiling AS bound, so_far.removals + 1 AS removals) END) AS walk"""
+    walk_on = """aggregate(
+        levels,
+        coalesce(walk, struct(double('Infinity') AS bound, 0 AS removals)),
+        (so_far, level) ->
+            CASE WHEN level.amount > so_far.bound THEN so_far
+                 WHEN level.amount <= level.ceiling THEN struct(0D AS bound, so_far.removals AS removals)
+                 ELSE struct(level.ceiling AS bound, so_far.removals + 1 AS removals) END
+    ) AS walk"""
     (top_chunk,) = chunks.agg(F.max("chunk")).first()
     walks = chunks.selectExpr("user_id", "CAST(NULL AS struct<bound: double, removals: int>) AS walk").limit(0)
     for chunk in range(top_chunk or 0, -1, -1):
@@ -117,7 +121,13 @@ def _amount_levels(payments: DataFrame, scratch: Scratch) -> DataFrame:
     levels = scratch.reusable(
         payments.groupBy("user_id", F.round(finite(), 2).alias("amount")).count().where("amount > 0")
     ).withColumn("cents", F.expr("bigint(try_cast(amount AS decimal(15, 2)) * 100)"))
-    totals = {"rank": "1", "payments": "count", "exact_sum": "CAST(cents AS decimal(15)) * count", "sum": "amount * count"}
+    totals = {
+        "rank": "1",
+        "payments": "count",
+        "exact_sum": "CAST(cents AS decimal(15)) * count",
+        "sum": "amount * count",
+    }
+    exact_ceiling = f"({SPIKE_FACTOR} * exact_sum div payments) / 100"
     measures = {name: Running(F.sum, F.expr(term), Frame.SO_FAR) for name, term in totals.items()}
     return with_running(levels, ["user_id"], ["amount"], **measures).selectExpr(
         "user_id",
@@ -125,5 +135,5 @@ def _amount_levels(payments: DataFrame, scratch: Scratch) -> DataFrame:
         "rank",
         "payments",
         "IF(cents IS NULL, sum / payments, double(exact_sum) / payments / 100) AS mean",
-        f"IF(cents IS NULL, {SPIKE_FACTOR} * (sum / payments), ({SPIKE_FACTOR} * exact_sum div payments) / 100) AS ceiling",
+        f"IF(cents IS NULL, {SPIKE_FACTOR} * (sum / payments), {exact_ceiling}) AS ceiling",
     )

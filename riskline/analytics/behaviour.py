@@ -95,6 +95,25 @@ def repeated_charges(payments: DataFrame, within: int = REPEAT_WINDOW) -> DataFr
     )
 
 
+def refunds_without_charge(payments: DataFrame) -> DataFrame:
+    """The users whom a merchant refunded before ever charging them, which is how stolen funds are cashed out.
+
+    A refund is a successful payment with a negative amount. `first_charge_at` is null if no charge followed.
+    """
+    totals = [
+        "count_if(amount < 0) AS refunds",
+        "-sum(amount) FILTER (WHERE amount < 0) AS refunded_amount",
+        "min(event_time) FILTER (WHERE amount < 0) AS first_refund_at",
+        "min(event_time) FILTER (WHERE amount > 0) AS first_charge_at",
+    ]
+    return (
+        payments.where(is_successful() & F.isnotnull("merchant_id"))
+        .groupBy("user_id", "merchant_id")
+        .agg(*map(F.expr, totals))
+        .where("refunds > 0 AND (first_charge_at IS NULL OR first_charge_at > first_refund_at)")
+    )
+
+
 def amounts_under_limits(payments: DataFrame, margin_percent: int = 5, least_payments: int = 2) -> DataFrame:
     """The user-days with several payments just under one of the rules' amount limits, as if it were known."""
     amount = F.col("amount")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.functions.clock import DAY, HOUR, MINUTE, shifted, utc_date
+from riskline.functions.clock import DAY, HOUR, MINUTE, period_start, shifted, utc_date
 from riskline.functions.payload import json_object
 from riskline.operators.dedup import valid_payments
 from riskline.operators.messages import WATERMARK_DELAY, is_late, valid_messages, with_event_clock
@@ -66,6 +66,27 @@ def missing_offsets(messages: DataFrame) -> DataFrame:
     )
 
 
+def hourly_load(messages: DataFrame) -> DataFrame:
+    """For each hour of arrival, the topic's volume, its busiest minute, and the most that one partition took in one.
+
+    The first peak is what a stream must keep up with, and the second what its slowest task reads.
+    """
+    per_minute = (
+        messages.groupBy(period_start("received_at", MINUTE).alias("minute"), "topic_partition")
+        .agg(F.count("*").alias("messages"), F.sum(F.octet_length("payload")).alias("bytes"))
+        .groupBy("minute")
+        .agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"), F.max("messages").alias("busiest"))
+    )
+    totals = [
+        "sum(messages) AS messages",
+        "coalesce(sum(bytes), 0) AS payload_bytes",
+        "count(1) AS active_minutes",
+        "max(messages) AS peak_per_minute",
+        "max(busiest) AS partition_peak_per_minute",
+    ]
+    return per_minute.groupBy(period_start("minute", HOUR).alias("hour_start")).agg(*map(F.expr, totals))
+
+
 def field_census(messages: DataFrame) -> DataFrame:
     """Which top-level keys the JSON payloads hold, with which types, how often and since when."""
     fields = json_object("payload", "map<string, variant>").alias("fields")
@@ -172,5 +193,7 @@ def _clocked(messages: DataFrame, fields: Sequence[str], batch_length: int) -> D
 
 def _json_type(value: Column) -> Column:
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')")
+    names = F.expr(
+        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')"
+    )
     return F.when(value.isNull(), "null").otherwise(F.coalesce(F.try_element_at(names, spark_type), F.lit("number")))

@@ -66,9 +66,12 @@ def critical_user_history(alerts: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def devices_in_common(scored: DataFrame, least_users: int = 3, threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """The devices used by several accounts. Repeated rows change nothing."""
+    """The devices used by several accounts. Repeated rows change nothing.
+
+    Most devices have one user, so the shared ones are found before any transaction id is shuffled.
+    """
     rows = scored.where(has_device())
-    accounts = (
+    shared = reusable(
         rows.groupBy("device_id", "user_id")
         .agg(
             F.bool_or(is_alert(threshold)).alias("alerted"),
@@ -84,15 +87,17 @@ def devices_in_common(scored: DataFrame, least_users: int = 3, threshold: int =
         )
         .where(F.col("users") >= least_users)
     )
-    payments = rows.groupBy("device_id").agg(F.count_distinct("transaction_id").alias("payments"))
+    uses = rows.select("device_id", "user_id", "transaction_id", "event_time")
+    uses = lookup_join(uses, shared.select("device_id"), ["device_id"], "left_semi")
+    payments = uses.groupBy("device_id").agg(F.count_distinct("transaction_id").alias("payments"))
     peaks = (
-        rows.groupBy("device_id", utc_date("event_time"))
+        uses.groupBy("device_id", utc_date("event_time"))
         .agg(F.count_distinct("user_id").alias("users"))
         .groupBy("device_id")
         .agg(F.max("users").alias("peak_daily_users"))
     )
     return (
-        accounts.join(payments, "device_id")
+        shared.join(payments, "device_id")
         .join(peaks, "device_id")
         .select("device_id", "users", "payments", "alerted_users", "peak_daily_users", "first_seen_at", "last_seen_at")
     )

@@ -81,9 +81,8 @@ def propagated_risk(
             F.count("*").alias("rows"), F.count_if(is_alert(threshold)).alias("alerts")
         )
     )
-    users = scratch.store(
-        usage.groupBy("user_id").agg(F.count("device_id").alias("devices"), F.expr("sum(alerts) / sum(rows) AS own_risk"))
-    )
+    per_user = ["count(device_id) AS devices", "sum(alerts) / sum(rows) AS own_risk"]
+    users = scratch.store(usage.groupBy("user_id").agg(*map(F.expr, per_user)))
     # A user's unshared devices all mirror that user, so they act as one node with their combined share.
     nodes = _with_sharing(usage.select("user_id", "device_id")).selectExpr(
         "user_id", "IF(is_shared, 'device ' || device_id, 'user ' || user_id) AS node"

@@ -1,4 +1,4 @@
-"""How the review of alerts keeps up, and how far its verdicts can be trusted."""
+"""How the review of alerts keeps up, how far its verdicts can be trusted, and what fraud they reveal."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions.clock import HOUR, utc_date
-from riskline.operators.verdicts import LATEST_VERDICT
+from riskline.functions.fields import finite, is_successful
+from riskline.functions.rules import ALERT_THRESHOLD, is_alert
+from riskline.operators.verdicts import LATEST_VERDICT, verdicts
 
 
 def backlog(alerts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -50,3 +52,24 @@ def overturned_by_source(labels: DataFrame) -> DataFrame:
         "sum(IF(is_fraud <> final, verdicts, 0)) / sum(verdicts) AS overturned_share",
     ]
     return tallies.groupBy("label_source").agg(*map(F.expr, totals))
+
+
+def losses(scored: DataFrame, labels: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Per date and currency, the successful charges confirmed as fraud, and the part of them that raised no alert.
+
+    A transaction counts once, by its highest-scored row.
+    """
+    best_row = F.max(F.struct("risk_score", "event_time", "amount", "currency")).alias("charge")
+    charges = scored.where(is_successful() & (finite() > 0)).groupBy("transaction_id").agg(best_row)
+    missed = ~is_alert(threshold)
+    return (
+        charges.join(verdicts(labels).where("is_fraud"), "transaction_id")
+        .select("charge.*")
+        .groupBy(utc_date("event_time").alias("event_date"), "currency")
+        .agg(
+            F.count("*").alias("frauds"),
+            F.sum("amount").alias("fraud_amount"),
+            F.count_if(missed).alias("missed_frauds"),
+            F.sum(F.when(missed, F.col("amount")).otherwise(0.0)).alias("missed_amount"),
+        )
+    )

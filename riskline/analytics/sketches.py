@@ -50,7 +50,8 @@ def daily_user_sketches(history: DataFrame) -> DataFrame:
 def rolling_users(sketches: DataFrame) -> DataFrame:
     """About how many distinct users each band had in the 7 and 30 days up to each date, from sketches alone."""
     estimates = [
-        F.expr(f"hll_sketch_estimate(hll_union_agg(IF(age < {days}, users, NULL))) AS users_{days}d") for days in (7, 30)
+        F.expr(f"hll_sketch_estimate(hll_union_agg(IF(age < {days}, users, NULL))) AS users_{days}d")
+        for days in (7, 30)
     ]
     return (
         spread_forward(sketches, "day", DAY, 29)

@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from riskline.functions.clock import DAY, utc_date
 from riskline.functions.fields import reason_codes
-from riskline.functions.rules import ALERT_THRESHOLD, MAX_SCORE, bounded_score, is_alert, risk_band, risk_score
+from riskline.functions.rules import (
+    ALERT_THRESHOLD,
+    MAX_SCORE,
+    bounded_score,
+    is_alert,
+    reason_points,
+    risk_band,
+    risk_score,
+)
 from riskline.operators.features import with_batch_activity, with_fixed_flags, with_trailing_activity
 from riskline.operators.verdicts import reason_patterns, verdicts
 from riskline.sources.scratch import reusable
@@ -86,6 +94,33 @@ def rule_accuracy(scored: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def alerts_at_stake(alerts: DataFrame, labels: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """For each reason, the distinct alerts that have it, and those whose other reasons fall short without it.
+
+    A rule that decides many dismissed alerts and few frauds is the one to weaken.
+    """
+    patterns = (
+        alerts.groupBy("transaction_id")
+        .agg(F.expr("max(struct(risk_score, risk_reasons)).risk_reasons AS risk_reasons"))
+        .join(verdicts(labels), "transaction_id", "left")
+        .groupBy("risk_reasons", "is_fraud")
+        .count()
+        .withColumn("reasons", reason_codes())
+    )
+    totals = {
+        "alerts": "true",
+        "decided": "decides",
+        "decided_frauds": "decides AND is_fraud",
+        "decided_honest": "decides AND NOT is_fraud",
+    }
+    return (
+        patterns.withColumn("reason_code", F.explode("reasons"))
+        .withColumn("decides", reason_points(F.expr("array_remove(reasons, reason_code)")) < threshold)
+        .groupBy("reason_code")
+        .agg(*[F.expr(f"sum(IF({counted}, count, 0)) AS {name}") for name, counted in totals.items()])
+    )
+
+
 def threshold_outcomes(
     scored: DataFrame, labels: DataFrame, thresholds: Sequence[int] = CANDIDATE_THRESHOLDS
 ) -> DataFrame:
@@ -143,7 +178,8 @@ def mode_changes(payments: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataF
     The first score travels with the row through the second scoring, so the two need no join.
     """
     by_batch = with_fixed_flags(with_batch_activity(payments, DAY)).withColumn("batch_score", risk_score())
-    inputs = ["user_id", "event_time", "amount", "payment_status", "is_international", "is_new_country", "is_new_device"]
+    flags = ["is_international", "is_new_country", "is_new_device"]
+    inputs = ["user_id", "event_time", "amount", "payment_status", *flags]
     both = with_trailing_activity(reusable(by_batch.select(*inputs, "batch_score")))
     before, after = is_alert(threshold, "batch_score"), is_alert(threshold, "window_score")
     return (

@@ -11,7 +11,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +61,9 @@ _OPTIONS: dict[str, dict] = {
     "--quarantine": {"required": True, "help": "the table of rejected messages"},
     "--archive": {"required": True, "action": "append", "help": "the archive's folder or URI; repeat for more copies"},
     "--verify-in": {"metavar": "ARCHIVE", "help": "keep each date until this archive holds all of its rows"},
+    "--from-archive": {"required": True, "help": "the archive's folder or URI"},
+    "--first-date": {"type": date.fromisoformat, "required": True, "help": "the first UTC date, as YYYY-MM-DD"},
+    "--last-date": {"type": date.fromisoformat, "required": True, "help": "the last UTC date, which is included"},
     "--topic": {"required": True, "help": "the Kafka topic or, without --servers, a folder that stands in for one"},
     "--servers": {"help": "the Kafka bootstrap servers"},
     "--kafka-option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "a connector setting"},
@@ -69,7 +72,7 @@ _OPTIONS: dict[str, dict] = {
     "--drain": {"action": "store_true", "help": "handle what has arrived, then stop"},
     "--interval": {"help": "the least time between batches, such as '5 seconds'"},
     "--delay-minutes": {"type": _minutes, "default": WATERMARK_DELAY, "dest": "delay", "help": "the watermark delay"},
-    "--batch-minutes": {"type": _minutes, "required": True, "dest": "batch_length", "help": "the stream's batch length"},
+    "--batch-minutes": {"type": _minutes, "required": True, "dest": "batch_length", "help": "the length of a batch"},
     "--forget-ids": {"action": "store_true", "help": "release the ids that the watermark has passed"},
     "--trailing-windows": {"action": "store_true", "help": "score on time windows that reach back across batches"},
     "--mode": {"choices": list(SCORING_MODES), "default": "batch", "help": "how the rules' inputs are found"},
@@ -115,7 +118,8 @@ def _publish(spark: SparkSession, args: Namespace) -> dict:
 def _stream(spark: SparkSession, args: Namespace) -> dict:
     """Score the topic reproducibly, accounting for every message of every batch."""
     tables = _score_tables(spark, args)
-    stream = ScoringStream(spark, tables, args.checkpoint, args.trailing_windows, args.forget_ids, args.delay)
+    options = {"trailing_windows": args.trailing_windows, "forget_ids": args.forget_ids, "delay": args.delay}
+    stream = ScoringStream(spark, tables, args.checkpoint, **options)
     stream.start(_messages(spark, args), _trigger(args)).awaitTermination()
     totals = stream.gate.batch_counts().drop("batch_id", "first_received_at")
     return totals.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in totals.columns]).first().asDict()
@@ -125,7 +129,8 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
 def _live(spark: SparkSession, args: Namespace) -> dict:
     """Score the topic in short batches, with the seen ids in Spark's state store."""
     messages, tables = _messages(spark, args), _score_tables(spark, args)
-    start_live_scoring(messages, tables, args.checkpoint, args.forget_ids, args.delay, _trigger(args)).awaitTermination()
+    options = {"forget_ids": args.forget_ids, "delay": args.delay, "trigger": _trigger(args)}
+    start_live_scoring(messages, tables, args.checkpoint, **options).awaitTermination()
     return {"checkpoint": args.checkpoint}
 
 
@@ -169,7 +174,8 @@ def _recover_late(spark: SparkSession, args: Namespace) -> dict:
 @_command("replay", "--messages", *_SCORE_TABLES, "--profiles", "--run-time")
 def _replay(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild scores, alerts and daily profiles from the raw messages."""
-    messages, profiles = read_location(spark, args.messages, schemas.MESSAGE), open_table(spark, args.profiles, PROFILES)
+    messages = read_location(spark, args.messages, schemas.MESSAGE)
+    profiles = open_table(spark, args.profiles, PROFILES)
     return asdict(backfill.replay_log(messages, _score_tables(spark, args), profiles, _run_time(args)))
 
 
@@ -189,6 +195,13 @@ def _expire(spark: SparkSession, args: Namespace) -> dict:
     return {"expired": warehouse.expire(hot, _run_time(args).date(), args.retention_days, archived)}
 
 
+@_command("restore", "--scored", "--from-archive", "--first-date", "--last-date")
+def _restore(spark: SparkSession, args: Namespace) -> dict:
+    """Bring archived dates that the hot table lacks back into it."""
+    hot, archive = open_table(spark, args.scored, SCORED), Archive(spark, args.from_archive)
+    return {"restored": warehouse.restore(hot, archive, args.first_date, args.last_date)}
+
+
 @_command("compact", "--scored")
 def _compact(spark: SparkSession, args: Namespace) -> dict:
     """Rewrite a catalog table with one row per transaction, in few files."""

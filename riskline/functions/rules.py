@@ -42,6 +42,8 @@ RULES = (
     Rule("new_device_with_nontrivial_amount", 10, f"is_new_device AND amount >= {NONTRIVIAL_AMOUNT}"),
     Rule("international_payment_risk", 10, f"is_international AND amount >= {INTERNATIONAL_AMOUNT}"),
 )
+# The rules that, with fixed flags, read nothing but the payment itself.
+SINGLE_PAYMENT_RULES = RULES[-3:]
 
 # The risk bands with the least score of each, the top of the scale, and the least score of an alert.
 BANDS = {"low": 0, "medium": 40, "high": 70, "critical": 85}
@@ -60,6 +62,11 @@ def risk_score(rules: Sequence[Rule] = RULES) -> Column:
     return bounded_score(F.expr(" + ".join(["0", *terms])))
 
 
+def reason_points(codes: Column | str, rules: Sequence[Rule] = RULES) -> Column:
+    """The points, not yet bounded, of an array of reason codes. A code that no rule has is worth nothing."""
+    return sum((F.when(F.array_contains(codes, rule.code), rule.points).otherwise(0) for rule in rules), F.lit(0))
+
+
 def risk_band(score: str = "risk_score") -> Column:
     """The name of the band in which the named score column lies."""
     cases = " ".join(f"WHEN `{score}` >= {least} THEN '{band}'" for band, least in reversed(BANDS.items()))

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions.fields import is_valid, without_nan
+from riskline.operators.skew import MAX_BROADCAST_ROWS
 from riskline.schemas import PAYMENT_FIELDS, SCORED_FIELDS
+from riskline.sizes import input_bytes, is_small
+from riskline.sources.scratch import Scratch
+
+# A larger input is expected to hold too many resent transactions for a broadcast, so they aren't even counted.
+_FEW_RESENDS_BYTES = 2 << 30
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], rank: Column | str, **aggregates: Column) -> DataFrame:
@@ -38,6 +44,27 @@ def unique_payments(landed: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS) -
     return first_landings(landed, fields).selectExpr(*fields)
 
 
+def reusable_payments(landed: DataFrame, scratch: Scratch, fields: Sequence[str] = PAYMENT_FIELDS) -> DataFrame:
+    """The rows of `unique_payments` in a form that is cheap to scan several times. They read from `scratch`.
+
+    If the resent transactions are few enough to broadcast, only ids are shuffled and the later copies are
+    filtered out of each scan. Otherwise whole rows are deduplicated once and stored.
+    """
+    if is_small(landed):
+        return unique_payments(landed, fields)
+    if input_bytes(landed) <= _FEW_RESENDS_BYTES:
+        valid = valid_payments(landed)
+        resent, count = scratch.store_and_count(
+            valid.groupBy(F.col("transaction_id").alias("resent_id"))
+            .agg(F.min("ingest_id").alias("first_landing"), F.count("*").alias("copies"))
+            .where("copies > 1")
+        )
+        if count <= MAX_BROADCAST_ROWS:
+            is_later_copy = F.expr("transaction_id = resent_id AND ingest_id > first_landing")
+            return valid.join(F.broadcast(resent), is_later_copy, "left_anti").selectExpr(*fields)
+    return scratch.store(unique_payments(landed, fields))
+
+
 def unique_scores(scored: DataFrame) -> DataFrame:
     """One scored row per transaction: the highest score, then the earliest, then the least in table order."""
     ties = [field for field in SCORED_FIELDS if field not in ("transaction_id", "risk_score")]

@@ -7,26 +7,24 @@ All functions take one row per valid payment and scan it more than once, so it s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.functions.clock import MINUTE, period_start, round_down
+from riskline.functions.clock import period_start
 from riskline.functions.fields import is_failed, without_nan
-from riskline.operators.running import Frame, Running, with_running
-from riskline.operators.skew import with_group_totals
+from riskline.operators import novelty, trailing
+from riskline.operators.skew import Transform, by_group_size, with_group_totals
+from riskline.operators.timelines import on_timelines
+from riskline.sizes import is_small
 from riskline.sources.scratch import reusable
 
-AMOUNT_WINDOW = 30 * MINUTE
-COUNT_WINDOW = 5 * MINUTE
+# Up to this many payments of a user, sliding frames beat running totals even if all lie in one window.
+BUSY_USER_ROWS = 5_000
 
 # What counts as new when there is no history to ask: any country but home, and device ids with this ending.
 HOME_COUNTRY = "VN"
 NEW_DEVICE_SUFFIX = "99"
 
-_NOVELTY_FLAGS = {"country": "is_new_country", "device_id": "is_new_device"}
-
 
 def with_batch_activity(payments: DataFrame, period: int | None = None) -> DataFrame:
     """Add the activity features over all of the user's payments in the same batch, later ones included.
@@ -45,49 +43,10 @@ def with_batch_activity(payments: DataFrame, period: int | None = None) -> DataF
 
 
 def with_trailing_activity(payments: DataFrame) -> DataFrame:
-    """Add the activity features over the user's last 30 and 5 minutes, both ends included.
-
-    A sliding window frame adds up its rows anew for every payment, which is quadratic for a busy user.
-    Instead, time is cut into blocks of one amount window, so that a window is the head of its own block
-    plus the tail of the block before. Each payment leaves a marker at the instant at which it drops out of
-    each window. A marker in the payment's own block cancels it from the head; a marker in the next block
-    counts it into the tail of all payments before that instant. Amounts are thus only ever added, and a
-    huge one can't blur its neighbours' means.
-    """
-    block_length = AMOUNT_WINDOW + 1
-    count_lifetime = COUNT_WINDOW + 1
-    timed = payments.select(
-        "user_id",
-        F.struct(*[column for column in payments.columns if column != "user_id"]).alias("payment"),
-        F.unix_micros("event_time").alias("at"),
-        without_nan().alias("amount"),
-        is_failed().cast("int").alias("failed"),
-    ).selectExpr("*", f"pmod(at, {block_length}) + {count_lifetime} >= {block_length} AS outlasts_block")
-    events = timed.selectExpr(
-        "user_id",
-        f"""stack(3,
-            payment, at,                    false,          amount, 1,                         failed,
-            NULL,    at + {block_length},   true,           amount, 0,                         0,
-            NULL,    at + {count_lifetime}, outlasts_block, NULL,   IF(outlasts_block, 1, -1), failed
-        ) AS (payment, at, in_tail, amount, step, failed)""",
-    )
-    terms = {"amount": "amount", "amounts": "int(amount IS NOT NULL)", "payments": "step", "failures": "step * failed"}
-    measures = {}
-    for name, term in terms.items():
-        measures[f"head_{name}"] = Running(F.sum, F.expr(f"IF(in_tail, 0, {term})"), Frame.SO_FAR)
-        measures[f"tail_{name}"] = Running(F.sum, F.expr(f"IF(in_tail, {term}, 0)"), Frame.LATER)
-    blocks = events.withColumn("block", round_down(F.col("at"), block_length))
-    totals = with_running(blocks, ["user_id", "block"], ["at"], **measures).where("payment IS NOT NULL")
-
-    def whole(name: str) -> str:
-        return f"(coalesce(head_{name}, 0) + coalesce(tail_{name}, 0))"
-
-    return totals.selectExpr(
-        *[column if column == "user_id" else f"payment.{column}" for column in payments.columns],
-        f"try_divide({whole('amount')}, {whole('amounts')}) AS avg_amount_30m",
-        f"{whole('payments')} AS tx_count_5m",
-        f"{whole('failures')} AS failed_count_5m",
-    )
+    """Add the activity features over the user's last 30 and 5 minutes, both ends included."""
+    if is_small(payments):
+        return trailing.from_running_totals(payments)
+    return _per_user(payments, quiet=[trailing.from_frames], busy=trailing.from_running_totals)
 
 
 def with_fixed_flags(
@@ -102,47 +61,29 @@ def with_fixed_flags(
     )
 
 
-def first_sightings(payments: DataFrame) -> DataFrame:
-    """The `event_time` at which each user first showed each `value`, null included, of each `field` with a flag."""
-    fields = list(_NOVELTY_FLAGS)
-    sightings = payments.unpivot(["user_id", "event_time"], fields, "field", "value")
-    return sightings.groupBy("user_id", "field", "value").agg(F.min("event_time").alias("event_time"))
+def with_activity_and_novelty(payments: DataFrame) -> DataFrame:
+    """Add the trailing activity features, and the two flags from the user's own strictly earlier payments."""
+    if is_small(payments):
+        return trailing.from_running_totals(on_timelines(payments, novelty.flags_from_windows))
 
+    def busy(rows: DataFrame) -> DataFrame:
+        rows = reusable(rows)
+        return novelty.flags_from_sightings(trailing.from_running_totals(rows), rows)
 
-def with_novelty_flags(rows: DataFrame, payments: DataFrame) -> DataFrame:
-    """Add to `rows` the two flags from the user's history in `payments`.
+    return _per_user(payments, quiet=[novelty.flags_from_windows, trailing.from_frames], busy=busy)
 
-    A value is new if it is non-null, the user has strictly earlier payments, and none of those shows it.
-    """
-    firsts = with_group_totals(reusable(first_sightings(payments)), ["user_id"], debut=F.min("event_time"))
-    return _flag_sightings(rows, firsts.where("event_time > debut"))
-
-
-def with_user_history(payments: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """For each payment: `keep`, what the user's strictly earlier payments amount to, and the novelty flags."""
-    firsts = reusable(first_sightings(payments).where("value IS NOT NULL"))
-    timeline = payments.unionByName(firsts.drop("value"), allowMissingColumns=True)
-    counted = {
-        "prior_payments": "field IS NULL",
-        "known_countries": "field = 'country'",
-        "known_devices": "field = 'device_id'",
-    }
-    totals = with_running(
-        timeline.withColumn("at", F.unix_micros("event_time")),
-        ["user_id"],
-        ["at"],
-        **{name: Running(F.sum, F.expr(f"int({test})"), Frame.EARLIER) for name, test in counted.items()},
-    )
-    history = totals.where("field IS NULL").drop("field").fillna(0, list(counted))
-    flags = [f"{flag} AND prior_payments > 0 AS {flag}" for flag in _NOVELTY_FLAGS.values()]
-    return _flag_sightings(history, firsts).selectExpr(*keep, *counted, *flags)
-
-
-def _flag_sightings(rows: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Flag the rows that are among `sightings`. Joining on the time as well spreads a busy user's rows."""
-    for field, flag in _NOVELTY_FLAGS.items():
-        marks = sightings.where(F.col("field") == field).selectExpr(
-            "user_id", "event_time", f"value AS {field}", f"true AS {flag}"
-        )
-        rows = rows.join(marks, ["user_id", "event_time", field], "left").fillna(False, [flag])
-    return rows
+
+def with_user_history(payments: DataFrame) -> DataFrame:
+    """Add the two flags from the user's history, with its size and its distinct countries and devices."""
+    if is_small(payments):
+        return on_timelines(payments, novelty.history_from_windows)
+
+    def busy(rows: DataFrame) -> DataFrame:
+        return novelty.history_from_sightings(reusable(rows))
+
+    return _per_user(payments, quiet=[novelty.history_from_windows], busy=busy)
+
+
+def _per_user(payments: DataFrame, quiet: list[Transform], busy: Transform) -> DataFrame:
+    """Plain windows in one shuffle for nearly all users, and the form that spreads a user's rows for the busy ones."""
+    return by_group_size(payments, ["user_id"], BUSY_USER_ROWS, lambda rows: on_timelines(rows, *quiet), busy)

@@ -37,7 +37,8 @@ def summarize_nearby(
     """
     earliest, latest = offsets
     length = latest - earliest + 1
-    placed = probes.withColumn("_at", F.unix_micros("event_time")).withColumn("_block", round_down(F.col("_at"), length))
+    placed = probes.withColumn("_at", F.unix_micros("event_time"))
+    placed = placed.withColumn("_block", round_down(F.col("_at"), length))
 
     values = dict(distinct) | {name: value for name, (_, value) in extremes.items()}
     markers = (

@@ -8,7 +8,7 @@ from a sample, which decides only where rows are processed and never what the re
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,7 +21,11 @@ DEFAULT_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 32
 MAX_HOT_KEYS = 4_096
 MAX_SLICES = 16_384
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
+# A group is hot from this share of an average shuffle partition on.
+HOT_SHARE = 0.25
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -39,34 +43,39 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Sample the key columns of `rows`, unless they are too few to need splitting."""
+        """Sample the key columns of `rows`, unless they are too few to need splitting.
+
+        A hot group is larger than a slice and, unless the session fixes the size of a slice, large enough
+        to hold up its shuffle partition.
+        """
         spark = rows.sparkSession
-        least_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        fixed_rows = spark.conf.get(SLICE_ROWS_SETTING, None)
+        least_rows = int(fixed_rows or DEFAULT_SLICE_ROWS)
+        nothing_hot = cls(list(keys), None, least_rows)
         if is_small(rows):
-            return cls(list(keys), None, least_rows)
-        fraction = sample_fraction(least_rows)
+            return nothing_hot
         largest = (
-            rows.select(*keys)
-            .sample(fraction, seed=0)
-            .groupBy(*keys)
-            .count()
-            .where(f"count > {math.floor(least_rows * fraction)}")
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
+            _sampled_sizes(rows, keys, least_rows)
+            .orderBy(F.desc("_is_total"), F.desc("_rows"))
+            .limit(MAX_HOT_KEYS + 1)
             .toArrow()
         )
-        if not largest.num_rows:
-            return cls(list(keys), None, least_rows)
-        slice_rows = max(least_rows, math.ceil(sum(largest["count"].to_pylist()) / fraction / MAX_SLICES))
-        slices = F.ceil(F.col("count") / (fraction * slice_rows)).alias("_slices")
-        return cls(list(keys), F.broadcast(spark.createDataFrame(largest).select(*keys, slices)), slice_rows)
+        total, *sizes = largest["_rows"].to_pylist() or [0]
+        harmless_rows = 0 if fixed_rows else HOT_SHARE * total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+        sizes = [size for size in sizes if size > harmless_rows]
+        if not sizes:
+            return nothing_hot
+        slice_rows = max(least_rows, math.ceil(sum(sizes) / MAX_SLICES))
+        slices = F.ceil(F.col("_rows") / slice_rows).alias("_slices")
+        table = spark.createDataFrame(largest.slice(1, len(sizes))).select(*keys, slices)
+        return cls(list(keys), F.broadcast(table), slice_rows)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to `lookup`, which has at most one row per key, salting the hot keys.
 
-        `how` is an inner or left kind of join.
+        `how` is an inner or left kind of join. A small `lookup` needs no salt, since Spark broadcasts it.
         """
-        if self.table is None:
+        if self.table is None or is_small(lookup):
             return rows.join(lookup, self.keys, how)
         slices = F.coalesce("_slices", F.lit(1))
         salt = F.pmod(row_hash(rows.columns), slices).alias("_salt")
@@ -97,6 +106,8 @@ def per_group(keys: Sequence[str]) -> WindowSpec:
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, which may be skewed and is scanned twice, to `lookup`, which has at most one row per key."""
+    if is_small(lookup):
+        return rows.join(lookup, list(keys), how)
     return HotKeys.find(rows, keys).join(rows, lookup, how)
 
 
@@ -127,3 +138,36 @@ def join_small(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     if head.num_rows > MAX_BROADCAST_ROWS:
         return lookup_join(rows, lookup, keys, how)
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(keys), how)
+
+
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], most_rows: int, ordinary: Transform, large: Transform
+) -> DataFrame:
+    """Apply `ordinary` to the groups of up to about `most_rows` rows, and `large` to the others.
+
+    The two must give the same result: one is cheap but puts a group in one task, the other copes with any
+    group. If the large groups are too many to broadcast their keys, all rows go to `large`.
+    """
+    spark = rows.sparkSession
+    most_rows = min(most_rows, int(spark.conf.get(SLICE_ROWS_SETTING, str(most_rows))))
+    sizes = _sampled_sizes(rows, keys, most_rows).where("NOT _is_total")
+    found = sizes.select(*keys).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if not found.num_rows:
+        return ordinary(rows)
+    if found.num_rows > MAX_BROADCAST_ROWS:
+        return large(rows)
+    large_keys = F.broadcast(spark.createDataFrame(found))
+    of_large, of_ordinary = (rows.join(large_keys, list(keys), how) for how in ("left_semi", "left_anti"))
+    return large(of_large.select(*rows.columns)).unionByName(ordinary(of_ordinary))
+
+
+def _sampled_sizes(rows: DataFrame, keys: Sequence[str], least_rows: int) -> DataFrame:
+    """The estimated `_rows` of each group, and of all together where `_is_total`, as far as above `least_rows`."""
+    fraction = sample_fraction(least_rows)
+    return (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupingSets([keys, []], *keys)
+        .agg(F.expr("grouping_id() > 0 AS _is_total"), (F.count("*") / fraction).alias("_rows"))
+        .where(F.col("_rows") > least_rows)
+    )

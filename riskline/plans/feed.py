@@ -43,6 +43,11 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.missing_offsets(read_table(spark, data_dir, "payment_messages"))
 
 
+def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's volume and peak rates in each hour, for sizing the stream and its batches."""
+    return feed.hourly_load(read_table(spark, data_dir, "payment_messages"))
+
+
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that really arrive, to catch producers that drift from the schema."""
     return feed.field_census(read_table(spark, data_dir, "payment_messages"))

@@ -102,3 +102,15 @@ PAYMENT_FIELD_QUALITY = " UNION ALL ".join(
     """
     for field in _FIELDS
 )
+
+TOPIC_THROUGHPUT = """
+SELECT date_trunc('hour', minute) AS hour_start, count(*) AS messages,
+    coalesce(sum(bytes), 0)::BIGINT AS payload_bytes, count(DISTINCT minute) AS active_minutes,
+    max(in_minute) AS peak_per_minute, max(in_partition) AS partition_peak_per_minute
+FROM (
+    SELECT date_trunc('minute', received_at) AS minute, octet_length(payload) AS bytes,
+        count(*) OVER (PARTITION BY minute) AS in_minute,
+        count(*) OVER (PARTITION BY minute, topic_partition) AS in_partition
+    FROM payment_messages
+) GROUP BY 1
+"""

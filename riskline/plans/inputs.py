@@ -8,11 +8,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from riskline.jobs.outputs import ScoreTables
-from riskline.operators.dedup import unique_payments
+from riskline.operators.dedup import reusable_payments
 from riskline.operators.tiers import full_history
 from riskline.schemas import PAYMENT_FIELDS
 from riskline.sources.datasets import read_table
-from riskline.sources.scratch import Scratch, reusable
+from riskline.sources.scratch import Scratch
 
 # The time at which the named queries take place unless told otherwise. Fixing it makes them repeatable.
 RUN_TIME = datetime(2025, 4, 1, 2, tzinfo=timezone.utc)
@@ -20,7 +20,7 @@ RUN_TIME = datetime(2025, 4, 1, 2, tzinfo=timezone.utc)
 
 def payments(spark: SparkSession, data_dir: str, fields: Sequence[str] = PAYMENT_FIELDS) -> DataFrame:
     """The `fields` of each valid landed payment, once, for the operators that may scan them several times."""
-    return reusable(unique_payments(read_table(spark, data_dir, "raw_payments"), fields))
+    return reusable_payments(read_table(spark, data_dir, "raw_payments"), Scratch(spark), fields)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ REASONS = """CASE WHEN NOT json_valid(risk_reasons) THEN []
     WHEN json_structure(risk_reasons) = '["VARCHAR"]' AND 'NULL' NOT IN json_type(risk_reasons, '$[*]')
         THEN list_distinct(from_json(risk_reasons, '["VARCHAR"]'))
     ELSE [] END"""
+POINTS = """MAP {'amount_spike_vs_user_baseline': 30, 'high_transaction_amount': 20, 'high_velocity_transactions': 25,
+    'failed_payment_burst': 20, 'new_country_with_nontrivial_amount': 15, 'new_device_with_nontrivial_amount': 10,
+    'international_payment_risk': 10}"""
 
 VALID_LANDINGS = f"""
 SELECT * REPLACE ({KNOWN_AMOUNT} AS amount) FROM raw_payments

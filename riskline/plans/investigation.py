@@ -45,6 +45,12 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.repeated_charges(payments(spark, data_dir, fields))
 
 
+def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users whom a merchant refunded before it had charged them anything."""
+    fields = ("user_id", "merchant_id", "event_time", "amount", "payment_status")
+    return behaviour.refunds_without_charge(unique_payments(read_table(spark, data_dir, "raw_payments"), fields))
+
+
 def limit_probing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-days with two or more payments at most 5% under the same amount limit of the rules."""
     landed = read_table(spark, data_dir, "raw_payments")

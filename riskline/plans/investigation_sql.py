@@ -60,6 +60,18 @@ WINDOW alike AS (PARTITION BY user_id, merchant_id, amount, currency ORDER BY ev
 QUALIFY gap_micros <= 120000000
 """
 
+UNMATCHED_REFUNDS = f"""
+WITH paid AS (FROM ({PAYMENTS}) WHERE payment_status = 'success' AND merchant_id IS NOT NULL)
+FROM (
+    SELECT user_id, merchant_id, count(*) AS refunds, sum(-amount) AS refunded_amount,
+        min(event_time) AS first_refund_at
+    FROM paid WHERE amount < 0 GROUP BY ALL
+) LEFT JOIN (
+    SELECT user_id, merchant_id, min(event_time) AS first_charge_at FROM paid WHERE amount > 0 GROUP BY ALL
+) USING (user_id, merchant_id)
+WHERE (first_charge_at <= first_refund_at) IS NOT TRUE
+"""
+
 LIMIT_PROBING = f"""
 SELECT user_id, event_time::DATE AS event_date, amount_limit, count(*) AS payments, sum(amount) AS total_amount
 FROM ({PAYMENTS}) JOIN (VALUES (285, 300), (475, 500), (1900, 2000)) limits(least_amount, amount_limit)

@@ -1,6 +1,6 @@
 """The results of the queries in `learning` that fit no model, stated in DuckDB SQL."""
 
-from riskline.plans.inputs_sql import REASONS, band
+from riskline.plans.inputs_sql import POINTS, REASONS, band
 
 _WITH_REASONS = f"SELECT *, row_number() OVER () AS row_id, {REASONS} AS reasons FROM scored_transactions"
 _HITS = f"SELECT *, unnest(reasons) AS reason_code FROM ({_WITH_REASONS})"
@@ -93,3 +93,31 @@ SELECT label_source, count(*) AS verdicts,
 FROM fraud_labels given JOIN ({_VERDICTS}) final USING (transaction_id)
 WHERE given.is_fraud IS NOT NULL GROUP BY label_source
 """
+
+DECISIVE_RULES = f"""
+WITH raised AS (
+    SELECT transaction_id, {REASONS} AS reasons FROM fraud_alerts
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY risk_score DESC, risk_reasons DESC) = 1
+), hits AS (
+    SELECT *, coalesce(({POINTS})[reason_code], 0) AS points,
+        sum(points) OVER (PARTITION BY transaction_id) - points < 75 AS decides
+    FROM (SELECT transaction_id, unnest(reasons) AS reason_code FROM raised)
+)
+SELECT reason_code, count(*) AS alerts, count(*) FILTER (decides) AS decided,
+    count(*) FILTER (decides AND is_fraud) AS decided_frauds,
+    count(*) FILTER (decides AND NOT is_fraud) AS decided_honest
+FROM hits LEFT JOIN ({_VERDICTS}) USING (transaction_id) GROUP BY reason_code
+"""
+
+FRAUD_LOSSES = f"""
+WITH charges AS (
+    FROM scored_transactions WHERE payment_status = 'success' AND isfinite(amount) AND amount > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id ORDER BY risk_score DESC, event_time DESC, amount DESC, currency DESC NULLS LAST
+    ) = 1
+)
+SELECT event_time::DATE AS event_date, currency, count(*) AS frauds, sum(amount) AS fraud_amount,
+    count(*) FILTER (risk_score < 75) AS missed_frauds,
+    coalesce(sum(amount) FILTER (risk_score < 75), 0) AS missed_amount
+FROM charges JOIN ({_VERDICTS}) USING (transaction_id) WHERE is_fraud GROUP BY 1, 2
+"""

@@ -52,7 +52,7 @@ def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each payment's country and device are new to its user, and how much history says so."""
     rows = payments(spark, data_dir, (*REQUIRED_FIELDS, "country", "device_id"))
-    return features.with_user_history(rows, keep=REQUIRED_FIELDS)
+    return features.with_user_history(rows).drop("country", "device_id")
 
 
 def score_event_time(spark: SparkSession, data_dir: str) -> DataFrame:

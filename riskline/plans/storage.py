@@ -9,10 +9,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.analytics.audits import alert_mismatches, archive_coverage, stored_dates
+from riskline.analytics.audits import alert_mismatches, archive_coverage, score_faults, stored_dates
 from riskline.jobs import nightly
 from riskline.jobs.backfill import score_landed
-from riskline.jobs.warehouse import Warehouse, compact, expire, merge_scores
+from riskline.jobs.warehouse import Warehouse, compact, expire, merge_scores, restore
 from riskline.operators.skew import lookup_join
 from riskline.operators.tiers import RETENTION_DAYS, cutoff_date
 from riskline.plans.inputs import RUN_TIME, history
@@ -62,9 +62,7 @@ def upsert_user_daily_profiles(spark: SparkSession, data_dir: str, run_time: dat
 def nightly_archive_and_profiles(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Run the nightly job on copies of the archive and the profile table. Returns what both hold per date."""
     hot = read_table(spark, data_dir, "scored_transactions")
-    archive = Archive(spark, Scratch(spark).path("archive"))
-    archive.replace_dates(read_table(spark, data_dir, "archived_transactions"))
-    profiles = _profile_copy(spark, data_dir)
+    archive, profiles = _archive_copy(spark, data_dir), _profile_copy(spark, data_dir)
     report = nightly.run_nightly(hot, [archive], profiles, run_time)
     return stored_dates(archive.read(), profiles.read()).withColumn("replaced", F.col("event_date").isin(report.dates))
 
@@ -91,6 +89,17 @@ def expire_verified_dates(spark: SparkSession, data_dir: str, run_time: datetime
     return remaining.withColumn("held_back", F.col("event_date") < cutoff_date(run_time, RETENTION_DAYS))
 
 
+def restore_archived_dates(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, days: int = 2 * RETENTION_DAYS
+) -> DataFrame:
+    """Refill a copy of the hot table from the archive, back to `days` before the run. Returns rows per date."""
+    hot = _hot_copy(spark, data_dir)
+    held = sorted(hot.dates())
+    restore(hot, _archive_copy(spark, data_dir), cutoff_date(run_time, days), cutoff_date(run_time, 0))
+    dates = hot.scan().groupBy("event_date").agg(F.count("*").alias("transactions"))
+    return dates.withColumn("restored", ~F.col("event_date").isin(held))
+
+
 def compact_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a copy of the hot table to one row per transaction, and return it."""
     hot = _hot_copy(spark, data_dir)
@@ -116,6 +125,11 @@ def reconcile_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_mismatches(history(spark, data_dir), read_table(spark, data_dir, "fraud_alerts"))
 
 
+def audit_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each date of the hot table, the rows whose score, band or reasons disagree with today's rules."""
+    return score_faults(read_table(spark, data_dir, "scored_transactions"))
+
+
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:
     warehouse = Warehouse(spark, f"riskline_{uuid4().hex}")
     warehouse.create_database(Scratch(spark).path("warehouse"))
@@ -128,6 +142,12 @@ def _hot_copy(spark: SparkSession, data_dir: str) -> CatalogTable:
     return hot
 
 
+def _archive_copy(spark: SparkSession, data_dir: str) -> Archive:
+    archive = Archive(spark, Scratch(spark).path("archive"))
+    archive.replace_dates(read_table(spark, data_dir, "archived_transactions"))
+    return archive
+
+
 def _profile_copy(spark: SparkSession, data_dir: str) -> FolderTable:
     profiles = FolderTable(spark, Scratch(spark).path("user_daily_profiles"), PROFILES)
     profiles.append(read_table(spark, data_dir, "user_daily_profiles"))

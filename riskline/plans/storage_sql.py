@@ -1,6 +1,6 @@
 """The results of the queries in `storage`, stated in DuckDB SQL."""
 
-from riskline.plans.inputs_sql import HISTORY, PAYMENT_COLUMNS, daily_figures
+from riskline.plans.inputs_sql import HISTORY, KNOWN_AMOUNT, PAYMENT_COLUMNS, POINTS, REASONS, band, daily_figures
 from riskline.plans.scoring_sql import BACKFILL_SCORES
 
 _COLD = "SELECT * FROM scored_transactions WHERE event_time::DATE < DATE '2025-03-03'"
@@ -100,3 +100,22 @@ SELECT transaction_id,
 FROM due FULL JOIN raised USING (transaction_id)
 WHERE problem IS NOT NULL
 """
+
+RESTORE_ARCHIVED_DATES = f"""
+SELECT event_time::DATE AS event_date, count(*) AS transactions, tier = 'archive' AS restored
+FROM ({HISTORY}) WHERE tier = 'hot' OR event_date BETWEEN DATE '2025-01-31' AND DATE '2025-04-01' GROUP BY ALL
+"""
+
+AUDIT_STORED_SCORES = f"""
+SELECT event_time::DATE AS event_date, count(*) AS transactions,
+    count(*) FILTER (NOT list_has_all(map_keys({POINTS}), reasons)) AS unknown_reasons,
+    count(*) FILTER (risk_score <> least(100, coalesce(list_sum([({POINTS})[code] FOR code IN reasons]), 0)))
+        AS wrong_scores,
+    count(*) FILTER (risk_band <> {band("risk_score")}) AS wrong_bands,
+    count(*) FILTER (
+        ('new_country_with_nontrivial_amount' IN reasons) <> (country IS DISTINCT FROM 'VN' AND paid >= 300)
+        OR ('new_device_with_nontrivial_amount' IN reasons) <> (coalesce(device_id, '') LIKE '%99' AND paid >= 300)
+        OR ('international_payment_risk' IN reasons) <> (coalesce(is_international, false) AND paid >= 500)
+    ) AS wrong_reasons
+FROM (SELECT *, {REASONS} AS reasons, coalesce({KNOWN_AMOUNT}, 0) AS paid FROM scored_transactions) GROUP BY 1
+"""

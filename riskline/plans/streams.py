@@ -5,6 +5,7 @@ Except for the live job, each query is resumed from its checkpoint for every del
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,12 @@ from riskline.sources.tables import FolderTable, Layout
 from riskline.streaming import rollups
 from riskline.streaming.batches import DRAIN
 from riskline.streaming.drill import score_with_stop
-from riskline.streaming.followups import FOLLOWUPS, start_alert_followups
+from riskline.streaming.followups import FOLLOWUP_INPUT, FOLLOWUPS, start_alert_followups
 from riskline.streaming.ingest import RAW_MESSAGE, DeduplicationStream, start_landing
 from riskline.streaming.replay import Replay, run_replay
 from riskline.streaming.scoring import ScoringStream, start_live_scoring
-from riskline.streaming.sessions import SessionTable
-from riskline.streaming.velocity import SIGNALS, start_velocity_signals
+from riskline.streaming.sessions import SESSION_INPUT, SessionTable
+from riskline.streaming.velocity import SIGNALS, VELOCITY_INPUT, start_velocity_signals
 
 # Jobs whose result doesn't depend on how batches are cut get their input in this many parts.
 DELIVERIES = 3
@@ -128,7 +129,7 @@ def stream_start_at_latest(
 
 def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key figures per country and five-minute window, kept current from the scored stream."""
-    replay = _in_parts(spark, data_dir, "scored_transactions")
+    replay = _in_parts(spark, data_dir, "scored_transactions", rollups.RISK_WINDOW_INPUT)
     table, checkpoint = _output(spark, rollups.RISK_WINDOWS)
     run_replay(lambda: rollups.start_risk_windows(replay.log.stream(checkpoint), table, checkpoint, DRAIN), replay)
     return table.read()
@@ -136,7 +137,7 @@ def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily user profiles, kept current from the scored stream rather than by the nightly job."""
-    replay = _in_parts(spark, data_dir, "scored_transactions")
+    replay = _in_parts(spark, data_dir, "scored_transactions", rollups.LIVE_PROFILE_INPUT)
     table, checkpoint = _output(spark, rollups.LIVE_PROFILES)
     run_replay(lambda: rollups.start_live_profiles(replay.log.stream(checkpoint), table, checkpoint, DRAIN), replay)
     return table.read()
@@ -144,7 +145,7 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding five-minute windows in which a user makes six payments or three failed ones."""
-    replay = _in_parts(spark, data_dir, "raw_payments", "ingested_at")
+    replay = _in_parts(spark, data_dir, "raw_payments", VELOCITY_INPUT, "ingested_at")
     table, checkpoint = _output(spark, SIGNALS)
     run_replay(lambda: start_velocity_signals(replay.log.stream(checkpoint), table, checkpoint, DRAIN), replay)
     return table.read()
@@ -152,7 +153,7 @@ def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, which a pause of more than 30 minutes separates, from the scored stream."""
-    scratch, replay = Scratch(spark), _in_parts(spark, data_dir, "scored_transactions")
+    scratch, replay = Scratch(spark), _in_parts(spark, data_dir, "scored_transactions", SESSION_INPUT)
     sessions, checkpoint = SessionTable(spark, scratch.path("sessions")), scratch.path("checkpoint")
     run_replay(lambda: sessions.start(replay.log.stream(checkpoint), checkpoint, DRAIN), replay)
     return sessions.read()
@@ -160,7 +161,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that each user is known by, kept current from the stream of landed payments."""
-    scratch, replay = Scratch(spark), _in_parts(spark, data_dir, "raw_payments", "ingested_at")
+    scratch, replay = Scratch(spark), _in_parts(spark, data_dir, "raw_payments", rollups.REGISTRY_INPUT, "ingested_at")
     registry, checkpoint = rollups.DeviceRegistry(spark, scratch.path("registry")), scratch.path("checkpoint")
     run_replay(lambda: registry.start(replay.log.stream(checkpoint), checkpoint, DRAIN), replay)
     return registry.read()
@@ -168,7 +169,7 @@ def stream_device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the payments of its user that still succeeded in the next five minutes."""
-    replays = [_in_parts(spark, data_dir, name) for name in ("fraud_alerts", "scored_transactions")]
+    replays = [_in_parts(spark, data_dir, name, FOLLOWUP_INPUT) for name in ("fraud_alerts", "scored_transactions")]
     table, checkpoint = _output(spark, FOLLOWUPS)
     alerts, scored = (replay.log.stream(checkpoint) for replay in replays)
     run_replay(lambda: start_alert_followups(alerts, scored, table, checkpoint, DRAIN), *replays)
@@ -179,8 +180,11 @@ def _hourly_messages(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.by_period(read_table(spark, data_dir, "payment_messages"), "received_at", HOUR)
 
 
-def _in_parts(spark: SparkSession, data_dir: str, name: str, time_column: str = "event_time") -> Replay:
-    return Replay.in_parts(read_table(spark, data_dir, name), time_column, DELIVERIES)
+def _in_parts(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str], time_column: str = "event_time"
+) -> Replay:
+    rows = read_table(spark, data_dir, name).select(*dict.fromkeys([*columns, time_column]))
+    return Replay.in_parts(rows, time_column, DELIVERIES)
 
 
 def _output(spark: SparkSession, layout: Layout) -> tuple[FolderTable, str]:
@@ -188,9 +192,11 @@ def _output(spark: SparkSession, layout: Layout) -> tuple[FolderTable, str]:
     return FolderTable(spark, scratch.path("result"), layout), scratch.path("checkpoint")
 
 
-def _score_hourly(spark: SparkSession, data_dir: str, trailing_windows: bool = False) -> tuple[ScoringStream, ScoreTables]:
+def _score_hourly(
+    spark: SparkSession, data_dir: str, trailing_windows: bool = False
+) -> tuple[ScoringStream, ScoreTables]:
     scratch, replay = Scratch(spark), _hourly_messages(spark, data_dir)
     tables = score_tables(spark, scratch)
-    stream = ScoringStream(spark, tables, scratch.path("checkpoint"), trailing_windows)
+    stream = ScoringStream(spark, tables, scratch.path("checkpoint"), trailing_windows=trailing_windows)
     run_replay(lambda: stream.start(replay.log.stream(stream.checkpoint), DRAIN), replay)
     return stream, tables

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 # Spark doesn't split files into less than the first size; the second is about a quarter second of JSON parsing.
 _LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 400 << 10
+# The bounds of what one task writes to a table, in shuffled bytes.
+_LEAST_WRITE_BYTES = 1 << 20
+_MOST_WRITE_BYTES = 256 << 20
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -14,17 +17,30 @@ def is_small(rows: DataFrame) -> bool:
 
     Such rows, a typical micro-batch for one, are worth neither sampling for hot keys nor storing for reuse.
     """
-    return _estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size_of(rows._jdf.queryExecution().optimizedPlan()) <= threshold
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(_size_of(sources.apply(index)) for index in range(sources.size()))
+
+
+def bytes_per_writer(rows: DataFrame) -> int:
+    """How much of the rows one task should write: large files from a large input, else a share for every core."""
+    share = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(share, _LEAST_WRITE_BYTES), _MOST_WRITE_BYTES)
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Rows that are about to be parsed or formatted, repartitioned if they are too few bytes to split by themselves."""
     if rows.isStreaming:
         return rows
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _LEAST_SPLIT_BYTES else rows
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _size_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskline.session import default_settings
+from riskline.sizes import bytes_per_writer
 
 _WRITE_SETTINGS = {
     # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-_PARTITIONED_WRITE_SETTINGS = {
-    # A write over many dates costs per file, so even a small one shouldn't be coalesced into one task.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-}
 
 
 class Folder:
@@ -83,6 +80,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def write_settings(rows: DataFrame, partitioned: bool = False) -> AbstractContextManager[None]:
-    """The session settings under which the library writes Parquet."""
-    return default_settings(rows.sparkSession, _WRITE_SETTINGS | (_PARTITIONED_WRITE_SETTINGS if partitioned else {}))
+def write_settings(rows: DataFrame, rebalanced: bool = False) -> AbstractContextManager[None]:
+    """The session settings under which the library writes Parquet, of rows that may be `rebalanced` by date."""
+    settings = dict(_WRITE_SETTINGS)
+    if rebalanced:
+        # One large date is split over many tasks, and many small dates, which cost per file, don't share one task.
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(bytes_per_writer(rows))
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "8k"
+    return default_settings(rows.sparkSession, settings)

@@ -91,9 +91,12 @@ class Table(ABC):
             rows = rows.where(F.col(self.layout.date_column).isin(sorted(dates)))
         return rows.selectExpr(*self.layout.schema.names)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add the rows and return their number."""
-        return self._write(rows, replace=False)
+    def append(self, rows: DataFrame, *, few_dates: bool = False) -> int:
+        """Add the rows and return their number.
+
+        Rows on `few_dates`, as those of a micro-batch are, make few files without being shuffled by date first.
+        """
+        return self._write(rows, replace=False, rebalance=not few_dates)
 
     def replace_dates(self, rows: DataFrame) -> int:
         """Let the rows replace the dates that they are on, leave other dates alone, and return their number."""
@@ -102,7 +105,8 @@ class Table(ABC):
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose key their date doesn't hold yet and return their number. Reads `rows` twice."""
         if self.exists():
-            rows = _without_keys(rows, self.read(self.layout.dates_of(rows)), key)
+            held = self.read(self.layout.dates_of(rows))
+            rows = _without_keys(rows, _keys_of(held, key).distinct(), key)
         return self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
@@ -111,21 +115,19 @@ class Table(ABC):
             return self.replace_dates(rows)
         arriving = self.layout.rows_per_date(rows)
         if arriving:
-            self.replace_dates(_without_keys(self.read(arriving), rows, key).unionByName(rows))
+            self.replace_dates(_without_keys(self.read(arriving), _keys_of(rows, key), key).unionByName(rows))
         return sum(arriving.values())
 
-    def _write(self, rows: DataFrame, replace: bool) -> int:
-        # Rebalancing gives a small date one file and splits a large date over many tasks. The count is
-        # taken in the last stage, where Spark counts each partition once even if its task is retried.
+    def _write(self, rows: DataFrame, replace: bool, rebalance: bool = True) -> int:
+        dated = self.layout.dated(rows)
+        if rebalance:
+            # This gives a small date one file and splits a large date over many tasks.
+            dated = dated.hint("rebalance", self.layout.date_column)
+        # The count is taken in the last stage, where Spark counts each partition once even if its task is retried.
         written = Observation()
-        arranged = (
-            self.layout.dated(rows)
-            .hint("rebalance", self.layout.date_column)
-            .observe(written, F.expr("count(1) AS rows"))
-            .sortWithinPartitions(self.layout.date_column, *self.layout.cluster_by)
-        )
-        with write_settings(arranged, partitioned=True):
-            self._save(arranged, replace)
+        counted = dated.observe(written, F.expr("count(1) AS rows"))
+        with write_settings(rows, rebalanced=rebalance):
+            self._save(counted.sortWithinPartitions(self.layout.date_column, *self.layout.cluster_by), replace)
         return written.get["rows"]
 
 
@@ -228,6 +230,10 @@ def open_table(spark: SparkSession, location: str, layout: Layout) -> Table:
     return FolderTable(spark, location, layout) if is_path(location) else CatalogTable(spark, location, layout)
 
 
-def _without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among those of `others`. Comparing structs lets null equal null."""
-    return rows.join(others.select(F.struct(*key).alias("_key")), F.struct(*key) == F.col("_key"), "left_anti")
+def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key of each row as one struct, in which null equals null."""
+    return rows.select(F.struct(*key).alias("_key"))
+
+
+def _without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.join(unwanted, F.struct(*key) == F.col("_key"), "left_anti")

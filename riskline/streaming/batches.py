@@ -27,7 +27,11 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys for a progress metric would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Without this, a cached batch has as many partitions as a shuffle, however few rows it has.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def start_query(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> StreamingQuery:
@@ -51,7 +55,8 @@ def for_each_batch(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that one batch uses several times."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:

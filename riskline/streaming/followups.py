@@ -23,6 +23,7 @@ from riskline.streaming.batches import Trigger, for_each_batch, read_around
 FOLLOWUP_WINDOW = 5 * MINUTE
 
 _EVENT = schema(transaction_id=TEXT, user_id=TEXT, event_time=TIMESTAMP)
+FOLLOWUP_INPUT = (*_EVENT.names, "amount", "payment_status")
 _SUCCESSES = Layout(schema(_EVENT, amount=DOUBLE), cluster_by=())
 FOLLOWUPS = Layout(
     schema(_EVENT, followups=LONG, first_followup_at=TIMESTAMP, max_followup_amount=DOUBLE), cluster_by=("user_id",)

@@ -24,6 +24,11 @@ from riskline.streaming.batches import Journal, Trigger, cached, for_each_batch
 
 RISK_WINDOW = 5 * MINUTE
 
+# The columns that each job reads of its stream.
+RISK_WINDOW_INPUT = ("event_time", "country", "risk_score")
+LIVE_PROFILE_INPUT = ("user_id", "event_time", "country", "amount", "risk_score")
+REGISTRY_INPUT = ("ingest_id", "transaction_id", "user_id", "event_time", "device_id", "country", "payment_status")
+
 RISK_WINDOWS = Layout(
     schema(
         window_start=TIMESTAMP,

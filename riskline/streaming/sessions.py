@@ -15,6 +15,7 @@ from riskline.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from riskline.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, schema
 from riskline.streaming.batches import Journal, Trigger, for_each_batch
 
+SESSION_INPUT = ("user_id", "event_time", "payment_status", "risk_score", "amount")
 SESSION = schema(
     user_id=TEXT,
     started_at=TIMESTAMP,
@@ -35,8 +36,7 @@ class SessionTable:
 
     def start(self, scored: DataFrame, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
         """Follow a stream of scored payments. A late row may join two sessions into one."""
-        needed = scored.select("user_id", "event_time", "payment_status", "risk_score", "amount")
-        return for_each_batch(needed, self.process, checkpoint, trigger)
+        return for_each_batch(scored.select(*SESSION_INPUT), self.process, checkpoint, trigger)
 
     def read(self) -> DataFrame:
         """One row per session, open ones included, as of the last finished batch."""

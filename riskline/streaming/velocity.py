@@ -14,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from riskline.functions.clock import HOUR, MINUTE, round_down
 from riskline.functions.fields import is_failed, is_valid
 from riskline.functions.rules import FAILURE_LIMIT, VELOCITY_LIMIT
-from riskline.operators.features import COUNT_WINDOW
 from riskline.operators.skew import with_group_totals
+from riskline.operators.trailing import COUNT_WINDOW
 from riskline.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, schema
 from riskline.sources.tables import FolderTable, Layout, Table
 from riskline.streaming.batches import Trigger, cached, for_each_batch, read_around
 
+VELOCITY_INPUT = ("user_id", "transaction_id", "event_time", "payment_status")
 SIGNALS = Layout(
     schema(user_id=TEXT, window_start=TIMESTAMP, payments=LONG, failed_payments=LONG),
     cluster_by=("user_id", "window_start"),
@@ -37,37 +38,53 @@ def start_velocity_signals(landed: DataFrame, table: Table, checkpoint: str, tri
     def process(batch: DataFrame, batch_id: int) -> None:
         if sightings.append(batch.withColumns({"failed": is_failed(), "batch_id": F.lit(batch_id).cast("long")})):
             nearby = read_around(sightings, batch, (-COUNT_WINDOW, COUNT_WINDOW))
-            with cached(_signals(nearby.withColumn("is_fresh", F.col("batch_id") == batch_id))) as signals:
+            hours = _busy_hours(nearby.withColumn("is_fresh", F.col("batch_id") == batch_id))
+            with cached(_signals(hours)) as signals:
                 table.upsert(signals, ["user_id", "window_start"])
 
-    needed = landed.where(is_valid()).select("user_id", "transaction_id", "event_time", "payment_status")
-    return for_each_batch(needed, process, checkpoint, trigger)
+    return for_each_batch(landed.select(*VELOCITY_INPUT).where(is_valid()), process, checkpoint, trigger)
 
 
-def _signals(sightings: DataFrame) -> DataFrame:
-    """The windows with a fresh sighting that reach a limit."""
-    last_start = round_down(F.unix_micros("event_time"), MINUTE)
-    first_start = last_start - (COUNT_WINDOW - MINUTE)
-    hours = F.array_distinct(F.array(round_down(first_start, HOUR), round_down(last_start, HOUR)))
-    # Most users' hours hold too few rows for any signal. They are dropped before rows are copied five times.
-    busy = with_group_totals(
-        sightings.withColumn("hour", F.explode(hours)),
-        ["user_id", "hour"],
-        size=F.count("*"),
-        touched=F.bool_or("is_fresh"),
-    ).where(f"touched AND size >= {min(VELOCITY_LIMIT, FAILURE_LIMIT)}")
-    window = ["user_id", "hour", "start"]
+def _busy_hours(sightings: DataFrame) -> DataFrame:
+    """The sightings with each `hour` in which one of their windows starts, where that hour may hold a new signal.
+
+    Most users' hours have too few rows for any signal, so few sightings go on to be counted five times.
+    """
+    minute = round_down(F.unix_micros("event_time"), MINUTE)
+    hours = F.array_distinct(F.array(round_down(minute - (COUNT_WINDOW - MINUTE), HOUR), round_down(minute, HOUR)))
+    totals = {"size": F.count("*"), "touched": F.bool_or("is_fresh")}
+    counted = with_group_totals(sightings.withColumn("hour", F.explode(hours)), ["user_id", "hour"], **totals)
+    return counted.where(f"touched AND size >= {min(VELOCITY_LIMIT, FAILURE_LIMIT)}")
+
+
+def _signals(hours: DataFrame) -> DataFrame:
+    """The windows with a fresh sighting that reach a limit.
+
+    The windows of an hour that hold a transaction are the bits of one number, bit n for the window that
+    starts in minute n. Repeats are thus removed with one shuffled row per transaction, not one per window.
+    """
+    minute = f"int(floor((unix_micros(event_time) - hour) / {MINUTE}))"
+    spans = hours.selectExpr(
+        "*", f"greatest({minute} - {COUNT_WINDOW // MINUTE - 1}, 0) AS first", f"least({minute}, 59) AS last"
+    ).withColumn("windows", F.expr("shiftleft(2L, last) - shiftleft(1L, first)"))
+    per_transaction = [
+        "min(first) AS first",
+        "max(last) AS last",
+        "bit_or(windows) AS seen_in",
+        "bit_or(IF(failed, windows, 0)) AS failed_in",
+        "bit_or(IF(is_fresh, windows, 0)) AS fresh_in",
+    ]
+    per_window = [
+        "sum(getbit(seen_in, minute)) AS payments",
+        "sum(getbit(failed_in, minute)) AS failed_payments",
+        "sum(getbit(fresh_in, minute)) > 0 AS is_fresh",
+    ]
     return (
-        busy.withColumn("start", F.explode(F.sequence(first_start, last_start, F.lit(MINUTE))))
-        .where(f"start >= hour AND start < hour + {HOUR}")
-        .groupBy(*window, "transaction_id")
-        .agg(F.bool_or("failed").alias("failed"), F.bool_or("is_fresh").alias("is_fresh"))
-        .groupBy(*window)
-        .agg(
-            F.count("*").alias("payments"),
-            F.count_if("failed").alias("failed_payments"),
-            F.bool_or("is_fresh").alias("is_fresh"),
-        )
+        spans.groupBy("user_id", "hour", "transaction_id")
+        .agg(*map(F.expr, per_transaction))
+        .withColumn("minute", F.explode(F.sequence("first", "last")))
+        .groupBy("user_id", F.expr(f"timestamp_micros(hour + minute * {MINUTE}L) AS window_start"))
+        .agg(*map(F.expr, per_window))
         .where(f"is_fresh AND (payments >= {VELOCITY_LIMIT} OR failed_payments >= {FAILURE_LIMIT})")
-        .selectExpr("user_id", "timestamp_micros(start) AS window_start", "payments", "failed_payments")
+        .drop("is_fresh")
     )

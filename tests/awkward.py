@@ -42,7 +42,8 @@ class _Maker(Random):
         return self.choice(anchors) + step + self.choice([-1, 0, 0, 0, 1]) * _MICROSECOND
 
     def payment(self, event_time: datetime) -> dict:
-        identity = {"transaction_id": f"t{self.randrange(900)}", "event_time": event_time, "user_id": self.choice(_USERS)}
+        transaction_id, user_id = f"t{self.randrange(900)}", self.choice(_USERS)
+        identity = {"transaction_id": transaction_id, "event_time": event_time, "user_id": user_id}
         return identity | {field: self.choice(values) for field, values in _VALUES.items()}
 
     def scored(self, *anchors: datetime) -> dict:
@@ -63,11 +64,12 @@ class _Maker(Random):
         rows += [row | {"transaction_id": f"again {row['transaction_id']}"} for row in rows[20:80]]
         rows += [rows[0] | {"transaction_id": "", "user_id": "alone", "device_id": None, "amount": INFINITY}]
         for link in range(24):
-            chained = {"transaction_id": f"c{link}", "user_id": f"chain{link // 2}", "device_id": f"link{(link + 1) // 2}"}
-            rows.append(rows[1] | chained)
+            chained = {"user_id": f"chain{link // 2}", "device_id": f"link{(link + 1) // 2}"}
+            rows.append(rows[1] | chained | {"transaction_id": f"c{link}"})
         rows = self.with_copies(rows)
         self.shuffle(rows)
-        return [row | {"ingest_id": number, "ingested_at": self.near(_utc(3, 2, 12))} for number, row in enumerate(rows)]
+        noon = _utc(3, 2, 12)
+        return [row | {"ingest_id": number, "ingested_at": self.near(noon)} for number, row in enumerate(rows)]
 
     def messages(self) -> list[dict]:
         rows = []
@@ -87,7 +89,8 @@ class _Maker(Random):
             payload = json.dumps(body).encode()
             if self.random() < 0.1:
                 payload = self.choice([*_BAD_PAYLOADS, payload[:-9]])
-            rows.append(message(number, payload, topic_partition=number % 2, log_offset=number // 2, received_at=received_at))
+            place = {"topic_partition": number % 2, "log_offset": number // 2, "received_at": received_at}
+            rows.append(message(number, payload, **place))
         return rows
 
     def time_text(self, instant: datetime) -> str:

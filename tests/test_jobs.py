@@ -165,7 +165,9 @@ def test_a_refresh_delivers_all_reports_from_the_cut_slice(hot, scratch, tmp_pat
     board = dashboard.refresh(hot, at(hours=6), scratch, row_limit=3)
     board.deliver(str(tmp_path))
 
-    delivered = {path.name: [tuple(row.values()) for row in pq.read_table(path).to_pylist()] for path in tmp_path.iterdir()}
+    delivered = {
+        path.name: [tuple(row.values()) for row in pq.read_table(path).to_pylist()] for path in tmp_path.iterdir()
+    }
     assert delivered == {
         "key_figures": [(3, 1, 100 / 3, 25.0)],
         "risk_band_histogram": [("low", 3)],

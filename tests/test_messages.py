@@ -37,7 +37,8 @@ VALID = json.dumps(payment("t"), default=datetime.isoformat).encode()
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def abroad(request, spark):
     """A session in another time zone, with and without ANSI mode."""
-    return session_with(spark, {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": request.param})
+    settings = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": request.param}
+    return session_with(spark, settings)
 
 
 def decoded(spark, field: str, values) -> list:
@@ -70,7 +71,8 @@ def test_amounts(abroad):
 
 
 def test_flags_and_text(spark):
-    assert decoded(spark, "is_international", ["true", True, "True", 1, "", None]) == [True, True, False, False, False, None]
+    flags = decoded(spark, "is_international", ["true", True, "True", 1, "", None])
+    assert flags == [True, True, False, False, False, None]
     assert decoded(spark, "user_id", [" Ü ", "", 17, False, None]) == [" Ü ", "", "17", "false", None]
 
 
@@ -115,7 +117,8 @@ def test_quarantine_keeps_payloads_untouched_and_adds_each_message_once(spark, t
 
 def test_lateness_is_exact_to_the_microsecond(spark):
     newest = at(minutes=30, microseconds=999)
-    sent = [(0, newest), (0, at(days=-1)), (1, at(minutes=20, microseconds=999)), (1, at(minutes=20, microseconds=1000))]
+    sent = [(0, newest), (0, at(days=-1))]
+    sent += [(1, at(minutes=20, microseconds=999)), (1, at(minutes=20, microseconds=1000))]
     messages = [
         message(number, payment(f"t{number}", event_time=time), received_at=at(hours=hour))
         for number, (hour, time) in enumerate(sent)
@@ -127,7 +130,8 @@ def test_lateness_is_exact_to_the_microsecond(spark):
 
 
 def test_reason_text_counts_only_if_it_is_an_array_of_strings(spark):
-    cases = {'["b", "a", "b"]': ["a", "b"], ' [ "\\u00e9,\\"" ] ': ['é,"'], "[]": [], '["a", 1]': [], '["a"] x': [], "": []}
+    cases = {'["b", "a", "b"]': ["a", "b"], ' [ "\\u00e9,\\"" ] ': ['é,"']}
+    cases |= {"[]": [], '["a", 1]': [], '["a"] x': [], "": []}
     texts = frame(spark, "risk_reasons string", [{"risk_reasons": text} for text in cases])
     assert dict(texts.select("risk_reasons", reason_codes()).collect()) == cases
 
@@ -160,7 +164,8 @@ def test_published_payloads_hold_exactly_the_ten_fields(spark, tmp_path):
     assert len(rows) == len(PUBLISHED) + 1
     for number, sent in enumerate(READ_BACK):
         time, flag = sent["event_time"], sent["is_international"]
-        wire = sent | {"event_time": time and time.isoformat(), "is_international": {True: "true", False: "false"}.get(flag)}
+        flag_text = {True: "true", False: "false"}.get(flag)
+        wire = sent | {"event_time": time and time.isoformat(), "is_international": flag_text}
         assert list(json.loads(rows[number]["payload"]).items()) == list(wire.items())
         assert {field: rows[number][field] for field in PAYMENT_FIELDS} == wire
 
@@ -182,8 +187,10 @@ def test_kafka_records_map_to_messages_and_back(spark):
     places = [(0, 1), (1, 0), (1, 1), (0, 2**40)]
     kafka = [{"partition": part, "offset": offset, "timestamp": START, "value": VALID} for part, offset in places]
 
-    messages = messages_from_records(frame(spark, "partition int, offset long, timestamp timestamp, value binary", kafka))
+    record_schema = "partition int, offset long, timestamp timestamp, value binary"
+    messages = messages_from_records(frame(spark, record_schema, kafka))
 
     assert messages.dtypes == frame(spark, MESSAGE, []).dtypes
-    assert sorted((row["topic_partition"], row["log_offset"]) for row in by_key(messages, "message_id").values()) == sorted(places)
+    found = by_key(messages, "message_id").values()
+    assert sorted((row["topic_partition"], row["log_offset"]) for row in found) == sorted(places)
     assert {row["value"] for row in by_key(records_from_messages(messages), "key").values()} == {VALID}

@@ -50,12 +50,15 @@ def label(label_id: int, transaction_id: str, is_fraud: bool | None) -> dict:
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_classifier_beats_the_rules_on_later_payments(spark, scale):
     predicted = learning.fraud_classifier(spark, data_dir(scale)).toArrow().to_pandas()
-    later = table("SELECT transaction_id FROM scored_transactions GROUP BY 1 HAVING min(event_time) >= '2025-03-22'", scale)
+    later = table(
+        "SELECT transaction_id FROM scored_transactions GROUP BY 1 HAVING min(event_time) >= '2025-03-22'", scale
+    )
     judged = predicted.merge(table(VERDICTS, scale))
 
     assert sorted(predicted.transaction_id) == sorted(later.transaction_id)
     assert predicted.fraud_probability.between(0, 1).all()
-    by_model, by_rules = (area_under_curve(judged[name], judged.is_fraud) for name in ("fraud_probability", "risk_score"))
+    by_model = area_under_curve(judged.fraud_probability, judged.is_fraud)
+    by_rules = area_under_curve(judged.risk_score, judged.is_fraud)
     assert by_model >= 0.85
     assert by_model > by_rules
 
@@ -68,10 +71,12 @@ def test_the_classifier_ignores_the_labels_and_later_rows_of_what_it_scores(spar
 
     def predict(rows: list[dict], verdicts: list[dict]):
         rows, verdicts = frame(spark, SCORED_PAYMENT, rows), frame(spark, LABEL, verdicts)
-        return fraud.fraud_probabilities(rows, verdicts, at(days=1), scratch).select("transaction_id", "fraud_probability")
+        predicted = fraud.fraud_probabilities(rows, verdicts, at(days=1), scratch)
+        return predicted.select("transaction_id", "fraud_probability")
 
     plain = predict(past + later, labels)
-    tempted = predict([*past, *later, scored("large", event_time=at(days=3), risk_score=99)], [*labels, label(99, "large", False)])
+    rescored = scored("large", event_time=at(days=3), risk_score=99)
+    tempted = predict([*past, *later, rescored], [*labels, label(99, "large", False)])
 
     assert by_key(plain)["large"]["fraud_probability"] > 0.9
     assert_same_rows(tempted, plain)
@@ -80,8 +85,8 @@ def test_the_classifier_ignores_the_labels_and_later_rows_of_what_it_scores(spar
 
 def test_rule_weights_equal_newtons_solution(spark):
     examples = table(
-        f"""SELECT list(risk_reasons) AS texts, is_fraud FROM scored_transactions JOIN ({VERDICTS}) USING (transaction_id)
-        GROUP BY transaction_id, is_fraud""",
+        f"""SELECT list(risk_reasons) AS texts, is_fraud
+        FROM scored_transactions JOIN ({VERDICTS}) USING (transaction_id) GROUP BY transaction_id, is_fraud""",
         "sf0.01",
     )
     reasons = [{fraud.INTERCEPT}.union(*map(json.loads, texts)) for texts in examples.texts]
@@ -107,7 +112,8 @@ def test_rule_weights_need_both_verdicts_but_no_reasons(spark, scratch):
 
     def learn(*verdicts: bool | None) -> dict:
         labels = frame(spark, LABEL, [label(0, key, verdict) for key, verdict in zip("abc", verdicts)])
-        return {term: row["coefficient"] for term, row in by_key(fraud.rule_coefficients(rows, labels, scratch), "term").items()}
+        terms = by_key(fraud.rule_coefficients(rows, labels, scratch), "term")
+        return {term: row["coefficient"] for term, row in terms.items()}
 
     assert learn(True, True, None) == {}
     assert learn(True, False, False) == {fraud.INTERCEPT: pytest.approx(np.log(0.5), abs=1e-3)}
@@ -146,7 +152,8 @@ def test_segments_are_tight_and_settled(spark, scale):
     found = learning.user_segments(spark, data_dir(scale)).orderBy("user_id").toArrow().to_pandas()
 
     pd.testing.assert_frame_equal(found.drop(columns="segment"), expected)
-    axes = [np.log1p(found.transactions), np.log1p(found.spend / found.transactions), found.mean_peak_score, found.alert_day_share]
+    ticket = found.spend / found.transactions
+    axes = [np.log1p(found.transactions), np.log1p(ticket), found.mean_peak_score, found.alert_day_share]
     points = np.column_stack([(axis - axis.mean()) / (axis.std(ddof=0) or 1) for axis in axes])
     assert set(found.segment) == set(range(5))
     centres = np.array([points[found.segment == segment].mean(axis=0) for segment in range(5)])
@@ -172,7 +179,8 @@ def test_anomaly_scores_are_mahalanobis_distances_from_the_past(spark):
     offsets = recent - past.mean(axis=0)
     expected = (offsets @ np.linalg.inv(np.cov(past.T, ddof=0)) * offsets).sum(axis=1)
 
-    found = learning.profile_anomalies(spark, data_dir("sf0.01")).orderBy("user_id", "profile_date").toArrow().to_pandas()
+    anomalies = learning.profile_anomalies(spark, data_dir("sf0.01"))
+    found = anomalies.orderBy("user_id", "profile_date").toArrow().to_pandas()
 
     assert found.anomaly_score.to_numpy() == pytest.approx(expected, rel=1e-9)
     assert found.is_anomaly.tolist() == (expected > 18.47).tolist()
@@ -181,7 +189,8 @@ def test_anomaly_scores_are_mahalanobis_distances_from_the_past(spark):
 @pytest.mark.parametrize("past_days", [0, 4, 30], ids=["no past", "too few days", "one country throughout"])
 def test_anomaly_scores_are_null_without_an_inverse(spark, past_days):
     past = [
-        profile("u1", day, total_transactions=day, total_amount=day**3 % 17, max_risk_score=day**2 % 11, countries_used="VN")
+        profile("u1", day, total_transactions=day, total_amount=day**3 % 17, max_risk_score=day**2 % 11)
+        | {"countries_used": "VN"}
         for day in range(1, past_days + 1)
     ]
     if past_days == 4:

@@ -69,7 +69,8 @@ def test_distances_go_to_the_least_of_the_nearest_sources(spark, scratch):
 
 
 def test_risk_spreads_over_shared_devices_only(either):
-    rows = usage(either, ("risky", "shared", 90), ("clean", "shared", 0), ("clean", "own", 0), ("alone", "x", 75), ("alone", "", 0))
+    sharing = [("risky", "shared", 90), ("clean", "shared", 0), ("clean", "own", 0)]
+    rows = usage(either, *sharing, ("alone", "x", 75), ("alone", "", 0))
 
     with Scratch(either) as scratch:
         found = figures(network.propagated_risk(rows, scratch, steps=1))

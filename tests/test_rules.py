@@ -33,8 +33,9 @@ def outcomes(spark, inputs, rules=RULES) -> list[tuple[int, str, str]]:
 
 
 def test_worked_examples(spark):
+    all_but_high_amount = [SPIKE, VELOCITY, FAILURES, COUNTRY, DEVICE, INTERNATIONAL]
     examples = {
-        (3000, 500, 7, 4, True, True, True): (100, "critical", [SPIKE, VELOCITY, FAILURES, COUNTRY, DEVICE, INTERNATIONAL]),
+        (3000, 500, 7, 4, True, True, True): (100, "critical", all_but_high_amount),
         (30, 40, 1, 0, False, False, False): (0, "low", []),
         (200, 50, 6, 3, False, False, False): (75, "high", [SPIKE, VELOCITY, FAILURES]),
         (2000, 2000, 6, 3, True, True, True): (100, "critical", CODES[1:]),
@@ -84,7 +85,8 @@ def test_bands_and_alerts_have_limits_of_their_own(spark):
 
 def test_scores_are_whole_and_bounded(spark):
     points = [-3.0, 0.5, 1.5, 74.5, 75.5, 100.4, 250.0]
-    assert list(spark.range(1).select(*[bounded_score(F.lit(value)) for value in points]).first()) == [0, 0, 2, 74, 76, 100, 100]
+    scores = spark.range(1).select(*[bounded_score(F.lit(value)) for value in points]).first()
+    assert list(scores) == [0, 0, 2, 74, 76, 100, 100]
 
 
 @pytest.mark.parametrize(

@@ -65,7 +65,7 @@ def batches(spark):
     return [frame(spark, MESSAGE, batch) for batch in BATCHES]
 
 
-def test_the_stream_resumes_from_its_checkpoint_and_accounts_for_every_message(spark, topic, tables, checkpoint, batches):
+def test_the_stream_resumes_and_accounts_for_every_message(spark, topic, tables, checkpoint, batches):
     for batch in [*batches, None]:
         if batch is not None:
             topic.publish(batch)
@@ -104,6 +104,33 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, tables, checkpoint, b
     assert column(restarted.gate.batch_counts(), "batch_id") == [0, 1, 2]
 
 
+def test_a_stream_that_is_started_again_after_its_own_failure_doubles_nothing(spark, tables, checkpoint, batches):
+    failures = [OSError("stopped between the writes")]
+
+    def fail_once(batch_id: int) -> None:
+        if batch_id == 1 and failures:
+            raise failures.pop()
+
+    stream = ScoringStream(spark, tables, checkpoint, between_writes=fail_once)
+    stream.process(batches[0], 0)
+    with pytest.raises(OSError):
+        stream.process(batches[1], 1)
+    for number in (1, 2):
+        stream.process(batches[number], number)
+
+    assert (column(tables.scored.read()), column(tables.alerts.read())) == (SCORED, ALERTS)
+
+
+def test_only_the_first_batch_after_a_start_reads_the_tables(spark, tables, checkpoint, batches, monkeypatch):
+    stream = ScoringStream(spark, tables, checkpoint)
+    stream.process(batches[0], 0)
+    for table in (tables.scored, tables.alerts):
+        monkeypatch.setattr(table, "scan", lambda: pytest.fail("the table was read"))
+
+    assert stream.process(frame(spark, MESSAGE, []), 1) == ScoreCounts(0, 0)
+    assert stream.process(batches[1], 2) == ScoreCounts(7, 6)
+
+
 def test_a_batch_without_payments_writes_nothing(spark, tables, checkpoint):
     stream = ScoringStream(spark, tables, checkpoint)
 
@@ -158,7 +185,8 @@ def test_a_new_checkpoint_does_not_overwrite_the_output_of_another(spark, tmp_pa
 def test_a_consumer_skips_the_backlog_on_its_first_start_only(spark, topic, checkpoint, batches, tmp_path):
     for batch in batches:
         topic.publish(batch)
-        start_landing(topic.stream(checkpoint, from_latest=True), f"{tmp_path}/raw", checkpoint, DRAIN).awaitTermination()
+        messages = topic.stream(checkpoint, from_latest=True)
+        start_landing(messages, f"{tmp_path}/raw", checkpoint, DRAIN).awaitTermination()
 
     landed = records(spark.read.schema(RAW_MESSAGE).parquet(f"{tmp_path}/raw"))
     assert {row["message_id"]: row["payload"] for row in landed} == {

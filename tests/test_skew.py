@@ -8,10 +8,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from riskline.operators import skew
+from riskline.operators import features, skew
 from riskline.operators.nearby import summarize_nearby
 from riskline.operators.running import Frame, Running, with_previous, with_running
-from riskline.operators.skew import SLICE_ROWS_SETTING, HotKeys, join_small, lookup_join, with_group_totals
+from riskline.operators.skew import (
+    SLICE_ROWS_SETTING,
+    HotKeys,
+    by_group_size,
+    join_small,
+    lookup_join,
+    with_group_totals,
+)
 from riskline.sizes import is_small
 from riskline.sources.scratch import Scratch
 from tests.support import at, by_key, frame, records, session_with
@@ -49,7 +56,8 @@ def cluster(spark):
 
 
 def one_third_hot(spark, position: str = "id"):
-    return spark.range(90_000, numPartitions=16).selectExpr("id", "IF(id % 3 = 0, -1, id div 9) AS key", f"{position} AS position")
+    key = "IF(id % 3 = 0, -1, id div 9) AS key"
+    return spark.range(90_000, numPartitions=16).selectExpr("id", key, f"{position} AS position")
 
 
 def largest_share(rows, needed: str) -> float:
@@ -67,10 +75,33 @@ def test_only_large_inputs_are_searched_for_hot_keys(spark, splitting):
     assert {row["key"] for row in records(found.table)} == {"hot", "warm"}
 
 
+@pytest.mark.parametrize(("partitions", "hot"), [(4, {-1}), (64, {-1, -2})])
+def test_a_key_is_hot_only_if_it_would_hold_up_its_partition(spark, partitions, hot):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 30 = 1 THEN -2 ELSE id END AS key"
+
+    found = HotKeys.find(session.range(9_000_000, numPartitions=8).selectExpr(key), ["key"])
+
+    assert {row["key"] for row in records(found.table)} == hot
+
+
+@pytest.mark.parametrize("limit", [1, 2], ids=["too many to broadcast", "few"])
+def test_whole_groups_are_routed_by_their_size(splitting, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", limit)
+    ordinary, large = (lambda rows, way=way: rows.withColumn("way", F.lit(way)) for way in ("ordinary", "large"))
+
+    routed = by_key(by_group_size(frame(splitting, SCHEMA, ROWS), ["key"], 8, ordinary, large), "id")
+
+    assert routed == {
+        row["id"]: row | {"way": "large" if limit == 1 or row["key"] in ("hot", "warm") else "ordinary"} for row in ROWS
+    }
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(splitting, how):
     rows = frame(splitting, SCHEMA, ROWS + [{"id": -n, "key": None} for n in range(1, 20)])
-    lookup = frame(splitting, "key string, name string", [{"key": key, "name": "x"} for key in ("hot", "cold3", "other", None)])
+    names = [{"key": key, "name": "x"} for key in ("hot", "cold3", "other", None)]
+    lookup = frame(splitting, "key string, name string", names)
 
     assert by_key(lookup_join(rows, lookup, ["key"], how), "id") == by_key(rows.join(lookup, "key", how), "id")
 
@@ -154,3 +185,17 @@ def test_a_key_with_a_third_of_the_rows_is_not_joined_or_totalled_by_one_task(cl
     rows = one_third_hot(cluster)
     assert largest_share(lookup_join(rows, rows.groupBy("key").count(), ["key"]), "count") < 0.12
     assert largest_share(with_group_totals(rows, ["key"], total=F.sum("id")), "total") < 0.12
+
+
+@pytest.mark.parametrize(
+    ("add_features", "needed"),
+    [(features.with_trailing_activity, "tx_count_5m"), (features.with_user_history, "is_new_device")],
+)
+def test_the_features_of_a_user_with_a_third_of_the_rows_are_not_computed_by_one_task(cluster, add_features, needed):
+    payments = one_third_hot(cluster).selectExpr(
+        "string(key) AS user_id",
+        "timestamp_millis(position) AS event_time",
+        "1D AS amount",
+        *[f"'x' AS {field}" for field in ("payment_status", "country", "device_id")],
+    )
+    assert largest_share(add_features(payments), needed) < 0.12

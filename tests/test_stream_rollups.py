@@ -58,7 +58,11 @@ def test_risk_windows(feed, table, checkpoint):
     feed(
         lambda stream: rollups.start_risk_windows(stream, windows, checkpoint, DRAIN),
         SCORED_PAYMENT,
-        [scored("a", country=None, risk_score=80), scored("b", event_time=at(minutes=5)), scored("c", event_time=at(days=3))],
+        [
+            scored("a", country=None, risk_score=80),
+            scored("b", event_time=at(minutes=5)),
+            scored("c", event_time=at(days=3)),
+        ],
         [scored("late", country=None, event_time=at(minutes=5, microseconds=-1))],
     )
 
@@ -87,17 +91,20 @@ def test_live_profiles(feed, table, checkpoint):
 
 def test_a_late_row_joins_two_sessions(spark, feed, checkpoint, tmp_path):
     sessions = SessionTable(spark, f"{tmp_path}/sessions")
+    apart = at(minutes=90, microseconds=1)
 
     feed(
         lambda stream: sessions.start(stream, checkpoint, DRAIN),
         SCORED_PAYMENT,
-        [scored("a"), scored("b", event_time=at(minutes=60)), scored("apart", event_time=at(minutes=90, microseconds=1))],
+        [scored("a"), scored("b", event_time=at(minutes=60)), scored("apart", event_time=apart)],
         [scored("inside", event_time=at(minutes=60), payment_status="failed", amount=NAN)],
         [scored("bridge", event_time=at(minutes=30), risk_score=40)],
     )
 
-    apart = at(minutes=90, microseconds=1)
-    assert values(sessions.read()) == {("u1", START, at(minutes=60), 4, 1, 40, 30.0), ("u1", apart, apart, 1, 0, 0, 10.0)}
+    assert values(sessions.read()) == {
+        ("u1", START, at(minutes=60), 4, 1, 40, 30.0),
+        ("u1", apart, apart, 1, 0, 0, 10.0),
+    }
 
 
 def test_a_late_row_corrects_a_first_sighting(spark, feed, checkpoint, tmp_path):
@@ -118,7 +125,10 @@ def test_a_late_row_corrects_a_first_sighting(spark, feed, checkpoint, tmp_path)
 
 def test_velocity_counts_distinct_payments_across_batches_and_midnight(feed, table, checkpoint):
     signals = table(SIGNALS)
-    failed = [payment(f"f{n}", event_time=at(hours=12, minutes=m), payment_status="failed") for n, m in enumerate([-2, 0, 1])]
+    failed = [
+        payment(f"f{number}", event_time=at(hours=12, minutes=minutes), payment_status="failed")
+        for number, minutes in enumerate([-2, 0, 1])
+    ]
     rows = landed([failed[2], failed[2], failed[1], payment("f0", event_time=at(hours=12)), failed[0], failed[1]])
 
     feed(lambda stream: start_velocity_signals(stream, signals, checkpoint, DRAIN), LANDED_PAYMENT, rows[:4], rows[4:])
@@ -130,7 +140,8 @@ def test_velocity_counts_distinct_payments_across_batches_and_midnight(feed, tab
 def test_followups_do_not_depend_on_which_stream_runs_ahead(feed, table, checkpoint, alerts_first):
     followups = table(FOLLOWUPS)
     raised = at(hours=12, minutes=-1)
-    alerts = [scored("alert", event_time=raised, risk_band="alert")] * 2 + [scored("alone", user_id="u2", risk_band="alert")]
+    alerts = [scored("alert", event_time=raised, risk_band="alert")] * 2
+    alerts += [scored("alone", user_id="u2", risk_band="alert")]
     payments = [
         scored("same instant", event_time=raised),
         scored("failed", event_time=at(hours=12), payment_status="failed"),
@@ -146,4 +157,7 @@ def test_followups_do_not_depend_on_which_stream_runs_ahead(feed, table, checkpo
 
     feed(start, SCORED_PAYMENT, *([alerts, payments] if alerts_first else [payments, alerts]))
 
-    assert values(followups.read()) == {("alert", "u1", raised, 2, at(hours=12), 5.0), ("alone", "u2", START, 0, None, None)}
+    assert values(followups.read()) == {
+        ("alert", "u1", raised, 2, at(hours=12), 5.0),
+        ("alone", "u2", START, 0, None, None),
+    }

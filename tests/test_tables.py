@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from riskline.jobs.warehouse import compact, expire, merge_scores
+from riskline.jobs.warehouse import compact, expire, merge_scores, restore
 from riskline.operators.profiles import daily_profiles
 from riskline.operators.tiers import full_history, rows_before, rows_since
 from riskline.schemas import SCORED_PAYMENT
+from riskline.sources.archive import Archive
 from riskline.sources.files import Folder
 from riskline.sources.scratch import Scratch
 from riskline.sources.tables import SCORED, CatalogTable, FolderTable
@@ -62,6 +63,16 @@ def test_a_small_date_is_one_file_in_cluster_order(table, rows, tmp_path):
     assert [tuple(row[name] for name in SCORED.cluster_by) for row in stored] == sorted(keys)
 
 
+def test_a_large_date_is_written_by_several_tasks(spark, tmp_path):
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in SCORED_PAYMENT[2:]]
+    one_date = spark.range(200_000, numPartitions=8).selectExpr(
+        "md5(string(id)) AS transaction_id", "timestamp_micros(id) AS event_time", *nulls
+    )
+
+    assert FolderTable(spark, str(tmp_path), SCORED).append(one_date) == 200_000
+    assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path)) <= 100_000
+
+
 def test_time_slices_prune_partitions_and_reach_the_scan(table, rows):
     table.append(rows(on_day(0, "old"), on_day(5, "new")))
 
@@ -109,6 +120,19 @@ def test_verified_expiry_holds_back_a_date_with_a_row_too_few_in_the_archive(war
     assert column(warehouse.scored.read()) == ["twice", "twice"]
 
 
+def test_a_restore_brings_back_only_the_absent_dates_of_its_range(spark, table, rows, tmp_path):
+    archive = Archive(spark, f"{tmp_path}/archive")
+    first, last = at(days=-1).date(), at(days=1).date()
+    assert restore(table, archive, first, last) == 0
+    inside = [on_day(-1, "first"), on_day(-1, "first"), on_day(0, "superseded"), on_day(1, "last")]
+    archive.replace_dates(rows(on_day(-2, "before"), *inside, on_day(2, "after")))
+    table.append(rows(on_day(0, "hot")))
+
+    assert [restore(table, archive, first, last) for _ in range(2)] == [3, 0]
+    assert column(table.read()) == ["first", "first", "hot", "last"]
+    assert "PartitionFilters" in physical_plan(archive.read_dates(first, last))
+
+
 REPEATED = [
     on_day(0, "moved", risk_score=10),
     on_day(1, "moved", risk_score=20),

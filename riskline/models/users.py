@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from riskline.sources.scratch import Scratch
 # A chi-squared variable with four degrees of freedom exceeds this once in a thousand draws.
 ANOMALY_LIMIT = 18.47
 
-# A clustering that leaves more than this share of the variance unexplained is tried again from another seed.
+# A clustering that leaves a segment empty, or more than this share of the variance unexplained, is tried again.
 _ACCEPTED_RESIDUAL = 0.4
 _CLUSTERING_SEEDS = 5
 
@@ -85,12 +85,16 @@ def behaviour_segments(profiles: DataFrame, scratch: Scratch, segments: int = 5)
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))
 
     total_variance = user_count * np.count_nonzero(spreads)
+
+    def flaws(model: KMeansModel) -> tuple[int, float]:
+        return segments - np.count_nonzero(model.summary.clusterSizes), model.summary.trainingCost / total_variance
+
     models = []
     for seed in range(_CLUSTERING_SEEDS):
         models.append(KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points))
-        if models[-1].summary.trainingCost <= _ACCEPTED_RESIDUAL * total_variance:
+        if flaws(models[-1]) <= (0, _ACCEPTED_RESIDUAL):
             break
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    return min(models, key=flaws).transform(points).drop("features")
 
 
 def unusual_days(profiles: DataFrame, start: date, limit: float = ANOMALY_LIMIT) -> DataFrame:

@@ -17,7 +17,7 @@ from riskline.sizes import input_bytes, is_small
 from riskline.sources.scratch import Scratch
 
 # A larger input is expected to hold too many resent transactions for a broadcast, so they aren't even counted.
-_FEW_RESENDS_BYTES = 2 << 30
+_FEW_RESENDS_BYTES = 1 << 30
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], rank: Column | str, **aggregates: Column) -> DataFrame:

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from riskline.sizes import is_small
 
+# Hot groups are cut into slices of this many rows. A session that sets its own size has every larger group cut.
 SLICE_ROWS_SETTING = "spark.riskline.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 32
+# Otherwise a group is hot if it would hold up its task: above this many rows and this share of a shuffle partition.
+LEAST_HOT_ROWS = 150_000
+LEAST_HOT_SHARE = 0.25
+# These bound what is collected and broadcast.
 MAX_HOT_KEYS = 4_096
 MAX_SLICES = 16_384
 MAX_BROADCAST_ROWS = 1_000_000
-# A group is hot from this share of an average shuffle partition on.
-HOT_SHARE = 0.25
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -43,11 +46,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Sample the key columns of `rows`, unless they are too few to need splitting.
-
-        A hot group is larger than a slice and, unless the session fixes the size of a slice, large enough
-        to hold up its shuffle partition.
-        """
+        """Sample the key columns of `rows`, unless they are too few to need splitting."""
         spark = rows.sparkSession
         fixed_rows = spark.conf.get(SLICE_ROWS_SETTING, None)
         least_rows = int(fixed_rows or DEFAULT_SLICE_ROWS)
@@ -61,8 +60,9 @@ class HotKeys:
             .toArrow()
         )
         total, *sizes = largest["_rows"].to_pylist() or [0]
-        harmless_rows = 0 if fixed_rows else HOT_SHARE * total / int(spark.conf.get("spark.sql.shuffle.partitions"))
-        sizes = [size for size in sizes if size > harmless_rows]
+        if not fixed_rows:
+            partition_rows = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
+            sizes = [size for size in sizes if size > max(LEAST_HOT_ROWS, LEAST_HOT_SHARE * partition_rows)]
         if not sizes:
             return nothing_hot
         slice_rows = max(least_rows, math.ceil(sum(sizes) / MAX_SLICES))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskline.analytics import feed
-from riskline.functions.payload import json_object
+from riskline.functions.payload import WIRE_TYPE
 from riskline.jobs.feed import QUARANTINE, publish_payments, quarantine
 from riskline.operators.dedup import first_landings
 from riskline.operators.messages import valid_messages
@@ -57,9 +58,9 @@ def publish_payment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every landed payment to a folder topic, and show each message with the values that it carries."""
     topic = FolderTopic(spark, Scratch(spark).path("topic"))
     publish_payments(read_table(spark, data_dir, "raw_payments"), topic)
-    published = topic.read().withColumn("wire", json_object("payload"))
-    carried = published.selectExpr("message_id AS ingest_id", "string(payload) AS payload", "wire.*")
-    return carried.withColumn("amount", carried["amount"].cast("double"))
+    published = topic.read().selectExpr("message_id AS ingest_id", "string(payload) AS payload")
+    carried = published.withColumn("wire", F.from_json("payload", WIRE_TYPE)).select("ingest_id", "payload", "wire.*")
+    return carried.withColumn("amount", F.col("amount").cast("double"))
 
 
 def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ Except for the live job, each query is resumed from its checkpoint for every del
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from riskline.functions.clock import HOUR, as_utc, period_start
 from riskline.jobs.outputs import ScoreTables
@@ -56,9 +58,10 @@ def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the scoring stream between the two writes of its second batch and restart it. Returns the alerts."""
-    scratch, replay = Scratch(spark), _hourly_messages(spark, data_dir)
+    scratch = Scratch(spark)
     tables = score_tables(spark, scratch)
-    score_with_stop(replay, tables, scratch.path("checkpoint"), stop_in_batch=min(1, len(replay.pending) - 1))
+    with _hourly_messages(spark, data_dir) as replay:
+        score_with_stop(replay, tables, scratch.path("checkpoint"), stop_in_batch=min(1, len(replay.pending) - 1))
     return tables.alerts.read()
 
 
@@ -67,32 +70,34 @@ def stream_score_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A folder stands in for the broker, and the job is stopped once the log is used up.
     """
-    scratch, replay = Scratch(spark), _hourly_messages(spark, data_dir)
+    scratch = Scratch(spark)
     tables, checkpoint = score_tables(spark, scratch), scratch.path("checkpoint")
-    query = start_live_scoring(replay.log.stream(checkpoint, from_latest=True), tables, checkpoint)
-    try:
-        while replay.pending:
-            replay.deliver()
-            query.processAllAvailable()
-    finally:
-        query.stop()
+    with _hourly_messages(spark, data_dir) as replay:
+        query = start_live_scoring(replay.log.stream(checkpoint, from_latest=True), tables, checkpoint)
+        try:
+            while replay.pending:
+                replay.deliver()
+                query.processAllAvailable()
+        finally:
+            query.stop()
     return tables.scored.read()
 
 
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the topic hour by hour, forgetting ids that the watermark has passed. Returns what is emitted."""
-    scratch, replay = Scratch(spark), _hourly_messages(spark, data_dir)
+    scratch = Scratch(spark)
     stream = DeduplicationStream(spark, scratch.path("emitted"), scratch.path("checkpoint"))
-    run_replay(lambda: stream.start(replay.log.stream(stream.checkpoint), DRAIN), replay)
+    with _hourly_messages(spark, data_dir) as replay:
+        run_replay(stream.start, stream.checkpoint, replay)
     batch_hour = period_start("received_at", HOUR).alias("batch_hour")
     return stream.emitted.read().select("message_id", *REQUIRED_FIELDS, "amount", batch_hour)
 
 
 def land_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in a raw table, with a restart halfway. Returns each stored payload's length and digest."""
-    scratch, replay = Scratch(spark), Replay.in_parts(read_table(spark, data_dir, "payment_messages"), "received_at", 2)
-    raw, checkpoint = scratch.new_folder(), scratch.path("checkpoint")
-    run_replay(lambda: start_landing(replay.log.stream(checkpoint), raw.uri, checkpoint, DRAIN), replay)
+    raw = Scratch(spark).new_folder()
+    with Replay.in_parts(read_table(spark, data_dir, "payment_messages"), "received_at", 2) as replay:
+        _follow(partial(start_landing, path=raw.uri), replay)
     digests = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_sha256": F.sha2("payload", 256)}
     return raw.read_if_present(RAW_MESSAGE).withColumns(digests).drop("payload")
 
@@ -104,18 +109,17 @@ def stream_start_at_latest(
 
     The backlog is skipped on the first start only: what arrives during the downtime is still consumed.
     """
-    instants = [F.lit(as_utc(attach_time)), F.lit(as_utc(stop_time))]
-    replay = Replay.split_at(read_table(spark, data_dir, "payment_messages"), "received_at", instants)
     scratch = Scratch(spark)
     consumed, checkpoint = scratch.new_folder(), scratch.path("checkpoint")
-
-    replay.deliver()
-    first_run = replay.log.stream(checkpoint, from_latest=True).withColumn("restarted", F.lit(False))
-    replay.deliver()
-    start_landing(first_run, consumed.uri, checkpoint, DRAIN).awaitTermination()
-    replay.deliver()
-    second_run = replay.log.stream(checkpoint, from_latest=True).withColumn("restarted", F.lit(True))
-    start_landing(second_run, consumed.uri, checkpoint, DRAIN).awaitTermination()
+    instants = [F.lit(as_utc(attach_time)), F.lit(as_utc(stop_time))]
+    with Replay.split_at(read_table(spark, data_dir, "payment_messages"), "received_at", instants) as replay:
+        replay.deliver()
+        first_run = replay.log.stream(checkpoint, from_latest=True).withColumn("restarted", F.lit(False))
+        replay.deliver()
+        start_landing(first_run, consumed.uri, checkpoint, DRAIN).awaitTermination()
+        replay.deliver()
+        second_run = replay.log.stream(checkpoint, from_latest=True).withColumn("restarted", F.lit(True))
+        start_landing(second_run, consumed.uri, checkpoint, DRAIN).awaitTermination()
 
     totals = [
         "min(log_offset) AS first_offset",
@@ -129,50 +133,52 @@ def stream_start_at_latest(
 
 def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key figures per country and five-minute window, kept current from the scored stream."""
-    replay = _in_parts(spark, data_dir, "scored_transactions", rollups.RISK_WINDOW_INPUT)
-    table, checkpoint = _output(spark, rollups.RISK_WINDOWS)
-    run_replay(lambda: rollups.start_risk_windows(replay.log.stream(checkpoint), table, checkpoint, DRAIN), replay)
+    table = _output(spark, rollups.RISK_WINDOWS)
+    with _in_parts(spark, data_dir, "scored_transactions", rollups.RISK_WINDOW_INPUT) as replay:
+        _follow(partial(rollups.start_risk_windows, table=table), replay)
     return table.read()
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily user profiles, kept current from the scored stream rather than by the nightly job."""
-    replay = _in_parts(spark, data_dir, "scored_transactions", rollups.LIVE_PROFILE_INPUT)
-    table, checkpoint = _output(spark, rollups.LIVE_PROFILES)
-    run_replay(lambda: rollups.start_live_profiles(replay.log.stream(checkpoint), table, checkpoint, DRAIN), replay)
+    table = _output(spark, rollups.LIVE_PROFILES)
+    with _in_parts(spark, data_dir, "scored_transactions", rollups.LIVE_PROFILE_INPUT) as replay:
+        _follow(partial(rollups.start_live_profiles, table=table), replay)
     return table.read()
 
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding five-minute windows in which a user makes six payments or three failed ones."""
-    replay = _in_parts(spark, data_dir, "raw_payments", VELOCITY_INPUT, "ingested_at")
-    table, checkpoint = _output(spark, SIGNALS)
-    run_replay(lambda: start_velocity_signals(replay.log.stream(checkpoint), table, checkpoint, DRAIN), replay)
+    table = _output(spark, SIGNALS)
+    with _in_parts(spark, data_dir, "raw_payments", VELOCITY_INPUT, "ingested_at") as replay:
+        _follow(partial(start_velocity_signals, table=table), replay)
     return table.read()
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions, which a pause of more than 30 minutes separates, from the scored stream."""
-    scratch, replay = Scratch(spark), _in_parts(spark, data_dir, "scored_transactions", SESSION_INPUT)
-    sessions, checkpoint = SessionTable(spark, scratch.path("sessions")), scratch.path("checkpoint")
-    run_replay(lambda: sessions.start(replay.log.stream(checkpoint), checkpoint, DRAIN), replay)
+    sessions = SessionTable(spark, Scratch(spark).path("sessions"))
+    with _in_parts(spark, data_dir, "scored_transactions", SESSION_INPUT) as replay:
+        _follow(sessions.start, replay)
     return sessions.read()
 
 
 def stream_device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that each user is known by, kept current from the stream of landed payments."""
-    scratch, replay = Scratch(spark), _in_parts(spark, data_dir, "raw_payments", rollups.REGISTRY_INPUT, "ingested_at")
-    registry, checkpoint = rollups.DeviceRegistry(spark, scratch.path("registry")), scratch.path("checkpoint")
-    run_replay(lambda: registry.start(replay.log.stream(checkpoint), checkpoint, DRAIN), replay)
+    registry = rollups.DeviceRegistry(spark, Scratch(spark).path("registry"))
+    with _in_parts(spark, data_dir, "raw_payments", rollups.REGISTRY_INPUT, "ingested_at") as replay:
+        _follow(registry.start, replay)
     return registry.read()
 
 
 def stream_alert_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the payments of its user that still succeeded in the next five minutes."""
-    replays = [_in_parts(spark, data_dir, name, FOLLOWUP_INPUT) for name in ("fraud_alerts", "scored_transactions")]
-    table, checkpoint = _output(spark, FOLLOWUPS)
-    alerts, scored = (replay.log.stream(checkpoint) for replay in replays)
-    run_replay(lambda: start_alert_followups(alerts, scored, table, checkpoint, DRAIN), *replays)
+    table = _output(spark, FOLLOWUPS)
+    with (
+        _in_parts(spark, data_dir, "fraud_alerts", FOLLOWUP_INPUT) as alerts,
+        _in_parts(spark, data_dir, "scored_transactions", FOLLOWUP_INPUT) as scored,
+    ):
+        _follow(partial(start_alert_followups, table=table), alerts, scored)
     return table.read()
 
 
@@ -187,16 +193,22 @@ def _in_parts(
     return Replay.in_parts(rows, time_column, DELIVERIES)
 
 
-def _output(spark: SparkSession, layout: Layout) -> tuple[FolderTable, str]:
-    scratch = Scratch(spark)
-    return FolderTable(spark, scratch.path("result"), layout), scratch.path("checkpoint")
+def _output(spark: SparkSession, layout: Layout) -> FolderTable:
+    return FolderTable(spark, Scratch(spark).path("result"), layout)
+
+
+def _follow(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
+    """Run a job that takes its `checkpoint` as an argument over the replays, from a new checkpoint."""
+    checkpoint = Scratch(replays[0].log.spark).path("checkpoint")
+    run_replay(partial(start, checkpoint=checkpoint), checkpoint, *replays)
 
 
 def _score_hourly(
     spark: SparkSession, data_dir: str, trailing_windows: bool = False
 ) -> tuple[ScoringStream, ScoreTables]:
-    scratch, replay = Scratch(spark), _hourly_messages(spark, data_dir)
+    scratch = Scratch(spark)
     tables = score_tables(spark, scratch)
     stream = ScoringStream(spark, tables, scratch.path("checkpoint"), trailing_windows=trailing_windows)
-    run_replay(lambda: stream.start(replay.log.stream(stream.checkpoint), DRAIN), replay)
+    with _hourly_messages(spark, data_dir) as replay:
+        run_replay(stream.start, stream.checkpoint, replay)
     return stream, tables

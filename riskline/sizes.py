@@ -9,7 +9,7 @@ _LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 400 << 10
 # The bounds of what one task writes to a table, in shuffled bytes.
 _LEAST_WRITE_BYTES = 1 << 20
-_MOST_WRITE_BYTES = 256 << 20
+_MOST_WRITE_BYTES = 128 << 20
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -29,6 +29,10 @@ class Scratch:
         return self
 
     def __exit__(self, *exception) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder now. Whatever reads from it stops working."""
         self.folder.file_system.delete(self.folder.hadoop_path, True)
         self.folder.file_system.cancelDeleteOnExit(self.folder.hadoop_path)
 

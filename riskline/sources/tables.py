@@ -2,7 +2,8 @@
 
 A table is either a plain folder or a table in Spark's catalog. Both can be read, appended to and have
 dates replaced. Only catalog tables can lose dates or be recreated, because that is left to the catalog:
-the library itself never deletes a folder that it was given.
+the library itself never deletes a folder that it was given. For the same reason only they can stage a
+rewrite, which makes them the ones to use wherever a date holds rows that no job could write again.
 """
 
 from __future__ import annotations
@@ -82,6 +83,13 @@ class Table(ABC):
     def _save(self, arranged: DataFrame, replace: bool) -> None:
         """Add the rows, or let them replace the dates that they are on."""
 
+    def rewrite(self, rows: DataFrame, dates: Collection[date]) -> None:
+        """Make `rows`, which lie on all of `dates` and may be computed from the table itself, their whole content."""
+        self.replace_dates(rows)
+
+    def finish_rewrite(self) -> None:
+        """Complete a rewrite that was stopped, if the table stages them."""
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows in the declared schema, of all dates or only of `dates`; none if the table doesn't exist."""
         if not self.exists():
@@ -96,6 +104,7 @@ class Table(ABC):
 
         Rows on `few_dates`, as those of a micro-batch are, make few files without being shuffled by date first.
         """
+        self.finish_rewrite()
         return self._write(rows, replace=False, rebalance=not few_dates)
 
     def replace_dates(self, rows: DataFrame) -> int:
@@ -104,6 +113,7 @@ class Table(ABC):
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Add the rows whose key their date doesn't hold yet and return their number. Reads `rows` twice."""
+        self.finish_rewrite()
         if self.exists():
             held = self.read(self.layout.dates_of(rows))
             rows = _without_keys(rows, _keys_of(held, key).distinct(), key)
@@ -113,9 +123,10 @@ class Table(ABC):
         """Add the rows in place of those with the same key and date, and return their number. Reads `rows` thrice."""
         if not self.exists():
             return self.replace_dates(rows)
+        self.finish_rewrite()
         arriving = self.layout.rows_per_date(rows)
         if arriving:
-            self.replace_dates(_without_keys(self.read(arriving), _keys_of(rows, key), key).unionByName(rows))
+            self.rewrite(_without_keys(self.read(arriving), _keys_of(rows, key), key).unionByName(rows), arriving)
         return sum(arriving.values())
 
     def _write(self, rows: DataFrame, replace: bool, rebalance: bool = True) -> int:

@@ -27,11 +27,11 @@ def score_with_stop(replay: Replay, tables: ScoreTables, checkpoint: str, stop_i
 
     failing = ScoringStream(spark, tables, checkpoint, between_writes=stop, **options)
     try:
-        run_replay(lambda: failing.start(replay.log.stream(checkpoint), DRAIN), replay)
+        run_replay(failing.start, checkpoint, replay)
     except StreamingQueryException as failure:
         if PlannedStop.__name__ not in str(failure):
             raise
 
     restarted = ScoringStream(spark, tables, checkpoint, **options)
     restarted.start(replay.log.stream(checkpoint), DRAIN).awaitTermination()
-    run_replay(lambda: restarted.start(replay.log.stream(checkpoint), DRAIN), replay)
+    run_replay(restarted.start, checkpoint, replay)

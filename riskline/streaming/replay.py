@@ -10,27 +10,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskline.functions.clock import round_down
+from riskline.session import default_settings
 from riskline.sources.files import write_settings
 from riskline.sources.scratch import Scratch
 from riskline.sources.topics import SegmentLog
+from riskline.streaming.batches import DRAIN
+
+# A task that can keep one file open per delivery needn't sort its rows by delivery first.
+_STAGING_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 class Replay:
     """The rows of a table, waiting to be delivered to `log` in ascending order of the integer `delivery`.
 
     All deliveries are written in one parallel pass. Each is a folder of as many files as it needs, so a
-    batch is not limited to what one task can read.
+    batch is not limited to what one task can read. This copy of the table is removed at the end of a `with` block.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column):
-        scratch = Scratch(rows.sparkSession)
-        self.log = SegmentLog(rows.sparkSession, scratch.path("log"), rows.schema)
+        self._scratch = Scratch(rows.sparkSession)
+        self.log = SegmentLog(rows.sparkSession, self._scratch.path("log"), rows.schema)
         self.log.folder.create()
-        self._waiting = scratch.folder / "waiting"
-        with write_settings(rows):
+        self._waiting = self._scratch.folder / "waiting"
+        with write_settings(rows), default_settings(rows.sparkSession, _STAGING_SETTINGS):
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.uri)
         self.pending = deque(self._waiting.numbered_parts("delivery"))
 
+    def __enter__(self) -> Replay:
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self._scratch.remove()
+
     @classmethod
     def by_period(cls, rows: DataFrame, time_column: str, length: int) -> Replay:
         """One delivery for each UTC-aligned period of `length` that has rows."""
@@ -56,9 +67,13 @@ class Replay:
             (self._waiting / f"delivery={self.pending.popleft()}").create().move_to(self.log.next_segment())
 
 
-def run_replay(start: Callable[[], StreamingQuery], *replays: Replay) -> None:
-    """Deliver everything. After each delivery, `start` must resume a query that drains what has arrived."""
+def run_replay(start: Callable[..., StreamingQuery], checkpoint: str, *replays: Replay) -> None:
+    """Deliver everything, and resume a query from `checkpoint` to drain each delivery.
+
+    `start` takes one stream per replay and a `trigger`. Nothing arrives while the query runs, so a delivery
+    is exactly one batch even on an object store, where a folder doesn't move all at once.
+    """
     while any(replay.pending for replay in replays):
         for replay in replays:
             replay.deliver()
-        start().awaitTermination()
+        start(*[replay.log.stream(checkpoint) for replay in replays], trigger=DRAIN).awaitTermination()

@@ -170,6 +170,22 @@ def test_a_compaction_that_stops_halfway_through_replacing_loses_nothing(warehou
     assert_same_rows(hot.read(), rows(*COMPACTED))
 
 
+def test_the_next_write_completes_an_upsert_that_stopped_halfway(warehouse, rows, monkeypatch):
+    hot = warehouse.scored
+    hot.append(rows(on_day(0, "neighbour"), on_day(0, "changed")))
+
+    def lose_the_date_and_stop(self, _):
+        self.drop_dates([START.date()])
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(CatalogTable, "replace_dates", lose_the_date_and_stop)
+        hot.upsert(rows(on_day(0, "changed", risk_score=9)), ["transaction_id"])
+    hot.append(rows(on_day(0, "later")))
+
+    assert_same_rows(hot.read(), rows(on_day(0, "neighbour"), on_day(0, "changed", risk_score=9), on_day(0, "later")))
+
+
 def test_merge_replaces_rows_on_any_date_and_rewrites_no_other(warehouse, rows, scratch, tmp_path):
     hot = warehouse.scored
     kept = [on_day(1, "neighbour"), on_day(1, "neighbour"), on_day(3, "same"), on_day(4, "far")]

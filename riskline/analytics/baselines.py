@@ -14,6 +14,21 @@ from riskline.operators.skew import lookup_join
 from riskline.sources.scratch import Scratch
 
 LEVELS_PER_CHUNK = 100_000
+_CHUNKS_PER_STORE = 8
+# From ten trillion on, a double can hardly hold cents, and amounts are compared as doubles.
+_LEAST_INEXACT_AMOUNT = "1e13"
+
+# Takes a user's `walk` down their `spikes`, highest first. A spike above the bound goes in the removal under way;
+# any other starts the next removal. Once a spike isn't the highest remaining amount, an ordinary one has ended it.
+_WALK_ON = """aggregate(coalesce(spikes, array()), walk, (so_far, spike) -> IF(
+    spike.payments = so_far.rest.payments,
+    struct(
+        spike.below AS rest,
+        IF(spike.amount > so_far.bound, so_far.bound, spike.ceiling) AS bound,
+        IF(spike.amount > so_far.bound, so_far.removals, so_far.removals + 1) AS removals
+    ),
+    so_far
+)) AS walk"""
 
 
 def rolling_features(profiles: DataFrame) -> DataFrame:
@@ -72,68 +87,66 @@ def without_spikes(payments: DataFrame, scratch: Scratch, levels_per_chunk: int
     """Each user's mean positive amount before and after spikes are removed, again and again until none is left.
 
     Removal only ever takes the largest amounts, so what remains is always everything up to some level. With
-    the mean up to each level at hand, the repetition is one walk down the user's distinct amounts. The walk
+    the mean up to each level at hand, the repetition is one walk down the user's highest amounts. The walk
     takes them in chunks of bounded size; only users with very many distinct amounts have more than one.
     """
-    level = F.struct("amount", "ceiling")
-    summary = F.struct("payments", "mean")
+    levels = scratch.store(_amount_levels(payments))
+    spike = F.struct("amount", "ceiling", "payments", "below")
     chunks = scratch.store(
-        _amount_levels(payments, scratch)
-        .groupBy("user_id", F.expr(f"(rank - 1) div {levels_per_chunk} AS chunk"))
-        .agg(
-            F.sort_array(F.collect_list(level), asc=False).alias("levels"),
-            F.max(summary).alias("start"),
-            F.max(F.when(F.expr("amount <= ceiling"), summary)).alias("end"),
-        )
+        _spike_levels(levels)
+        .groupBy("user_id", F.expr(f"levels_below div {levels_per_chunk} AS chunk"))
+        .agg(F.sort_array(F.collect_list(spike), asc=False).alias("spikes"))
+    )
+    walks = (
+        levels.groupBy("user_id")
+        .agg(F.expr("struct(sum(count) AS payments, sum(amount * count) / sum(count) AS mean) AS start"))
+        .selectExpr("*", "struct(start AS rest, double('Infinity') AS bound, 0 AS removals) AS walk")
     )
-    # Levels above `bound` are gone. The highest remaining level either is no spike, which ends the walk, or
-    # starts a removal of everything above its ceiling.
-    walk_on = """aggregate(
-        levels,
-        coalesce(walk, struct(double('Infinity') AS bound, 0 AS removals)),
-        (so_far, level) ->
-            CASE WHEN level.amount > so_far.bound THEN so_far
-                 WHEN level.amount <= level.ceiling THEN struct(0D AS bound, so_far.removals AS removals)
-                 ELSE struct(level.ceiling AS bound, so_far.removals + 1 AS removals) END
-    ) AS walk"""
-    (top_chunk,) = chunks.agg(F.max("chunk")).first()
-    walks = chunks.selectExpr("user_id", "CAST(NULL AS struct<bound: double, removals: int>) AS walk").limit(0)
-    for chunk in range(top_chunk or 0, -1, -1):
-        walks = chunks.where(f"chunk = {chunk}").join(walks, "user_id", "left").selectExpr("user_id", walk_on)
-        walks = scratch.store(walks) if chunk else walks
-    ends = chunks.groupBy("user_id").agg(F.max("start").alias("start"), F.max("end").alias("end"))
-    return ends.join(walks, "user_id").selectExpr(
+    highest_first = sorted((row.chunk for row in chunks.select("chunk").distinct().collect()), reverse=True)
+    for step, chunk in enumerate(highest_first, start=1):
+        walks = walks.join(chunks.where(f"chunk = {chunk}"), "user_id", "left").selectExpr("user_id", "start", _WALK_ON)
+        if step % _CHUNKS_PER_STORE == 0:
+            walks = scratch.store(walks)
+    return walks.selectExpr(
         "user_id",
         "start.payments AS payments",
         "start.mean AS plain_mean",
-        "end.mean AS baseline",
-        "start.payments - end.payments AS spikes",
+        "walk.rest.mean AS baseline",
+        "start.payments - walk.rest.payments AS spikes",
         "walk.removals AS rounds",
     )
 
 
-def _amount_levels(payments: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each user's distinct positive amounts in whole cents, with figures over the payments up to each.
+def _amount_levels(payments: DataFrame) -> DataFrame:
+    """Each user's distinct positive amounts in whole cents, with the `count` of their payments."""
+    # Rounding goes through a decimal, which the many amounts that are whole cents already can skip.
+    rounded = F.expr("IF(rint(amount * 100) / 100 = amount, amount, round(amount, 2)) AS amount")
+    return payments.where(finite() > 0).groupBy("user_id", rounded).count().where("amount > 0")
+
+
+def _spike_levels(levels: DataFrame) -> DataFrame:
+    """The levels that are a spike among the `payments` up to them. No other level is ever removed.
 
-    `ceiling` is the greatest amount that is no spike among those. It is found in decimal arithmetic, except
-    from ten trillion on, where a double can hardly hold cents.
+    `ceiling` is the greatest amount that is no spike among those payments, found without rounding error.
+    `below` is the number and the mean of the payments under the level.
     """
-    levels = scratch.reusable(
-        payments.groupBy("user_id", F.round(finite(), 2).alias("amount")).count().where("amount > 0")
-    ).withColumn("cents", F.expr("bigint(try_cast(amount AS decimal(15, 2)) * 100)"))
-    totals = {
-        "rank": "1",
-        "payments": "count",
-        "exact_sum": "CAST(cents AS decimal(15)) * count",
-        "sum": "amount * count",
-    }
-    exact_ceiling = f"({SPIKE_FACTOR} * exact_sum div payments) / 100"
-    measures = {name: Running(F.sum, F.expr(term), Frame.SO_FAR) for name, term in totals.items()}
-    return with_running(levels, ["user_id"], ["amount"], **measures).selectExpr(
-        "user_id",
-        "amount",
-        "rank",
-        "payments",
-        "IF(cents IS NULL, sum / payments, double(exact_sum) / payments / 100) AS mean",
-        f"IF(cents IS NULL, {SPIKE_FACTOR} * (sum / payments), {exact_ceiling}) AS ceiling",
+    exact_total = f"CAST(bigint(IF(amount < {_LEAST_INEXACT_AMOUNT}, rint(amount * 100), NULL)) AS decimal(16)) * count"
+    terms = {"levels_below": "1", "payments_below": "count", "sum_below": "amount * count", "cents_below": exact_total}
+    measures = {name: Running(F.sum, F.expr(term), Frame.EARLIER) for name, term in terms.items()}
+    exact_ceiling = f"({SPIKE_FACTOR} * (cents_below + {exact_total}) div payments) / 100"
+    return (
+        with_running(levels, ["user_id"], ["amount", "count"], **measures)
+        .withColumn("payments", F.col("payments_below") + F.col("count"))
+        .withColumn("mean", F.expr("(sum_below + amount * count) / payments"))
+        # This generous test spares most levels the decimal division.
+        .where(f"amount > {SPIKE_FACTOR - 1} * mean")
+        .selectExpr(
+            "user_id",
+            "levels_below",
+            "amount",
+            "payments",
+            f"coalesce({exact_ceiling}, {SPIKE_FACTOR} * mean) AS ceiling",
+            "struct(payments_below AS payments, sum_below / payments_below AS mean) AS below",
+        )
+        .where("amount > ceiling")
     )

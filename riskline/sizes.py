@@ -10,6 +10,7 @@ _LEAST_TASK_BYTES = 400 << 10
 # The bounds of what one task writes to a table, in shuffled bytes.
 _LEAST_WRITE_BYTES = 1 << 20
 _MOST_WRITE_BYTES = 128 << 20
+_TASKS_PER_CORE = 3
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -33,6 +34,18 @@ def bytes_per_writer(rows: DataFrame) -> int:
     return min(max(share, _LEAST_WRITE_BYTES), _MOST_WRITE_BYTES)
 
 
+def partitioned_finely(rows: DataFrame, key: str) -> DataFrame:
+    """The rows partitioned by `key`, into several partitions per core if the session has fewer and they are many.
+
+    Short tasks even out beside the long ones of another branch of the same stage.
+    """
+    spark = rows.sparkSession
+    tasks = min(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism, input_bytes(rows) // _LEAST_WRITE_BYTES)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(tasks, key)
+    return rows.repartition(key)
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Rows that are about to be parsed or formatted, repartitioned if they are too few bytes to split by themselves."""
     if rows.isStreaming:

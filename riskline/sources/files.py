@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def write_settings(rows: DataFrame, rebalanced: bool = False) -> AbstractContextManager[None]:
     """The session settings under which the library writes Parquet, of rows that may be `rebalanced` by date."""
-    settings = dict(_WRITE_SETTINGS)
+    # Jobs with the same attempt number share a temporary folder, so an append would publish a dead job's files too.
+    settings = _WRITE_SETTINGS | {"mapreduce.job.application.attempt.id": str(randbelow(2**31))}
     if rebalanced:
         # One large date is split over many tasks, and many small dates, which cost per file, don't share one task.
         settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(bytes_per_writer(rows))

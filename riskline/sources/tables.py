@@ -90,6 +90,9 @@ class Table(ABC):
     def finish_rewrite(self) -> None:
         """Complete a rewrite that was stopped, if the table stages them."""
 
+    def register_dates(self, dates: Collection[date]) -> None:
+        """Make all rows of dates that are about to be written visible, even those of a write that was stopped."""
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows in the declared schema, of all dates or only of `dates`; none if the table doesn't exist."""
         if not self.exists():
@@ -115,8 +118,9 @@ class Table(ABC):
         """Add the rows whose key their date doesn't hold yet and return their number. Reads `rows` twice."""
         self.finish_rewrite()
         if self.exists():
-            held = self.read(self.layout.dates_of(rows))
-            rows = _without_keys(rows, _keys_of(held, key).distinct(), key)
+            dates = self.layout.dates_of(rows)
+            self.register_dates(dates)
+            rows = _without_keys(rows, _keys_of(self.read(dates), key).distinct(), key)
         return self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
@@ -193,11 +197,15 @@ class CatalogTable(Table):
         partitions = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
         return {date.fromisoformat(partition.partition("=")[2]) for (partition,) in partitions}
 
+    def register_dates(self, dates: Collection[date]) -> None:
+        # Spark commits the files of a new date first, and only then tells the catalog of it.
+        if dates:
+            self._sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {' '.join(self._partitions(dates))}")
+
     def drop_dates(self, dates: Collection[date]) -> None:
         """Take whole dates out of the table. The catalog frees their files only if the table is managed."""
         if dates:
-            partitions = ", ".join(f"PARTITION ({self.layout.date_column} = '{day}')" for day in sorted(dates))
-            self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {partitions}")
+            self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {', '.join(self._partitions(dates))}")
 
     def rewrite(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make `rows`, which may be computed from the table itself, the whole content of `dates`.
@@ -205,8 +213,9 @@ class CatalogTable(Table):
         Replacing a partition is not atomic, so the rows go to a staging table first and stay there until
         all dates are replaced. Call `finish_rewrite` before computing `rows`.
         """
+        self._sql(f"CREATE TABLE IDENTIFIER(:staging) ({self.layout.schema.toDDL()}) USING parquet")
         with write_settings(rows):
-            rows.write.format("parquet").saveAsTable(self._staging)
+            rows.selectExpr(*self.layout.schema.names).write.insertInto(self._staging)
         listed = ",".join(day.isoformat() for day in sorted(dates))
         self._sql(f"ALTER TABLE IDENTIFIER(:staging) SET TBLPROPERTIES ('{self._STAGED_DATES}' = '{listed}')")
         self.finish_rewrite()
@@ -232,6 +241,9 @@ class CatalogTable(Table):
         with forced_setting(arranged.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             arranged.write.insertInto(self.name, overwrite=replace)
 
+    def _partitions(self, dates: Collection[date]) -> list[str]:
+        return [f"PARTITION ({self.layout.date_column} = '{day}')" for day in sorted(dates)]
+
     def _sql(self, statement: str) -> DataFrame:
         return self.spark.sql(statement, args={"table": self.name, "staging": self._staging})
 
@@ -242,9 +254,10 @@ def open_table(spark: SparkSession, location: str, layout: Layout) -> Table:
 
 
 def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The key of each row as one struct, in which null equals null."""
-    return rows.select(F.struct(*key).alias("_key"))
+    """The key of each row as one struct, in which null equals null, behind a hash that is quicker to sort by."""
+    return rows.select(F.xxhash64(*key).alias("_hash"), F.struct(*key).alias("_key"))
 
 
 def _without_keys(rows: DataFrame, unwanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.join(unwanted, F.struct(*key) == F.col("_key"), "left_anti")
+    same_key = (F.xxhash64(*key) == F.col("_hash")) & (F.struct(*key) == F.col("_key"))
+    return rows.join(unwanted, same_key, "left_anti")

@@ -16,8 +16,12 @@ from riskline.sources.scratch import Scratch
 from riskline.sources.topics import SegmentLog
 from riskline.streaming.batches import DRAIN
 
-# A task that can keep one file open per delivery needn't sort its rows by delivery first.
-_STAGING_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_STAGING_SETTINGS = {
+    # A task that can keep one file open per delivery needn't sort its rows by delivery first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A table in time order gives each delivery few files. Small row groups let many tasks share those.
+    "parquet.block.size": str(2 << 20),
+}
 
 
 class Replay:

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from riskline.functions.clock import HOUR
 from riskline.schemas import LANDED_PAYMENT, SCORED_PAYMENT
 from riskline.sources.tables import FolderTable
 from riskline.sources.topics import SegmentLog
 from riskline.streaming import rollups
 from riskline.streaming.batches import DRAIN
 from riskline.streaming.followups import FOLLOWUPS, start_alert_followups
+from riskline.streaming.replay import Replay
 from riskline.streaming.sessions import SessionTable
 from riskline.streaming.velocity import SIGNALS, start_velocity_signals
-from tests.support import NAN, START, at, frame, landed, payment, records, scored
+from tests.support import NAN, START, at, data_files, frame, landed, payment, records, scored
 
 
 @pytest.fixture
@@ -161,3 +164,14 @@ def test_followups_do_not_depend_on_which_stream_runs_ahead(feed, table, checkpo
         ("alert", "u1", raised, 2, at(hours=12), 5.0),
         ("alone", "u2", START, 0, None, None),
     }
+
+
+def test_a_replayed_delivery_can_be_shared_by_tasks_and_is_removed_afterwards(spark):
+    in_time_order = spark.range(300_000, numPartitions=1).selectExpr("timestamp_micros(id) AS at", "md5(string(id))")
+
+    with Replay.by_period(in_time_order, "at", HOUR) as replay:
+        replay.deliver()
+        (path,) = data_files(replay.log.folder.uri)
+        assert pq.read_metadata(path).num_row_groups >= 4
+
+    assert not path.exists()

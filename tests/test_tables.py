@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from riskline.jobs.warehouse import compact, expire, merge_scores, restore
 from riskline.operators.profiles import daily_profiles
@@ -15,7 +16,19 @@ from riskline.sources.archive import Archive
 from riskline.sources.files import Folder
 from riskline.sources.scratch import Scratch
 from riskline.sources.tables import SCORED, CatalogTable, FolderTable
-from tests.support import NAN, START, assert_same_rows, at, by_key, column, data_files, frame, physical_plan, scored
+from tests.support import (
+    NAN,
+    START,
+    arrow_table,
+    assert_same_rows,
+    at,
+    by_key,
+    column,
+    data_files,
+    frame,
+    physical_plan,
+    scored,
+)
 
 
 @pytest.fixture(params=["folder", "catalog"])
@@ -38,6 +51,13 @@ def files_of(folder: Path, day: int) -> set[Path]:
     return {path for path in data_files(folder) if path.parent.name == f"event_date={at(days=day).date()}"}
 
 
+def leave_task_output(table_folder: Path, *listed: dict) -> None:
+    """Make up what a job leaves behind if its application dies after a task's commit and before its own."""
+    folder = table_folder / "_temporary/0/task_202503011200_0001_m_000000" / f"event_date={START.date()}"
+    folder.mkdir(parents=True)
+    pq.write_table(arrow_table(SCORED_PAYMENT, listed), folder / "part-00000-dead.parquet")
+
+
 def test_append_replace_and_upsert_touch_only_their_dates(table, rows, tmp_path):
     assert column(table.read()) == []
     assert table.append(rows(on_day(0, "a"), on_day(0, "a"), on_day(1, "b"), on_day(2, "c"), on_day(2, "d"))) == 5
@@ -53,6 +73,29 @@ def test_append_replace_and_upsert_touch_only_their_dates(table, rows, tmp_path)
     assert files_of(tmp_path, 0) == untouched != set()
 
 
+def test_an_append_does_not_publish_what_a_dead_job_left_behind(table, rows, tmp_path):
+    table.append(rows(on_day(0, "a")))
+    (path,) = data_files(tmp_path)
+    leave_task_output(path.parents[1], on_day(0, "b"))
+
+    table.append_missing(rows(on_day(0, "b")), ["transaction_id"])
+
+    assert column(table.read()) == ["a", "b"]
+
+
+@pytest.mark.parametrize("job", ["append", "merge"])
+def test_a_retry_sees_files_of_which_the_catalog_was_never_told(spark, warehouse, rows, scratch, tmp_path, job):
+    hot, batch = warehouse.scored, rows(on_day(0, "a"), on_day(1, "b"))
+    FolderTable(spark, f"{tmp_path}/database/scored_transactions", SCORED).append(rows(on_day(0, "a")))
+
+    if job == "append":
+        hot.append_missing(batch, ["transaction_id"])
+    else:
+        merge_scores(hot, batch, scratch)
+
+    assert column(hot.read()) == ["a", "b"]
+
+
 def test_a_small_date_is_one_file_in_cluster_order(table, rows, tmp_path):
     keys = [(band, country, user) for band in ("low", "high") for country in ("VN", "JP") for user in ("u2", "u1")]
     table.append(rows(*[scored("t", risk_band=b, country=c, user_id=u) for b, c, u in keys]).repartition(4))
@@ -170,6 +213,18 @@ def test_a_compaction_that_stops_halfway_through_replacing_loses_nothing(warehou
     assert_same_rows(hot.read(), rows(*COMPACTED))
 
 
+def test_a_rewrite_that_dies_while_staging_does_not_block_the_next(warehouse, rows, tmp_path):
+    hot = warehouse.scored
+    hot.append(rows(*REPEATED))
+    with pytest.raises(PySparkException, match="stopped"):
+        hot.rewrite(hot.read().where("assert_true(risk_score < 0, 'stopped') IS NULL"), hot.dates())
+    leave_task_output(tmp_path / "database/scored_transactions__rewrite", on_day(0, "half staged"))
+
+    compact(hot)
+
+    assert_same_rows(hot.read(), rows(*COMPACTED))
+
+
 def test_the_next_write_completes_an_upsert_that_stopped_halfway(warehouse, rows, monkeypatch):
     hot = warehouse.scored
     hot.append(rows(on_day(0, "neighbour"), on_day(0, "changed")))

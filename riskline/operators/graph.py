@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.operators.skew import HotKeys, lookup_join
 from riskline.sources.scratch import Scratch
 
+# Most graphs here are stars around their least node, which a step in the order of the ids ends at once.
+_STEPS_BY_ID = 2
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label every end of the undirected `edges` (`node`, `other`) with a `component`: one of its nodes.
@@ -20,8 +23,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     merges: list[DataFrame] = []
     arcs, remaining = scratch.store_and_count(_both_ways(edges))
     while remaining:
-        seed = F.lit(len(merges))
-        ranked = [F.struct(F.xxhash64(seed, end).alias("rank"), F.col(end).alias("id")) for end in ("node", "other")]
+        ranked = [_ranked(end, len(merges)) for end in ("node", "other")]
         merge = scratch.store(arcs.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component")))
         merges.append(merge)
         # Arcs run both ways, so the nodes that are hot at one end are those that are hot at the other.
@@ -40,5 +42,10 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return labels
 
 
+def _ranked(node: str, step: int) -> Column:
+    rank = F.lit(0) if step < _STEPS_BY_ID else F.xxhash64(F.lit(step), node)
+    return F.struct(rank.alias("rank"), F.col(node).alias("id"))
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("node <> other").selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()

@@ -27,6 +27,7 @@ LEAST_HOT_SHARE = 0.25
 MAX_HOT_KEYS = 4_096
 MAX_SLICES = 16_384
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -130,14 +131,36 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return ordinary.unionByName(rows.join(F.broadcast(hot_totals), hot.keys)).select(*rows.columns, *aggregates)
 
 
+def row_bytes() -> Column:
+    """A generous measure of a row's size."""
+    return F.expr("octet_length(to_json(struct(*)))")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are few and short enough to broadcast. Measuring them costs a scan."""
+    if is_small(rows):
+        return True
+    count, size = rows.select(row_bytes().alias("bytes")).agg(F.count("*"), F.sum("bytes")).first()
+    return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_small(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a narrow `lookup` that is expected to be small: broadcast if it is, salted if it isn't."""
-    if is_small(lookup):
-        return rows.join(lookup, list(keys), how)
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return lookup_join(rows, lookup, keys, how)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), list(keys), how)
+    """Join to a `lookup` that is expected to be small: broadcast if it measures so, salted if it doesn't."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return lookup_join(rows, lookup, keys, how)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those rows whose keys, the columns of `wanted`, are among them: a filter to apply before a shuffle.
+
+    Only hashes of the keys are broadcast. If even those are too many, all rows stay.
+    """
+    key = F.xxhash64(*wanted.columns)
+    hashes = wanted.select(key.alias("_wanted"))
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes), key == F.col("_wanted"), "left_semi")
 
 
 def by_group_size(

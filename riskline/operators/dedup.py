@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions.fields import is_valid, without_nan
-from riskline.operators.skew import MAX_BROADCAST_ROWS
+from riskline.operators.skew import MAX_BROADCAST_ROWS, fits_broadcast
 from riskline.schemas import PAYMENT_FIELDS, SCORED_FIELDS
 from riskline.sizes import input_bytes, is_small
 from riskline.sources.scratch import Scratch
@@ -59,7 +59,7 @@ def reusable_payments(landed: DataFrame, scratch: Scratch, fields: Sequence[str]
             .agg(F.min("ingest_id").alias("first_landing"), F.count("*").alias("copies"))
             .where("copies > 1")
         )
-        if count <= MAX_BROADCAST_ROWS:
+        if count <= MAX_BROADCAST_ROWS and fits_broadcast(resent):
             is_later_copy = F.expr("transaction_id = resent_id AND ingest_id > first_landing")
             return valid.join(F.broadcast(resent), is_later_copy, "left_anti").selectExpr(*fields)
     return scratch.store(unique_payments(landed, fields))

@@ -23,11 +23,12 @@ SAMPLES_PER_SLICE = 32
 # Otherwise a group is hot if it would hold up its task: above this many rows and this share of a shuffle partition.
 LEAST_HOT_ROWS = 150_000
 LEAST_HOT_SHARE = 0.25
-# These bound what is collected and broadcast.
+# These bound what is collected and broadcast. The first two rise with the number of shuffle partitions.
 MAX_HOT_KEYS = 4_096
 MAX_SLICES = 16_384
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 32 << 20
+FILTER_WORDS = 1 << 21
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -36,9 +37,8 @@ Transform = Callable[[DataFrame], DataFrame]
 class HotKeys:
     """The largest groups of a DataFrame, and into how many slices of `slice_rows` rows each is split.
 
-    `table` has the key columns and `_slices`, and is None if no group needs splitting. It holds at most
-    `MAX_HOT_KEYS` rows, so it can be broadcast, and no group outside it holds more than that fraction of
-    the data.
+    `table` has the key columns and `_slices`, and is None if no group needs splitting. A hot group is a
+    fixed share of a shuffle partition, so the table holds all of them and can still be broadcast.
     """
 
     keys: list[str]
@@ -54,19 +54,20 @@ class HotKeys:
         nothing_hot = cls(list(keys), None, least_rows)
         if is_small(rows):
             return nothing_hot
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        most_hot = math.ceil(partitions / LEAST_HOT_SHARE)
         largest = (
             _sampled_sizes(rows, keys, least_rows)
             .orderBy(F.desc("_is_total"), F.desc("_rows"))
-            .limit(MAX_HOT_KEYS + 1)
+            .limit(max(MAX_HOT_KEYS, most_hot) + 1)
             .toArrow()
         )
         total, *sizes = largest["_rows"].to_pylist() or [0]
         if not fixed_rows:
-            partition_rows = total / int(spark.conf.get("spark.sql.shuffle.partitions"))
-            sizes = [size for size in sizes if size > max(LEAST_HOT_ROWS, LEAST_HOT_SHARE * partition_rows)]
+            sizes = [size for size in sizes if size > max(LEAST_HOT_ROWS, LEAST_HOT_SHARE * total / partitions)]
         if not sizes:
             return nothing_hot
-        slice_rows = max(least_rows, math.ceil(sum(sizes) / MAX_SLICES))
+        slice_rows = max(least_rows, math.ceil(sum(sizes) / max(MAX_SLICES, most_hot)))
         slices = F.ceil(F.col("_rows") / slice_rows).alias("_slices")
         table = spark.createDataFrame(largest.slice(1, len(sizes))).select(*keys, slices)
         return cls(list(keys), F.broadcast(table), slice_rows)
@@ -131,16 +132,11 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     return ordinary.unionByName(rows.join(F.broadcast(hot_totals), hot.keys)).select(*rows.columns, *aggregates)
 
 
-def row_bytes() -> Column:
-    """A generous measure of a row's size."""
-    return F.expr("octet_length(to_json(struct(*)))")
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are few and short enough to broadcast. Measuring them costs a scan."""
     if is_small(rows):
         return True
-    count, size = rows.select(row_bytes().alias("bytes")).agg(F.count("*"), F.sum("bytes")).first()
+    count, size = rows.selectExpr("count(1)", "sum(octet_length(to_json(struct(*))))").first()
     return count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
 
 
@@ -152,15 +148,19 @@ def join_small(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least those rows whose keys, the columns of `wanted`, are among them: a filter to apply before a shuffle.
+    """The rows whose keys, the columns of `wanted`, are among them, and few others: a filter to precede a shuffle.
 
-    Only hashes of the keys are broadcast. If even those are too many, all rows stay.
+    The keys are broadcast as a Bloom filter of at most `FILTER_WORDS` rows, which lets more and more other rows
+    through once there are tens of millions of keys. Rows that are small anyway aren't filtered.
     """
-    key = F.xxhash64(*wanted.columns)
-    hashes = wanted.select(key.alias("_wanted"))
-    if not fits_broadcast(hashes):
+    if is_small(rows):
         return rows
-    return rows.join(F.broadcast(hashes), key == F.col("_wanted"), "left_semi")
+    key = f"xxhash64({', '.join(wanted.columns)})"
+    word = F.expr(f"pmod({key}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (40, 46, 52, 58)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_wanted = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), is_wanted, "left_semi")
 
 
 def by_group_size(
@@ -169,19 +169,19 @@ def by_group_size(
     """Apply `ordinary` to the groups of up to about `most_rows` rows, and `large` to the others.
 
     The two must give the same result: one is cheap but puts a group in one task, the other copes with any
-    group. If the large groups are too many to broadcast their keys, all rows go to `large`.
+    group. If the large groups are too many to broadcast their keys' hashes, all rows go to `large`.
     """
     spark = rows.sparkSession
     most_rows = min(most_rows, int(spark.conf.get(SLICE_ROWS_SETTING, str(most_rows))))
     sizes = _sampled_sizes(rows, keys, most_rows).where("NOT _is_total")
-    found = sizes.select(*keys).limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    found = sizes.select(F.xxhash64(*keys).alias("_large")).limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if not found.num_rows:
         return ordinary(rows)
     if found.num_rows > MAX_BROADCAST_ROWS:
         return large(rows)
-    large_keys = F.broadcast(spark.createDataFrame(found))
-    of_large, of_ordinary = (rows.join(large_keys, list(keys), how) for how in ("left_semi", "left_anti"))
-    return large(of_large.select(*rows.columns)).unionByName(ordinary(of_ordinary))
+    large_keys, is_large = F.broadcast(spark.createDataFrame(found)), F.xxhash64(*keys) == F.col("_large")
+    of_large, of_ordinary = (rows.join(large_keys, is_large, how) for how in ("left_semi", "left_anti"))
+    return large(of_large).unionByName(ordinary(of_ordinary))
 
 
 def _sampled_sizes(rows: DataFrame, keys: Sequence[str], least_rows: int) -> DataFrame:

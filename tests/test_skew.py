@@ -17,6 +17,7 @@ from riskline.operators.skew import (
     by_group_size,
     join_small,
     lookup_join,
+    narrowed,
     with_group_totals,
 )
 from riskline.sizes import is_small
@@ -199,3 +200,17 @@ def test_the_features_of_a_user_with_a_third_of_the_rows_are_not_computed_by_one
         *[f"'x' AS {field}" for field in ("payment_status", "country", "device_id")],
     )
     assert largest_share(add_features(payments), needed) < 0.12
+
+
+def test_narrowing_keeps_all_wanted_rows_and_hardly_any_other_without_a_shuffle(cluster):
+    rows = cluster.range(500_000).selectExpr("string(id) AS key")
+
+    passed = narrowed(rows, cluster.range(0, 600_000, 100).selectExpr("string(id) AS key"))
+
+    assert passed.where("key % 100 = 0").count() == 5_000 <= passed.count() < 5_010
+    assert passed.rdd.getNumPartitions() == rows.rdd.getNumPartitions()
+
+
+def test_few_but_long_rows_are_not_broadcast(cluster):
+    assert skew.fits_broadcast(cluster.range(100))
+    assert not skew.fits_broadcast(cluster.range(100).selectExpr("repeat('x', 1000000) AS wide"))

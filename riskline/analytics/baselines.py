@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskline.functions.clock import utc_date
 from riskline.functions.fields import finite, listed_countries, without_nan
 from riskline.functions.rules import SPIKE_FACTOR
+from riskline.operators.exact import ExactAmounts
 from riskline.operators.profiles import current_profiles
 from riskline.operators.running import Frame, Running, with_running
 from riskline.operators.skew import lookup_join
@@ -15,20 +16,6 @@ from riskline.sources.scratch import Scratch
 
 LEVELS_PER_CHUNK = 100_000
 _CHUNKS_PER_STORE = 8
-# From ten trillion on, a double can hardly hold cents, and amounts are compared as doubles.
-_LEAST_INEXACT_AMOUNT = "1e13"
-
-# Takes a user's `walk` down their `spikes`, highest first. A spike above the bound goes in the removal under way;
-# any other starts the next removal. Once a spike isn't the highest remaining amount, an ordinary one has ended it.
-_WALK_ON = """aggregate(coalesce(spikes, array()), walk, (so_far, spike) -> IF(
-    spike.payments = so_far.rest.payments,
-    struct(
-        spike.below AS rest,
-        IF(spike.amount > so_far.bound, so_far.bound, spike.ceiling) AS bound,
-        IF(spike.amount > so_far.bound, so_far.removals, so_far.removals + 1) AS removals
-    ),
-    so_far
-)) AS walk"""
 
 
 def rolling_features(profiles: DataFrame) -> DataFrame:
@@ -91,20 +78,23 @@ def without_spikes(payments: DataFrame, scratch: Scratch, levels_per_chunk: int
     takes them in chunks of bounded size; only users with very many distinct amounts have more than one.
     """
     levels = scratch.store(_amount_levels(payments))
-    spike = F.struct("amount", "ceiling", "payments", "below")
+    amounts = ExactAmounts.of(levels)
+    spike = F.struct("payments", "own", "totals", "below")
     chunks = scratch.store(
-        _spike_levels(levels)
+        _spike_levels(levels, amounts)
         .groupBy("user_id", F.expr(f"levels_below div {levels_per_chunk} AS chunk"))
         .agg(F.sort_array(F.collect_list(spike), asc=False).alias("spikes"))
     )
+    nothing = ", ".join(f"0L AS {term}" for term in amounts.terms)
     walks = (
         levels.groupBy("user_id")
         .agg(F.expr("struct(sum(count) AS payments, sum(amount * count) / sum(count) AS mean) AS start"))
-        .selectExpr("*", "struct(start AS rest, double('Infinity') AS bound, 0 AS removals) AS walk")
+        .selectExpr("*", f"struct(start AS rest, struct({nothing}) AS totals, 0 AS removals) AS walk")
     )
     highest_first = sorted((row.chunk for row in chunks.select("chunk").distinct().collect()), reverse=True)
     for step, chunk in enumerate(highest_first, start=1):
-        walks = walks.join(chunks.where(f"chunk = {chunk}"), "user_id", "left").selectExpr("user_id", "start", _WALK_ON)
+        walks = walks.join(chunks.where(f"chunk = {chunk}"), "user_id", "left")
+        walks = walks.selectExpr("user_id", "start", _walked_on(amounts))
         if step % _CHUNKS_PER_STORE == 0:
             walks = scratch.store(walks)
     return walks.selectExpr(
@@ -124,29 +114,38 @@ def _amount_levels(payments: DataFrame) -> DataFrame:
     return payments.where(finite() > 0).groupBy("user_id", rounded).count().where("amount > 0")
 
 
-def _spike_levels(levels: DataFrame) -> DataFrame:
+def _spike_levels(levels: DataFrame, amounts: ExactAmounts) -> DataFrame:
     """The levels that are a spike among the `payments` up to them. No other level is ever removed.
 
-    `ceiling` is the greatest amount that is no spike among those payments, found without rounding error.
-    `below` is the number and the mean of the payments under the level.
+    `own` has the exact terms of the level's amount, and `totals` their sums over those payments. `below` is the
+    number and the mean of the payments under the level.
     """
-    exact_total = f"CAST(bigint(IF(amount < {_LEAST_INEXACT_AMOUNT}, rint(amount * 100), NULL)) AS decimal(16)) * count"
-    terms = {"levels_below": "1", "payments_below": "count", "sum_below": "amount * count", "cents_below": exact_total}
+    terms = {"levels_below": "1", "payments_below": "count", "sum_below": "amount * count"}
     measures = {name: Running(F.sum, F.expr(term), Frame.EARLIER) for name, term in terms.items()}
-    exact_ceiling = f"({SPIKE_FACTOR} * (cents_below + {exact_total}) div payments) / 100"
+    measures |= {f"total{term}": Running(F.sum, F.expr(f"{term} * count"), Frame.SO_FAR) for term in amounts.terms}
     return (
-        with_running(levels, ["user_id"], ["amount", "count"], **measures)
-        .withColumn("payments", F.col("payments_below") + F.col("count"))
-        .withColumn("mean", F.expr("(sum_below + amount * count) / payments"))
-        # This generous test spares most levels the decimal division.
-        .where(f"amount > {SPIKE_FACTOR - 1} * mean")
-        .selectExpr(
+        with_running(amounts.with_terms(levels), ["user_id"], ["amount", "count"], **measures)
+        .where(amounts.is_spike("{}".format, "total{}".format))
+        .select(
             "user_id",
             "levels_below",
-            "amount",
-            "payments",
-            f"coalesce({exact_ceiling}, {SPIKE_FACTOR} * mean) AS ceiling",
-            "struct(payments_below AS payments, sum_below / payments_below AS mean) AS below",
+            F.expr("payments_below + count AS payments"),
+            F.struct(*amounts.terms).alias("own"),
+            F.struct(*[F.col(f"total{term}").alias(term) for term in amounts.terms]).alias("totals"),
+            F.expr("struct(payments_below AS payments, sum_below / payments_below AS mean) AS below"),
         )
-        .where("amount > ceiling")
     )
+
+
+def _walked_on(amounts: ExactAmounts) -> str:
+    """SQL that takes a user's `walk` down their `spikes`, highest first.
+
+    One that is a spike among the totals with which the removal under way began goes in it; any other starts the
+    next removal. Once a spike isn't the highest remaining amount, an ordinary one has ended the walk.
+    """
+    goes_along = amounts.is_spike("spike.own.{}".format, "so_far.totals.{}".format)
+    return f"""aggregate(coalesce(spikes, array()), walk, (so_far, spike) -> CASE
+        WHEN spike.payments <> so_far.rest.payments THEN so_far
+        WHEN {goes_along} THEN struct(spike.below AS rest, so_far.totals AS totals, so_far.removals AS removals)
+        ELSE struct(spike.below AS rest, spike.totals AS totals, so_far.removals + 1 AS removals)
+    END) AS walk"""

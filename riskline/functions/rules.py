@@ -30,12 +30,13 @@ NONTRIVIAL_AMOUNT = 300
 INTERNATIONAL_AMOUNT = 500
 HIGH_AMOUNT = 2000
 
-_SPIKE = f"avg_amount_30m > 0 AND amount > {SPIKE_FACTOR} * avg_amount_30m"
+# What `is_amount_spike` means. The features decide it from exact sums, of which the mean is only a rounding.
+SPIKE = f"avg_amount_30m > 0 AND amount > {SPIKE_FACTOR} * avg_amount_30m"
 
 # The rules in use: reason code, points and condition, in the order in which reasons are listed.
 RULES = (
-    Rule("amount_spike_vs_user_baseline", 30, _SPIKE),
-    Rule("high_transaction_amount", 20, f"amount >= {HIGH_AMOUNT} AND ({_SPIKE}) IS NOT TRUE"),
+    Rule("amount_spike_vs_user_baseline", 30, "is_amount_spike"),
+    Rule("high_transaction_amount", 20, f"amount >= {HIGH_AMOUNT} AND is_amount_spike IS NOT TRUE"),
     Rule("high_velocity_transactions", 25, f"tx_count_5m >= {VELOCITY_LIMIT}"),
     Rule("failed_payment_burst", 20, f"failed_count_5m >= {FAILURE_LIMIT}"),
     Rule("new_country_with_nontrivial_amount", 15, f"is_new_country AND amount >= {NONTRIVIAL_AMOUNT}"),

@@ -1,18 +1,21 @@
 """The inputs of the risk rules.
 
-The rules read three activity features (`avg_amount_30m`, `tx_count_5m`, `failed_count_5m`) and two flags
-(`is_new_country`, `is_new_device`). Each set comes in a cheap and in a faithful form under the same names.
+The rules read the activity features (`avg_amount_30m` with `is_amount_spike`, `tx_count_5m`, `failed_count_5m`)
+and two flags (`is_new_country`, `is_new_device`). Each set comes in a cheap and in a faithful form.
 All functions take one row per valid payment and scan it more than once, so it should be stored.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskline.functions.clock import period_start
-from riskline.functions.fields import is_failed, without_nan
+from riskline.functions.fields import is_failed
 from riskline.operators import novelty, trailing
+from riskline.operators.exact import ExactAmounts
 from riskline.operators.skew import Transform, by_group_size, with_group_totals
 from riskline.operators.timelines import on_timelines
 from riskline.sizes import is_small
@@ -33,20 +36,27 @@ def with_batch_activity(payments: DataFrame, period: int | None = None) -> DataF
     """
     if period:
         payments = payments.withColumn("_batch", period_start("event_time", period))
-    return with_group_totals(
-        payments,
+    amounts = ExactAmounts.of(payments)
+    totals = {f"_total{term}": F.sum(term) for term in amounts.terms}
+    totalled = with_group_totals(
+        amounts.with_terms(payments),
         ["user_id", "_batch"] if period else ["user_id"],
-        avg_amount_30m=F.avg(without_nan()),
+        **totals,
         tx_count_5m=F.count("*"),
         failed_count_5m=F.count_if(is_failed()),
-    ).drop("_batch")
+    )
+    return totalled.withColumns(amounts.features("_total{}".format)).drop("_batch", *amounts.terms, *totals)
 
 
 def with_trailing_activity(payments: DataFrame) -> DataFrame:
     """Add the activity features over the user's last 30 and 5 minutes, both ends included."""
+    amounts = ExactAmounts.of(payments)
+    from_frames, from_running_totals = _trailing_forms(amounts)
+    if _are_all_quiet(payments, amounts):
+        return on_timelines(payments, from_frames)
     if is_small(payments):
-        return trailing.from_running_totals(payments)
-    return _per_user(payments, quiet=[trailing.from_frames], busy=trailing.from_running_totals)
+        return from_running_totals(payments)
+    return _per_user(payments, quiet=[from_frames], busy=from_running_totals)
 
 
 def with_fixed_flags(
@@ -63,14 +73,18 @@ def with_fixed_flags(
 
 def with_activity_and_novelty(payments: DataFrame) -> DataFrame:
     """Add the trailing activity features, and the two flags from the user's own strictly earlier payments."""
+    amounts = ExactAmounts.of(payments)
+    from_frames, from_running_totals = _trailing_forms(amounts)
+    if _are_all_quiet(payments, amounts):
+        return on_timelines(payments, novelty.flags_from_windows, from_frames)
     if is_small(payments):
-        return trailing.from_running_totals(on_timelines(payments, novelty.flags_from_windows))
+        return from_running_totals(on_timelines(payments, novelty.flags_from_windows))
 
     def busy(rows: DataFrame) -> DataFrame:
         rows = reusable(rows)
-        return novelty.flags_from_sightings(trailing.from_running_totals(rows), rows)
+        return novelty.flags_from_sightings(from_running_totals(rows), rows)
 
-    return _per_user(payments, quiet=[novelty.flags_from_windows, trailing.from_frames], busy=busy)
+    return _per_user(payments, quiet=[novelty.flags_from_windows, from_frames], busy=busy)
 
 
 def with_user_history(payments: DataFrame) -> DataFrame:
@@ -84,6 +98,14 @@ def with_user_history(payments: DataFrame) -> DataFrame:
     return _per_user(payments, quiet=[novelty.history_from_windows], busy=busy)
 
 
+def _are_all_quiet(payments: DataFrame, amounts: ExactAmounts) -> bool:
+    return amounts.count <= BUSY_USER_ROWS and is_small(payments)
+
+
+def _trailing_forms(amounts: ExactAmounts) -> tuple[Transform, Transform]:
+    return partial(trailing.from_frames, amounts=amounts), partial(trailing.from_running_totals, amounts=amounts)
+
+
 def _per_user(payments: DataFrame, quiet: list[Transform], busy: Transform) -> DataFrame:
     """Plain windows in one shuffle for nearly all users, and the form that spreads a user's rows for the busy ones."""
     return by_group_size(payments, ["user_id"], BUSY_USER_ROWS, lambda rows: on_timelines(rows, *quiet), busy)

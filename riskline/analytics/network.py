@@ -6,8 +6,6 @@ costs a million links. Most devices have one user and are set aside before any i
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -15,11 +13,14 @@ from pyspark.sql.types import IntegerType
 from riskline.functions.fields import has_device
 from riskline.functions.rules import ALERT_THRESHOLD, is_alert
 from riskline.operators.graph import connected_components
-from riskline.operators.skew import HotKeys, with_group_totals
+from riskline.operators.paths import nearest_sources
+from riskline.operators.skew import HotKeys, narrowed, with_group_totals
 from riskline.schemas import TEXT, schema
 from riskline.sources.scratch import Scratch
 
 _STEPS_PER_STORE = 2
+# Nearly every user who is within reach of a source at all is within this many hops.
+_SINGLE_HOPS = 12
 
 
 def rings(rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -43,8 +44,8 @@ def rings(rows: DataFrame, scratch: Scratch) -> DataFrame:
 def distances(rows: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
     """Each user's least number of `hops` over shared devices to a user of `sources`, and the least such source.
 
-    This is a breadth-first search that runs until it finds nobody new. A step handles only the users found
-    by the step before, and writes only those that it finds.
+    A breadth-first search takes the first hops: a step shuffles only the links of the users found by the step
+    before. What lies deeper is mostly long chains, and is left to a search that doubles its way along them.
     """
     usage = scratch.store(_usage(rows))
     users = usage.select("user_id").distinct()
@@ -55,16 +56,26 @@ def distances(rows: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFram
     levels = scratch.new_folder()
     found = users.join(sources, "user_id", "left_semi").selectExpr("user_id", "user_id AS nearest_source")
     previous = found.limit(0)
-    for hops in count():
+    for hops in range(_SINGLE_HOPS + 1):
         frontier, size = (levels / f"hops={hops}").write_and_count(found)
         if not size:
             break
-        devices = by_user.join(links, frontier).groupBy("device_id").agg(nearest)
-        neighbours = by_device.join(links, devices).groupBy("user_id").agg(nearest)
+        outward = by_user.join(narrowed(links, frontier.select("user_id")), frontier)
+        devices = outward.groupBy("device_id").agg(nearest)
+        inward = by_device.join(narrowed(links, outward.select("device_id")), devices)
+        neighbours = inward.groupBy("user_id").agg(nearest)
         # Links run both ways, so a neighbour that was found before is on this level or the one before it.
         found, previous = neighbours.join(frontier.unionByName(previous), "user_id", "left_anti"), frontier
 
     reached = levels.read(schema(user_id=TEXT, nearest_source=TEXT, hops=IntegerType()))
+    if size:
+        unsettled = scratch.store(by_user.join(links, reached.where(f"hops < {hops}"), "left_anti"))
+        deeper = nearest_sources(
+            unsettled.selectExpr("'u' || user_id AS node", "'d' || device_id AS other"),
+            frontier.selectExpr("'u' || user_id AS node", "nearest_source AS source"),
+            scratch,
+        ).where("node LIKE 'u%' AND steps > 0")
+        reached = reached.union(deeper.selectExpr("substr(node, 2)", "source", f"int({hops} + steps div 2)"))
     return users.join(reached, "user_id", "left").select("user_id", "hops", "nearest_source")
 
 

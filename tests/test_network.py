@@ -80,3 +80,21 @@ def test_risk_spreads_over_shared_devices_only(either):
         "clean": pytest.approx((2, 0.0, 0.125)),
         "alone": pytest.approx((1, 0.5, 0.5)),
     }
+
+
+def test_a_long_chain_takes_far_fewer_passes_than_hops(spark, scratch):
+    links = [(f"u{place:04}", f"d{place + side}") for place in range(1001) for side in (0, 1)]
+    links += [("branch", "d300"), ("branch", "d800"), ("ring1", "x"), ("ring1", "y"), ("ring2", "x"), ("ring2", "y")]
+    users_of, expected = defaultdict(set), {"u0000": (0, "u0000"), "u1000": (0, "u1000")}
+    for user, device in links:
+        users_of[device].add(user)
+    for hops in range(500):
+        for users in users_of.values():
+            for source in [expected[user][1] for user in users if expected.get(user, (None,))[0] == hops]:
+                expected |= {user: min(expected.get(user, (999,)), (hops + 1, source)) for user in users}
+    sources = usage(spark, ("u0000",), ("u1000",)).select("user_id")
+
+    found = figures(network.distances(usage(spark, *links), sources, scratch))
+
+    assert found == expected | dict.fromkeys(["ring1", "ring2"], (None, None))
+    assert int(scratch.new_folder().uri.rpartition("-")[2]) < 40

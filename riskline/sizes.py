@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark doesn't split files into less than the first size; the second is about a quarter second of JSON parsing.
 _LEAST_SPLIT_BYTES = 4 << 20
@@ -11,6 +11,7 @@ _LEAST_TASK_BYTES = 400 << 10
 _LEAST_WRITE_BYTES = 1 << 20
 _MOST_WRITE_BYTES = 128 << 20
 _TASKS_PER_CORE = 3
+_FRAGMENTS_PER_FILE = 8
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -30,8 +31,16 @@ def input_bytes(rows: DataFrame) -> int:
 
 def bytes_per_writer(rows: DataFrame) -> int:
     """How much of the rows one task should write: large files from a large input, else a share for every core."""
-    share = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
-    return min(max(share, _LEAST_WRITE_BYTES), _MOST_WRITE_BYTES)
+    return _writer_share(rows.sparkSession, input_bytes(rows))
+
+
+def is_fragmented(spark: SparkSession, files: int, size: int) -> bool:
+    """Whether files of this total size are far more than writing their rows again would make."""
+    return files > 1 and size * _FRAGMENTS_PER_FILE < files * _writer_share(spark, size)
+
+
+def _writer_share(spark: SparkSession, size: int) -> int:
+    return min(max(size // spark.sparkContext.defaultParallelism, _LEAST_WRITE_BYTES), _MOST_WRITE_BYTES)
 
 
 def partitioned_finely(rows: DataFrame, key: str) -> DataFrame:

@@ -21,14 +21,14 @@ _WRITE_SETTINGS = {
 class Folder:
     """A location that may not exist yet."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, file_system=None):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
         self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.file_system = file_system or self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        return Folder(self.spark, f"{self.uri}/{name}", self.file_system)
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
@@ -37,12 +37,17 @@ class Folder:
         self.file_system.mkdirs(self.hadoop_path)
         return self
 
-    def numbered_parts(self, column: str) -> list[int]:
-        """The numbers N of the subfolders named `column=N`, ascending."""
+    def parts(self, column: str) -> list[str]:
+        """The values V of the subfolders named `column=V`."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path))
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{column}="))
+        statuses = self.file_system.listStatus(self.hadoop_path)
+        names = (statuses[index].getPath().getName() for index in range(len(statuses)))
+        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+
+    def numbered_parts(self, column: str) -> list[int]:
+        """The numbers N of the subfolders named `column=N`, ascending."""
+        return sorted(map(int, self.parts(column)))
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder to `target`, which must not exist."""

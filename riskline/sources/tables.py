@@ -1,9 +1,8 @@
 """Stored tables: Parquet, partitioned by UTC date and sorted within each file.
 
-A table is either a plain folder or a table in Spark's catalog. Both can be read, appended to and have
-dates replaced. Only catalog tables can lose dates or be recreated, because that is left to the catalog:
-the library itself never deletes a folder that it was given. For the same reason only they can stage a
-rewrite, which makes them the ones to use wherever a date holds rows that no job could write again.
+A table is either a plain folder or a table in Spark's catalog. Both can be read and appended to, and have dates
+replaced, rewritten or dropped. The library never deletes a folder that it was given: a managed catalog table
+frees a dropped date's files itself, while a folder table only sets them aside.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from riskline import schemas
 from riskline.functions.clock import utc_date
-from riskline.session import forced_setting
 from riskline.sources.files import Folder, is_path, no_rows, write_settings
+from riskline.sources.staging import Staging
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,22 @@ class Layout:
         return set(self.rows_per_date(rows))
 
 
+@dataclass(frozen=True)
+class BucketLayout(Layout):
+    """The layout of a folder table without dates, in which buckets of the first cluster column take their place."""
+
+    date_column: str = "bucket"
+    time_column: str | None = None
+    buckets: int = 16
+
+    @property
+    def stored_schema(self) -> StructType:
+        return schemas.schema(self.schema, bucket=schemas.LONG)
+
+    def date(self) -> Column:
+        return F.pmod(F.xxhash64(self.cluster_by[0]), F.lit(self.buckets))
+
+
 SCORED = Layout(schemas.SCORED_PAYMENT, cluster_by=("risk_band", "country", "user_id"))
 ALERTS = Layout(schemas.SCORED_PAYMENT, cluster_by=("risk_score", "country", "user_id"))
 PROFILES = Layout(schemas.PROFILE, cluster_by=("user_id",), date_column="profile_date", time_column=None)
@@ -83,12 +99,25 @@ class Table(ABC):
     def _save(self, arranged: DataFrame, replace: bool) -> None:
         """Add the rows, or let them replace the dates that they are on."""
 
-    def rewrite(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make `rows`, which lie on all of `dates` and may be computed from the table itself, their whole content."""
-        self.replace_dates(rows)
+    @abstractmethod
+    def dates(self) -> set[date]:
+        """The table's partitions, without reading a row."""
+
+    @abstractmethod
+    def drop_dates(self, dates: Collection[date]) -> None:
+        """Take whole dates out of the table."""
+
+    @abstractmethod
+    def rewrite(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
+        """Let `rows`, which may be computed from the table itself, replace their dates, and drop the other `dates`.
+
+        Replacing a partition is not atomic, so the rows are staged first and stay so until all dates are
+        replaced. Call `finish_rewrite` before computing `rows`.
+        """
 
+    @abstractmethod
     def finish_rewrite(self) -> None:
-        """Complete a rewrite that was stopped, if the table stages them."""
+        """Complete a rewrite that was stopped after staging its rows; disregard one that was stopped before."""
 
     def register_dates(self, dates: Collection[date]) -> None:
         """Make all rows of dates that are about to be written visible, even those of a write that was stopped."""
@@ -130,9 +159,14 @@ class Table(ABC):
         self.finish_rewrite()
         arriving = self.layout.rows_per_date(rows)
         if arriving:
-            self.rewrite(_without_keys(self.read(arriving), _keys_of(rows, key), key).unionByName(rows), arriving)
+            self.rewrite(without_keys_of(self.read(arriving), rows, key).unionByName(rows))
         return sum(arriving.values())
 
+    def _apply_rewrite(self, rows: DataFrame, dates: list[str]) -> None:
+        self.replace_dates(rows)
+        if dates:
+            self.drop_dates(set(map(date.fromisoformat, dates)) - self.layout.dates_of(rows))
+
     def _write(self, rows: DataFrame, replace: bool, rebalance: bool = True) -> int:
         dated = self.layout.dated(rows)
         if rebalance:
@@ -152,6 +186,7 @@ class FolderTable(Table):
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         super().__init__(spark, layout)
         self.folder = Folder(spark, path)
+        self._staging = Staging(self.folder, layout.schema, self._apply_rewrite)
 
     def exists(self) -> bool:
         return self.folder.exists()
@@ -159,6 +194,29 @@ class FolderTable(Table):
     def scan(self) -> DataFrame:
         return self.folder.read(self.layout.stored_schema)
 
+    def dates(self) -> set[date]:
+        return set(map(date.fromisoformat, self.folder.parts(self.layout.date_column)))
+
+    def drop_dates(self, dates: Collection[date]) -> None:
+        """The dates' files are kept in the hidden folder `_dropped`, where no reader of the table sees them."""
+        aside = self.folder / f"_dropped/{uuid4().hex}"
+        for day in self.dates().intersection(dates):
+            self._partition(day).move_to(aside.create() / f"{self.layout.date_column}={day}")
+
+    def rewrite(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
+        self._staging.rewrite(rows, dates)
+
+    def finish_rewrite(self) -> None:
+        self._staging.recover()
+
+    def stored_bytes(self, dates: Collection[date]) -> int:
+        """The size of the dates' files."""
+        present = filter(Folder.exists, map(self._partition, dates))
+        return sum(part.file_system.getContentSummary(part.hadoop_path).getLength() for part in present)
+
+    def _partition(self, day: date) -> Folder:
+        return self.folder / f"{self.layout.date_column}={day}"
+
     def _save(self, arranged: DataFrame, replace: bool) -> None:
         writer = arranged.write.partitionBy(self.layout.date_column).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite" if replace else "append").parquet(self.folder.uri)
@@ -193,7 +251,6 @@ class CatalogTable(Table):
         self.create_if_absent()
 
     def dates(self) -> set[date]:
-        """The table's partitions, from the catalog alone."""
         partitions = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
         return {date.fromisoformat(partition.partition("=")[2]) for (partition,) in partitions}
 
@@ -203,16 +260,11 @@ class CatalogTable(Table):
             self._sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {' '.join(self._partitions(dates))}")
 
     def drop_dates(self, dates: Collection[date]) -> None:
-        """Take whole dates out of the table. The catalog frees their files only if the table is managed."""
+        """The catalog frees the dates' files only if the table is managed."""
         if dates:
             self._sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {', '.join(self._partitions(dates))}")
 
-    def rewrite(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make `rows`, which may be computed from the table itself, the whole content of `dates`.
-
-        Replacing a partition is not atomic, so the rows go to a staging table first and stay there until
-        all dates are replaced. Call `finish_rewrite` before computing `rows`.
-        """
+    def rewrite(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         self._sql(f"CREATE TABLE IDENTIFIER(:staging) ({self.layout.schema.toDDL()}) USING parquet")
         with write_settings(rows):
             rows.selectExpr(*self.layout.schema.names).write.insertInto(self._staging)
@@ -221,14 +273,11 @@ class CatalogTable(Table):
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
-        """Complete a rewrite that was stopped after staging its rows; discard one that was stopped before."""
         if not self.spark.catalog.tableExists(self._staging):
             return
         listed = dict(self._sql("SHOW TBLPROPERTIES IDENTIFIER(:staging)").collect()).get(self._STAGED_DATES)
-        if listed:
-            rows = self.spark.table(self._staging)
-            self.replace_dates(rows)
-            self.drop_dates(set(map(date.fromisoformat, listed.split(","))) - self.layout.dates_of(rows))
+        if listed is not None:
+            self._apply_rewrite(self.spark.table(self._staging), listed.split(",") if listed else [])
         self._sql("DROP TABLE IDENTIFIER(:staging)")
 
     @property
@@ -237,9 +286,11 @@ class CatalogTable(Table):
 
     def _save(self, arranged: DataFrame, replace: bool) -> None:
         self.create_if_absent()
-        # `insertInto` ignores the writer's own option, and a static overwrite would empty the whole table.
-        with forced_setting(arranged.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            arranged.write.insertInto(self.name, overwrite=replace)
+        if replace:
+            # A static overwrite would empty the whole table. The table's own option outranks the session's setting.
+            self._sql("ALTER TABLE IDENTIFIER(:table) SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+            arranged.sparkSession.catalog.refreshTable(self.name)
+        arranged.write.insertInto(self.name, overwrite=replace)
 
     def _partitions(self, dates: Collection[date]) -> list[str]:
         return [f"PARTITION ({self.layout.date_column} = '{day}')" for day in sorted(dates)]
@@ -253,6 +304,11 @@ def open_table(spark: SparkSession, location: str, layout: Layout) -> Table:
     return FolderTable(spark, location, layout) if is_path(location) else CatalogTable(spark, location, layout)
 
 
+def without_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key none of `others` has. Null equals null."""
+    return _without_keys(rows, _keys_of(others, key), key)
+
+
 def _keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key of each row as one struct, in which null equals null, behind a hash that is quicker to sort by."""
     return rows.select(F.xxhash64(*key).alias("_hash"), F.struct(*key).alias("_key"))

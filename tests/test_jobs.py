@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from riskline.jobs import dashboard
-from riskline.jobs.backfill import backfill, recover_late, replay_log
+from riskline.jobs.backfill import ReplayReport, backfill, recover_late, replay_log
 from riskline.jobs.nightly import NightlyReport, run_nightly
 from riskline.jobs.outputs import ScoreCounts, ScoreTables
 from riskline.operators.profiles import daily_profiles
@@ -95,7 +95,7 @@ def test_replaying_the_log_twice_gives_the_same_tables(spark, tables, profiles):
     messages = frame(spark, MESSAGE, [message(n, row) for n, row in enumerate(burst("x") * 2)])
 
     for _ in range(2):
-        assert replay_log(messages, tables, profiles, RUN_TIME) == ScoreCounts(6, 6)
+        assert replay_log(messages, tables, profiles, RUN_TIME) == ReplayReport(6, 6, [])
 
     assert column(tables.scored.read()) == column(tables.alerts.read()) == BURST_IDS
     assert [(row["total_transactions"], row["fraud_alert_count"]) for row in records(profiles.read())] == [(6, 6)]

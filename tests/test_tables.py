@@ -13,7 +13,9 @@ from riskline.operators.profiles import daily_profiles
 from riskline.operators.tiers import full_history, rows_before, rows_since
 from riskline.schemas import SCORED_PAYMENT
 from riskline.sources.archive import Archive
+from riskline.sources.buffered import BufferedTable
 from riskline.sources.files import Folder
+from riskline.sources.ledger import Ledger
 from riskline.sources.scratch import Scratch
 from riskline.sources.tables import SCORED, CatalogTable, FolderTable
 from tests.support import (
@@ -28,6 +30,7 @@ from tests.support import (
     frame,
     physical_plan,
     scored,
+    session_with,
 )
 
 
@@ -187,6 +190,17 @@ REPEATED = [
 COMPACTED = [REPEATED[1], REPEATED[3], REPEATED[4]]
 
 
+def test_compaction_rewrites_only_the_dates_that_need_it(table, rows, tmp_path):
+    table.append(rows(*REPEATED, on_day(3, "tidy"), on_day(4, "scattered")))
+    table.append(rows(on_day(4, "also scattered")))
+    tidy = files_of(tmp_path, 3)
+
+    assert [compact(table), compact(table)] == [[at(days=day).date() for day in (0, 1, 2, 4)], []]
+
+    assert column(table.read()) == ["also scattered", "copied", "moved", "scattered", "tidy", "tied"]
+    assert files_of(tmp_path, 3) == tidy and len(files_of(tmp_path, 4)) == 1
+
+
 def test_compaction_keeps_the_best_row_of_each_transaction_in_one_file_per_date(warehouse, rows, tmp_path):
     for part in (REPEATED[::2], REPEATED[1::2]):
         warehouse.scored.append(rows(*part))
@@ -225,8 +239,8 @@ def test_a_rewrite_that_dies_while_staging_does_not_block_the_next(warehouse, ro
     assert_same_rows(hot.read(), rows(*COMPACTED))
 
 
-def test_the_next_write_completes_an_upsert_that_stopped_halfway(warehouse, rows, monkeypatch):
-    hot = warehouse.scored
+def test_the_next_write_completes_an_upsert_that_stopped_halfway(table, rows, monkeypatch):
+    hot = table
     hot.append(rows(on_day(0, "neighbour"), on_day(0, "changed")))
 
     def lose_the_date_and_stop(self, _):
@@ -234,7 +248,7 @@ def test_the_next_write_completes_an_upsert_that_stopped_halfway(warehouse, rows
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(CatalogTable, "replace_dates", lose_the_date_and_stop)
+        patch.setattr(type(hot), "replace_dates", lose_the_date_and_stop)
         hot.upsert(rows(on_day(0, "changed", risk_score=9)), ["transaction_id"])
     hot.append(rows(on_day(0, "later")))
 
@@ -273,3 +287,60 @@ def test_scratch_refuses_a_local_folder_on_a_cluster():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         Scratch(cluster)
+
+
+def test_replacing_a_date_does_not_rest_on_a_setting_of_the_session(spark, warehouse):
+    session = session_with(spark, {"spark.sql.sources.partitionOverwriteMode": "static"})
+    hot = CatalogTable(session, warehouse.scored.name, SCORED)
+    hot.append(frame(session, SCORED_PAYMENT, [on_day(0, "stays"), on_day(1, "goes")]))
+
+    hot.replace_dates(frame(session, SCORED_PAYMENT, [on_day(1, "new")]))
+
+    assert column(hot.read()) == ["new", "stays"]
+
+
+def test_a_folder_table_sets_expired_dates_aside(spark, rows, tmp_path):
+    hot = FolderTable(spark, str(tmp_path), SCORED)
+    hot.append(rows(on_day(0, "expired"), on_day(1, "last day")))
+    names = {path.name for path in data_files(tmp_path)}
+
+    assert expire(hot, date(2025, 4, 1)) == [date(2025, 3, 1)]
+
+    assert column(hot.read()) == column(spark.read.parquet(str(tmp_path))) == ["last day"]
+    assert {path.name for path in data_files(tmp_path)} == names
+
+
+def test_a_ledger_keeps_few_folders_and_takes_a_batch_again(spark, rows, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), SCORED_PAYMENT)
+    for batch_id in (0, 1, 1, 2, 5, 5, 6, 7):
+        assert column(ledger.add(rows(scored(f"t{batch_id}")), batch_id)) == [f"t{batch_id}"]
+
+    assert column(ledger.read(), "batch_id") == [0, 1, 2, 5, 6, 7]
+    assert column(ledger.read(before=7), "batch_id") == [0, 1, 2, 5, 6]
+    assert ledger.folder.numbered_parts("slot") == [0, 1, 2]
+    with pytest.raises(ValueError, match="another checkpoint"):
+        ledger.add(rows(), 0)
+
+
+def test_a_small_upsert_leaves_a_large_date_alone_until_enough_have_gathered(splitting, tmp_path):
+    key = ["transaction_id"]
+    table = BufferedTable(splitting, str(tmp_path), SCORED, key)
+    ids = [f"{number * 2654435761 % 2**32:x}" for number in range(30_000)]
+
+    def upsert(changed: list[str], score: int) -> None:
+        table.upsert(frame(splitting, SCORED_PAYMENT, [scored(name, risk_score=score) for name in changed]), key)
+
+    def scores(stored) -> dict[int, int]:
+        return dict(stored.groupBy("risk_score").count().collect())
+
+    upsert(ids, 0)
+    untouched = files_of(tmp_path, 0)
+    upsert(ids[:2], 1)
+    upsert([ids[0], "new"], 2)
+
+    assert files_of(tmp_path, 0) == untouched
+    assert scores(table.read()) == scores(table.read([START.date()])) == {0: 29_998, 1: 1, 2: 2}
+
+    upsert(ids[10_000:], 3)
+
+    assert scores(table.read()) == scores(splitting.read.parquet(str(tmp_path))) == {0: 9_998, 1: 1, 2: 2, 3: 20_000}

@@ -9,6 +9,7 @@ from riskline.functions.clock import HOUR, MINUTE, period_start, utc_date
 from riskline.functions.fields import is_failed, is_successful
 from riskline.functions.rules import FAILURE_LIMIT, HIGH_AMOUNT, INTERNATIONAL_AMOUNT, NONTRIVIAL_AMOUNT
 from riskline.operators.running import Frame, Running, with_previous, with_running
+from riskline.operators.skew import lookup_join, narrowed
 
 HOP_WINDOW = 30 * MINUTE
 REPEAT_WINDOW = 2 * MINUTE
@@ -98,19 +99,19 @@ def repeated_charges(payments: DataFrame, within: int = REPEAT_WINDOW) -> DataFr
 def refunds_without_charge(payments: DataFrame) -> DataFrame:
     """The users whom a merchant refunded before ever charging them, which is how stolen funds are cashed out.
 
-    A refund is a successful payment with a negative amount. `first_charge_at` is null if no charge followed.
+    A refund is a successful payment with a negative amount. Only those before the first charge, in whatever
+    currency, are counted, and each currency has a row of its own. `first_charge_at` is null if no charge followed.
     """
-    totals = [
-        "count_if(amount < 0) AS refunds",
-        "-sum(amount) FILTER (WHERE amount < 0) AS refunded_amount",
-        "min(event_time) FILTER (WHERE amount < 0) AS first_refund_at",
-        "min(event_time) FILTER (WHERE amount > 0) AS first_charge_at",
-    ]
+    pair = ["user_id", "merchant_id"]
+    paid = payments.where(is_successful() & F.isnotnull("merchant_id"))
+    refunds = paid.where("amount < 0")
+    charges = narrowed(paid.where("amount > 0"), refunds.select(*pair))
+    totals = ["count(1) AS refunds", "-sum(amount) AS refunded_amount", "min(event_time) AS first_refund_at"]
     return (
-        payments.where(is_successful() & F.isnotnull("merchant_id"))
-        .groupBy("user_id", "merchant_id")
-        .agg(*map(F.expr, totals))
-        .where("refunds > 0 AND (first_charge_at IS NULL OR first_charge_at > first_refund_at)")
+        lookup_join(refunds, charges.groupBy(*pair).agg(F.min("event_time").alias("first_charge_at")), pair, "left")
+        .where("first_charge_at IS NULL OR event_time < first_charge_at")
+        .groupBy(*pair, "currency")
+        .agg(*map(F.expr, totals), F.min("first_charge_at").alias("first_charge_at"))
     )
 
 

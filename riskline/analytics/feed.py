@@ -12,8 +12,9 @@ from riskline.functions.payload import json_object
 from riskline.operators.dedup import valid_payments
 from riskline.operators.messages import WATERMARK_DELAY, is_late, valid_messages, with_event_clock
 from riskline.operators.running import with_previous
-from riskline.operators.skew import lookup_join
+from riskline.operators.skew import lookup_join, narrowed
 from riskline.schemas import DOUBLE, PAYMENT, PAYMENT_FIELDS, REQUIRED_FIELDS, TEXT
+from riskline.session import forced_setting
 from riskline.sizes import spread_over_cores
 from riskline.sources.scratch import Scratch, reusable
 
@@ -53,16 +54,42 @@ def losses_by_delay(
 
 
 def missing_offsets(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets that are absent between neighbouring messages of a topic partition."""
-    places = messages.select("topic_partition", "log_offset", "message_id", "received_at")
-    neighbours = with_previous(places, ["topic_partition"], ["log_offset", "message_id"], ["received_at"])
-    return neighbours.where("log_offset - previous.log_offset > 1").selectExpr(
+    """The ranges of offsets that are absent between neighbouring messages of a topic partition.
+
+    Offsets are aggregated into the bits of blocks of 64, and the gaps are found between the blocks' runs. Only the
+    messages beside a gap are then looked up, for their times.
+    """
+
+    def set_bits(mask: str) -> str:
+        return f"filter(sequence(0, 63), bit -> getbit({mask}, bit) = 1)"
+
+    firsts, lasts = set_bits("held & ~shiftleft(held, 1)"), set_bits("held & ~shiftrightunsigned(held, 1)")
+    runs = reusable(
+        messages.groupBy("topic_partition", F.expr("log_offset & -64 AS block"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(log_offset & 63))) AS held"))
+        .selectExpr("topic_partition", "block", f"inline(arrays_zip({firsts}, {lasts})) AS (first, last)")
+        .selectExpr("topic_partition", "block + first AS first", "block + last AS last")
+    )
+    gaps = Scratch(messages.sparkSession).store(
+        with_previous(runs, ["topic_partition"], ["first"], ["last"])
+        .selectExpr("topic_partition", "previous.last AS before", "first AS after")
+        .where("after - before > 1")
+    )
+    times = (
+        narrowed(messages, gaps.selectExpr("topic_partition", "stack(2, before, after) AS log_offset"))
+        .groupBy("topic_partition", "log_offset")
+        .agg(F.max_by("received_at", "message_id").alias("last"), F.min_by("received_at", "message_id").alias("first"))
+    )
+    for side, time in (("before", "last"), ("after", "first")):
+        neighbours = times.selectExpr("topic_partition", f"log_offset AS {side}", f"{time} AS received_{side}")
+        gaps = gaps.join(neighbours, ["topic_partition", side])
+    return gaps.selectExpr(
         "topic_partition",
-        "previous.log_offset + 1 AS first_missing",
-        "log_offset - 1 AS last_missing",
-        "log_offset - previous.log_offset - 1 AS missing_count",
-        "previous.received_at AS received_before",
-        "received_at AS received_after",
+        "before + 1 AS first_missing",
+        "after - 1 AS last_missing",
+        "after - before - 1 AS missing_count",
+        "received_before",
+        "received_after",
     )
 
 
@@ -94,12 +121,15 @@ def field_census(messages: DataFrame) -> DataFrame:
     typed_keys = F.map_entries(F.transform_values("fields", lambda _, value: _json_type(value)))
     # The extra null entry of every object makes the same aggregation count the objects.
     entries = F.explode(F.array_append(F.array_distinct(typed_keys), None)).alias("entry")
-    counts = Scratch(messages.sparkSession).store(
+    counts = (
         objects.where("fields IS NOT NULL")
         .select("received_at", entries)
         .groupBy(F.col("entry.key").alias("field_name"), F.col("entry.value").alias("json_type"))
         .agg(F.count("*").alias("messages"), F.min("received_at").alias("first_received_at"))
     )
+    # Otherwise a key that repeats inside a nested value would cost the whole object.
+    with forced_setting(messages.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        counts = Scratch(messages.sparkSession).store(counts)
     object_count = counts.where("field_name IS NULL").select("messages").scalar()
     return counts.where("field_name IS NOT NULL").select(
         "field_name",

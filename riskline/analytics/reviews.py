@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskline.functions.clock import HOUR, utc_date
 from riskline.functions.fields import finite, is_successful
 from riskline.functions.rules import ALERT_THRESHOLD, is_alert
+from riskline.operators.skew import narrowed
 from riskline.operators.verdicts import LATEST_VERDICT, verdicts
 
 
@@ -54,22 +55,27 @@ def overturned_by_source(labels: DataFrame) -> DataFrame:
     return tallies.groupBy("label_source").agg(*map(F.expr, totals))
 
 
-def losses(scored: DataFrame, labels: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
+def losses(scored: DataFrame, labels: DataFrame, alerts: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
     """Per date and currency, the successful charges confirmed as fraud, and the part of them that raised no alert.
 
-    A transaction counts once, by its highest-scored row.
+    A transaction counts once, by its highest-scored row. A missed fraud either `scored_too_low`, or reached the
+    threshold and is among the `alerts_lost` between the two tables.
     """
+    frauds = verdicts(labels).where("is_fraud").select("transaction_id")
     best_row = F.max(F.struct("risk_score", "event_time", "amount", "currency")).alias("charge")
-    charges = scored.where(is_successful() & (finite() > 0)).groupBy("transaction_id").agg(best_row)
-    missed = ~is_alert(threshold)
+    charges = narrowed(scored.where(is_successful() & (finite() > 0)), frauds).groupBy("transaction_id").agg(best_row)
+    missed = F.isnull("alerted")
     return (
-        charges.join(verdicts(labels).where("is_fraud"), "transaction_id")
-        .select("charge.*")
+        charges.join(frauds, "transaction_id")
+        .join(alerts.selectExpr("transaction_id", "true AS alerted").distinct(), "transaction_id", "left")
+        .select("charge.*", "alerted")
         .groupBy(utc_date("event_time").alias("event_date"), "currency")
         .agg(
             F.count("*").alias("frauds"),
             F.sum("amount").alias("fraud_amount"),
             F.count_if(missed).alias("missed_frauds"),
             F.sum(F.when(missed, F.col("amount")).otherwise(0.0)).alias("missed_amount"),
+            F.count_if(missed & ~is_alert(threshold)).alias("scored_too_low"),
+            F.count_if(missed & is_alert(threshold)).alias("alerts_lost"),
         )
     )

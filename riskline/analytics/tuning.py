@@ -38,7 +38,7 @@ def daily_rule_hits(scored: DataFrame, threshold: int = ALERT_THRESHOLD) -> Data
         .withColumn("reasons", reason_codes())
     )
     hits = (
-        patterns.withColumn("reason_code", F.explode("reasons"))
+        _per_reason(patterns, "reason_code")
         .groupBy("event_date", "reason_code")
         .agg(
             F.sum("rows").alias("hits"),
@@ -56,7 +56,7 @@ def rule_pairs(scored: DataFrame) -> DataFrame:
     """For each pair of rules that fire together: their Jaccard overlap, and their lift over chance."""
     patterns = scored.groupBy("risk_reasons").count().select(reason_codes().alias("reasons"), "count")
     total = patterns.agg(F.sum("count")).scalar()
-    fired = patterns.select("*", F.explode("reasons").alias("reason"))
+    fired = _per_reason(patterns, "reason")
     hits = fired.groupBy("reason").agg(F.sum("count").alias("hits"))
     pairs = (
         fired.selectExpr("count", "reason AS reason_a", "explode(filter(reasons, other -> other > reason)) AS reason_b")
@@ -95,7 +95,7 @@ def rule_accuracy(scored: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def alerts_at_stake(alerts: DataFrame, labels: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """For each reason, the distinct alerts that have it, and those whose other reasons fall short without it.
+    """For each reason, the distinct alerts that have it, and those that reach the threshold only with it.
 
     A rule that decides many dismissed alerts and few frauds is the one to weaken.
     """
@@ -113,9 +113,10 @@ def alerts_at_stake(alerts: DataFrame, labels: DataFrame, threshold: int = ALERT
         "decided_frauds": "decides AND is_fraud",
         "decided_honest": "decides AND NOT is_fraud",
     }
+    without_it = reason_points(F.expr("array_remove(reasons, reason_code)"))
     return (
-        patterns.withColumn("reason_code", F.explode("reasons"))
-        .withColumn("decides", reason_points(F.expr("array_remove(reasons, reason_code)")) < threshold)
+        _per_reason(patterns, "reason_code")
+        .withColumn("decides", (reason_points("reasons") >= threshold) & (without_it < threshold))
         .groupBy("reason_code")
         .agg(*[F.expr(f"sum(IF({counted}, count, 0)) AS {name}") for name, counted in totals.items()])
     )
@@ -192,3 +193,8 @@ def mode_changes(payments: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataF
             F.expr("avg(window_score - batch_score) AS avg_score_change"),
         )
     )
+
+
+def _per_reason(patterns: DataFrame, name: str) -> DataFrame:
+    """A row for each of the `reasons`. From a plain explode Spark would infer a filter that parses every raw row."""
+    return patterns.withColumn(name, F.explode_outer("reasons")).where(F.isnotnull(name))

@@ -23,6 +23,12 @@ _ZONED_TIME = _DATE_AND_TIME + r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _UNZONED_TIME = _DATE_AND_TIME + r"\z"
 _DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _BLANK = r"\A[ \t\r\n]*+\z"
+# The parser would respell such a number, 1.50 as 1.5, or refuse it as too long. For the amount neither matters.
+_FRAGILE_NUMBER = r'"(?<!"amount")\s*+:\s*+(?:-0|-?\d++[.eE]|-?\d{100})'
+# All up to the next value that is a number, passing over strings, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+-?\d))*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+)
 
 
 def json_object(payload: str, object_type: str = WIRE_TYPE) -> Column:
@@ -31,10 +37,14 @@ def json_object(payload: str, object_type: str = WIRE_TYPE) -> Column:
     The value is null unless the payload is one complete UTF-8 JSON object. `from_json` ignores whatever
     follows the first value, so the payload is parsed in an array, followed by an end mark that no sender can
     guess: the mark comes second only if nothing trails the object. Being a generator keeps the optimizer
-    from repeating the parse in every filter that is applied to the result.
+    from repeating the parse in every filter that is applied to the result. In the wire type, a number is the
+    text with which it was written.
     """
     key, mark = "user_id", token_hex(4)
     text = F.try_validate_utf8(F.col(payload).cast("string"))
+    if object_type == WIRE_TYPE:
+        quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+        text = F.when(F.col(payload).cast("string").rlike(_FRAGILE_NUMBER), quoted).otherwise(text)
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{key}":"{mark}"}}]'))
 
     def first_of_two(parsed: Column) -> Column:

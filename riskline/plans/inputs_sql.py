@@ -72,7 +72,7 @@ SELECT *, coalesce(event_time <= watermark, false) AS late
 FROM (
     SELECT *, max(event_time) OVER earlier - INTERVAL 10 MINUTE AS watermark
     FROM ({VALID_MESSAGES})
-    WINDOW earlier AS (ORDER BY batch_hour RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 HOUR PRECEDING)
+    WINDOW earlier AS (ORDER BY batch_hour RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING)
 )
 """
 
@@ -154,3 +154,12 @@ def sessions(rows: str) -> str:
         FROM ({rows})
     )
     """
+
+
+def best_rows(scored: str) -> str:
+    """One scored row per transaction: the highest score, then the least in table order."""
+    return f"""
+    SELECT * FROM ({scored}) QUALIFY row_number() OVER (
+        PARTITION BY transaction_id ORDER BY risk_score DESC, {PAYMENT_COLUMNS}, risk_band, risk_reasons
+    ) = 1
+    """

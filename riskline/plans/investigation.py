@@ -47,8 +47,8 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users whom a merchant refunded before it had charged them anything."""
-    fields = ("user_id", "merchant_id", "event_time", "amount", "payment_status")
-    return behaviour.refunds_without_charge(unique_payments(read_table(spark, data_dir, "raw_payments"), fields))
+    fields = ("user_id", "merchant_id", "event_time", "amount", "currency", "payment_status")
+    return behaviour.refunds_without_charge(payments(spark, data_dir, fields))
 
 
 def limit_probing(spark: SparkSession, data_dir: str) -> DataFrame:

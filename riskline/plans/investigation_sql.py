@@ -62,14 +62,10 @@ QUALIFY gap_micros <= 120000000
 
 UNMATCHED_REFUNDS = f"""
 WITH paid AS (FROM ({PAYMENTS}) WHERE payment_status = 'success' AND merchant_id IS NOT NULL)
-FROM (
-    SELECT user_id, merchant_id, count(*) AS refunds, sum(-amount) AS refunded_amount,
-        min(event_time) AS first_refund_at
-    FROM paid WHERE amount < 0 GROUP BY ALL
-) LEFT JOIN (
-    SELECT user_id, merchant_id, min(event_time) AS first_charge_at FROM paid WHERE amount > 0 GROUP BY ALL
-) USING (user_id, merchant_id)
-WHERE (first_charge_at <= first_refund_at) IS NOT TRUE
+SELECT user_id, merchant_id, currency, count(*) AS refunds, sum(-amount) AS refunded_amount,
+    min(event_time) AS first_refund_at, first_charge_at
+FROM (SELECT *, min(event_time) FILTER (amount > 0) OVER (PARTITION BY user_id, merchant_id) first_charge_at FROM paid)
+WHERE amount < 0 AND (first_charge_at <= event_time) IS NOT TRUE GROUP BY ALL
 """
 
 LIMIT_PROBING = f"""

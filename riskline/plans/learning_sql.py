@@ -1,6 +1,7 @@
 """The results of the queries in `learning` that fit no model, stated in DuckDB SQL."""
 
 from riskline.plans.inputs_sql import POINTS, REASONS, band
+from riskline.plans.storage_sql import COMPACT_SCORED_TABLE
 
 _WITH_REASONS = f"SELECT *, row_number() OVER () AS row_id, {REASONS} AS reasons FROM scored_transactions"
 _HITS = f"SELECT *, unnest(reasons) AS reason_code FROM ({_WITH_REASONS})"
@@ -100,7 +101,7 @@ WITH raised AS (
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY risk_score DESC, risk_reasons DESC) = 1
 ), hits AS (
     SELECT *, coalesce(({POINTS})[reason_code], 0) AS points,
-        sum(points) OVER (PARTITION BY transaction_id) - points < 75 AS decides
+        sum(points) OVER (PARTITION BY transaction_id) BETWEEN 75 AND 74 + points AS decides
     FROM (SELECT transaction_id, unnest(reasons) AS reason_code FROM raised)
 )
 SELECT reason_code, count(*) AS alerts, count(*) FILTER (decides) AS decided,
@@ -117,7 +118,34 @@ WITH charges AS (
     ) = 1
 )
 SELECT event_time::DATE AS event_date, currency, count(*) AS frauds, sum(amount) AS fraud_amount,
-    count(*) FILTER (risk_score < 75) AS missed_frauds,
-    coalesce(sum(amount) FILTER (risk_score < 75), 0) AS missed_amount
-FROM charges JOIN ({_VERDICTS}) USING (transaction_id) WHERE is_fraud GROUP BY 1, 2
+    count(*) FILTER (missed) AS missed_frauds,
+    coalesce(sum(amount) FILTER (missed), 0) AS missed_amount,
+    count(*) FILTER (missed AND risk_score < 75) AS scored_too_low,
+    count(*) FILTER (missed AND risk_score >= 75) AS alerts_lost
+FROM (SELECT *, transaction_id NOT IN (SELECT transaction_id FROM fraud_alerts) AS missed FROM charges)
+JOIN ({_VERDICTS}) USING (transaction_id) WHERE is_fraud GROUP BY 1, 2
+"""
+
+MISSED_FRAUD_PATTERNS = f"""
+WITH RECURSIVE judged AS (
+    SELECT is_fraud, [
+        'country=' || country, 'device_id=' || device_id, 'merchant_id=' || merchant_id,
+        'payment_status=' || payment_status,
+        CASE WHEN amount < 10 THEN 'amount<10' WHEN amount < 300 THEN 'amount<300' WHEN amount < 500 THEN 'amount<500'
+            WHEN amount < 2000 THEN 'amount<2000' WHEN NOT isnan(amount) THEN 'amount>=2000' END
+    ] || ['reason=' || code FOR code IN {REASONS}] AS traits
+    FROM ({COMPACT_SCORED_TABLE}) JOIN ({_VERDICTS}) USING (transaction_id) WHERE risk_score < 75
+), subsets AS (
+    SELECT is_fraud, traits, [unnest(traits)] AS chosen FROM judged
+    UNION ALL
+    SELECT is_fraud, traits, chosen || [unnest([trait FOR trait IN traits IF trait > chosen[-1]])] FROM subsets
+), qualifying AS (
+    SELECT chosen, count(*) AS payments, count(*) FILTER (is_fraud) AS frauds,
+        (SELECT count(*) FROM judged WHERE is_fraud) AS missed
+    FROM subsets WHERE chosen[1] IS NOT NULL GROUP BY chosen HAVING frauds >= 5 AND 5 * frauds >= 4 * payments
+)
+SELECT array_to_string(chosen, ',') AS pattern, payments, frauds, frauds / missed AS fraud_recall FROM qualifying whole
+WHERE 100 * frauds >= missed AND NOT EXISTS (
+    FROM qualifying part WHERE part.chosen <> whole.chosen AND list_has_all(whole.chosen, part.chosen)
+)
 """

@@ -1,6 +1,6 @@
 """The results of the queries in `storage`, stated in DuckDB SQL."""
 
-from riskline.plans.inputs_sql import HISTORY, KNOWN_AMOUNT, PAYMENT_COLUMNS, POINTS, REASONS, band, daily_figures
+from riskline.plans.inputs_sql import HISTORY, KNOWN_AMOUNT, POINTS, REASONS, band, best_rows, daily_figures
 from riskline.plans.scoring_sql import BACKFILL_SCORES
 
 _COLD = "SELECT * FROM scored_transactions WHERE event_time::DATE < DATE '2025-03-03'"
@@ -46,12 +46,7 @@ REBUILD_PROFILES = daily_figures(HISTORY)
 
 EXPIRE_HOT_DATES = "SELECT * FROM scored_transactions WHERE event_time::DATE >= DATE '2025-03-02'"
 
-COMPACT_SCORED_TABLE = f"""
-SELECT * FROM scored_transactions
-QUALIFY row_number() OVER (
-    PARTITION BY transaction_id ORDER BY risk_score DESC, {PAYMENT_COLUMNS}, risk_band, risk_reasons
-) = 1
-"""
+COMPACT_SCORED_TABLE = best_rows("FROM scored_transactions")
 
 MERGE_BACKFILL_INTO_HOT = f"""
 WITH fresh AS ({BACKFILL_SCORES})
@@ -119,3 +114,31 @@ SELECT event_time::DATE AS event_date, count(*) AS transactions,
     ) AS wrong_reasons
 FROM (SELECT *, {REASONS} AS reasons, coalesce({KNOWN_AMOUNT}, 0) AS paid FROM scored_transactions) GROUP BY 1
 """
+
+ROLL_OUT_RULE_SET = f"""
+WITH weights AS (FROM rule_weights WHERE rule_set = 'burst_first'),
+tiers AS (
+    SELECT *, {REASONS} AS reasons
+    FROM (SELECT *, 'hot' AS store FROM scored_transactions UNION ALL SELECT *, 'archive' FROM archived_transactions)
+), rescored AS (
+    SELECT * REPLACE (if(EXISTS (FROM weights), least(100, greatest(0, round_even(points, 0))), risk_score)::BIGINT
+        AS risk_score)
+    FROM (SELECT *, (SELECT sum(weight) FROM weights WHERE reason_code IN reasons)::DOUBLE AS points FROM tiers)
+), history AS (
+    FROM rescored WHERE EXISTS (FROM weights)
+        AND (store = 'hot' OR event_time::DATE NOT IN (SELECT event_time::DATE FROM scored_transactions))
+), due AS (
+    {best_rows("FROM history ANTI JOIN fraud_alerts USING (transaction_id) WHERE risk_score >= 75")}
+), stored AS (
+    SELECT store, event_time::DATE AS event_date, risk_score AS score, (risk_score >= 75)::INT AS alerts FROM (
+        SELECT store, event_time, risk_score FROM rescored
+        UNION ALL SELECT 'alerts', event_time, risk_score FROM fraud_alerts
+        UNION ALL SELECT 'alerts', event_time, risk_score FROM due
+    )
+    UNION ALL SELECT 'profiles', profile_date, max_risk_score, fraud_alert_count FROM ({daily_figures("FROM history")})
+    UNION ALL SELECT 'profiles', profile_date, max_risk_score, fraud_alert_count FROM user_daily_profiles
+    WHERE profile_date NOT IN (SELECT event_time::DATE FROM history)
+)
+SELECT store, event_date, count(*) AS row_count, sum(score)::BIGINT AS score_sum, sum(alerts)::BIGINT AS high_risk
+FROM stored GROUP BY ALL
+"""

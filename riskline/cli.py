@@ -10,7 +10,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from riskline.functions.clock import MINUTE, as_utc
 from riskline.functions.rules import ALERT_THRESHOLD
 from riskline.jobs import backfill, dashboard, feed, nightly, warehouse
 from riskline.jobs.outputs import ScoreTables
+from riskline.jobs.rollout import roll_out
 from riskline.operators.messages import WATERMARK_DELAY
 from riskline.operators.scoring import SCORING_MODES
 from riskline.operators.tiers import ARCHIVE_AFTER_DAYS, RETENTION_DAYS
@@ -29,7 +30,7 @@ from riskline.sources.archive import Archive
 from riskline.sources.datasets import read_location
 from riskline.sources.files import Folder
 from riskline.sources.scratch import Scratch
-from riskline.sources.tables import PROFILES, SCORED, CatalogTable, open_table
+from riskline.sources.tables import PROFILES, SCORED, open_table
 from riskline.sources.topics import FolderTopic, KafkaTopic, Topic
 from riskline.streaming.batches import DRAIN, Trigger
 from riskline.streaming.ingest import start_landing
@@ -75,6 +76,10 @@ _OPTIONS: dict[str, dict] = {
     "--batch-minutes": {"type": _minutes, "required": True, "dest": "batch_length", "help": "the length of a batch"},
     "--forget-ids": {"action": "store_true", "help": "release the ids that the watermark has passed"},
     "--trailing-windows": {"action": "store_true", "help": "score on time windows that reach back across batches"},
+    "--user-history": {"action": "store_true", "help": "also judge countries and devices by each user's history"},
+    "--restore-from": {"metavar": "ARCHIVE", "help": "refill an expired date from this archive before writing to it"},
+    "--rule-weights": {"required": True, "help": "the table of candidate weightings"},
+    "--rule-set": {"required": True, "help": "the name of the weighting to put into effect"},
     "--mode": {"choices": list(SCORING_MODES), "default": "batch", "help": "how the rules' inputs are found"},
     "--threshold": {"type": int, "default": ALERT_THRESHOLD, "help": "the least score of an alert"},
     "--run-time": {"type": _instant, "help": "the time of the run in ISO 8601, UTC without an offset; default: now"},
@@ -114,12 +119,12 @@ def _publish(spark: SparkSession, args: Namespace) -> dict:
     return {"topic": args.topic}
 
 
-@_command("stream", *_STREAM, *_SCORE_TABLES, "--delay-minutes", "--forget-ids", "--trailing-windows")
+@_command("stream", *_STREAM, *_SCORE_TABLES, "--delay-minutes", "--forget-ids", "--trailing-windows", "--user-history")
 def _stream(spark: SparkSession, args: Namespace) -> dict:
     """Score the topic reproducibly, accounting for every message of every batch."""
     tables = _score_tables(spark, args)
     options = {"trailing_windows": args.trailing_windows, "forget_ids": args.forget_ids, "delay": args.delay}
-    stream = ScoringStream(spark, tables, args.checkpoint, **options)
+    stream = ScoringStream(spark, tables, args.checkpoint, user_history=args.user_history, **options)
     stream.start(_messages(spark, args), _trigger(args)).awaitTermination()
     totals = stream.gate.batch_counts().drop("batch_id", "first_received_at")
     return totals.selectExpr(*[f"coalesce(sum({name}), 0) AS {name}" for name in totals.columns]).first().asDict()
@@ -148,7 +153,7 @@ def _quarantine(spark: SparkSession, args: Namespace) -> dict:
     return {"quarantined": feed.quarantine(messages, open_table(spark, args.quarantine, feed.QUARANTINE))}
 
 
-@_command("backfill", "--landed", *_SCORE_TABLES, "--mode")
+@_command("backfill", "--landed", *_SCORE_TABLES, "--restore-from", "--mode")
 def _backfill(spark: SparkSession, args: Namespace) -> dict:
     """Validate, deduplicate and score landed payments in one run."""
     landed = read_location(spark, args.landed, schemas.LANDED_PAYMENT)
@@ -157,21 +162,21 @@ def _backfill(spark: SparkSession, args: Namespace) -> dict:
 
 @_command("merge", "--landed", "--scored", "--mode")
 def _merge(spark: SparkSession, args: Namespace) -> dict:
-    """Score landed payments and merge them by transaction id into a catalog table."""
-    landed, hot = read_location(spark, args.landed, schemas.LANDED_PAYMENT), CatalogTable(spark, args.scored, SCORED)
+    """Score landed payments and merge them by transaction id into the hot table."""
+    landed, hot = read_location(spark, args.landed, schemas.LANDED_PAYMENT), open_table(spark, args.scored, SCORED)
     with Scratch(spark) as scratch:
         actions = warehouse.merge_scores(hot, backfill.score_landed(landed, scratch, args.mode), scratch)
         return {"updated": 0, "inserted": 0} | dict(actions.groupBy("merge_action").count().collect())
 
 
-@_command("recover-late", "--messages", *_SCORE_TABLES, "--batch-minutes", "--delay-minutes")
+@_command("recover-late", "--messages", *_SCORE_TABLES, "--restore-from", "--batch-minutes", "--delay-minutes")
 def _recover_late(spark: SparkSession, args: Namespace) -> dict:
     """Score the payments that the stream lost to its watermark."""
     messages = read_location(spark, args.messages, schemas.MESSAGE)
     return asdict(backfill.recover_late(messages, _score_tables(spark, args), args.batch_length, args.delay))
 
 
-@_command("replay", "--messages", *_SCORE_TABLES, "--profiles", "--run-time")
+@_command("replay", "--messages", *_SCORE_TABLES, "--restore-from", "--profiles", "--run-time")
 def _replay(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild scores, alerts and daily profiles from the raw messages."""
     messages = read_location(spark, args.messages, schemas.MESSAGE)
@@ -189,9 +194,9 @@ def _nightly(spark: SparkSession, args: Namespace) -> dict:
 
 @_command("expire", "--scored", "--run-time", "--retention-days", "--verify-in")
 def _expire(spark: SparkSession, args: Namespace) -> dict:
-    """Drop the dates of a catalog table that are past their retention."""
+    """Drop the dates of the hot table that are past their retention."""
     archived = Archive(spark, args.verify_in).read() if args.verify_in else None
-    hot = CatalogTable(spark, args.scored, SCORED)
+    hot = open_table(spark, args.scored, SCORED)
     return {"expired": warehouse.expire(hot, _run_time(args).date(), args.retention_days, archived)}
 
 
@@ -204,12 +209,20 @@ def _restore(spark: SparkSession, args: Namespace) -> dict:
 
 @_command("compact", "--scored")
 def _compact(spark: SparkSession, args: Namespace) -> dict:
-    """Rewrite a catalog table with one row per transaction, in few files."""
-    hot = CatalogTable(spark, args.scored, SCORED)
+    """Rewrite the hot table with one row per transaction, in few files."""
+    hot = open_table(spark, args.scored, SCORED)
     warehouse.compact(hot)
     return {"dates": len(hot.dates())}
 
 
+@_command("roll-out", "--rule-weights", "--rule-set", *_SCORE_TABLES, "--archive", "--profiles", "--run-time")
+def _roll_out(spark: SparkSession, args: Namespace) -> dict:
+    """Rescore what is stored under a new weighting, raise the alerts newly due, and refresh the profiles."""
+    weights = read_location(spark, args.rule_weights, schemas.RULE_WEIGHT)
+    archives, profiles = [Archive(spark, root) for root in args.archive], open_table(spark, args.profiles, PROFILES)
+    return asdict(roll_out(weights, args.rule_set, _score_tables(spark, args), archives, profiles, _run_time(args)))
+
+
 @_command("dashboard", "--scored", "--run-time", "--hours", "--row-limit", "--threshold", "--output")
 def _dashboard(spark: SparkSession, args: Namespace) -> dict:
     """Compute the key figures and reports over the newest scored payments."""
@@ -251,7 +264,8 @@ def _trigger(args: Namespace) -> Trigger:
 
 
 def _score_tables(spark: SparkSession, args: Namespace) -> ScoreTables:
-    return ScoreTables.open(spark, args.scored, args.alerts, args.threshold)
+    tables, root = ScoreTables.open(spark, args.scored, args.alerts, args.threshold), vars(args).get("restore_from")
+    return replace(tables, archive=Archive(spark, root)) if root else tables
 
 
 def _run_time(args: Namespace) -> datetime:

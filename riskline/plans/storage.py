@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 from uuid import uuid4
@@ -9,13 +11,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.analytics.audits import alert_mismatches, archive_coverage, score_faults, stored_dates
+from riskline.analytics.audits import alert_mismatches, archive_coverage, score_faults, store_totals, stored_dates
 from riskline.jobs import nightly
 from riskline.jobs.backfill import score_landed
+from riskline.jobs.rollout import roll_out
 from riskline.jobs.warehouse import Warehouse, compact, expire, merge_scores, restore
 from riskline.operators.skew import lookup_join
 from riskline.operators.tiers import RETENTION_DAYS, cutoff_date
-from riskline.plans.inputs import RUN_TIME, history
+from riskline.plans.inputs import RUN_TIME, history, score_tables
 from riskline.sources.archive import Archive
 from riskline.sources.datasets import read_table
 from riskline.sources.scratch import Scratch
@@ -28,20 +31,20 @@ def create_and_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     The second set-up empties the scored and alert tables but keeps the profiles, so only the first two are
     loaded again, and each table ends with exactly its input's rows.
     """
-    warehouse = _scratch_warehouse(spark)
-    recreated = {"scored_transactions": warehouse.scored, "fraud_alerts": warehouse.alerts}
-    tables = recreated | {"user_daily_profiles": warehouse.profiles}
-    for loaded in (tables, recreated):
-        warehouse.set_up()
-        for name, table in loaded.items():
-            table.append(read_table(spark, data_dir, name))
-    counts = [
-        table.scan()
-        .groupBy(F.lit(name).alias("table_name"), F.col(table.layout.date_column).alias("partition_date"))
-        .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
-        for name, table in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    with _scratch_warehouse(spark) as warehouse:
+        recreated = {"scored_transactions": warehouse.scored, "fraud_alerts": warehouse.alerts}
+        tables = recreated | {"user_daily_profiles": warehouse.profiles}
+        for loaded in (tables, recreated):
+            warehouse.set_up()
+            for name, table in loaded.items():
+                table.append(read_table(spark, data_dir, name))
+        counts = [
+            table.scan()
+            .groupBy(F.lit(name).alias("table_name"), F.col(table.layout.date_column).alias("partition_date"))
+            .agg(F.count("*").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
+            for name, table in tables.items()
+        ]
+        return Scratch(spark).store(reduce(DataFrame.unionByName, counts))
 
 
 def archive_cold_transactions(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -76,42 +79,59 @@ def rebuild_profiles(spark: SparkSession, data_dir: str, run_time: datetime = RU
 
 def expire_hot_dates(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Apply the 30-day retention to a copy of the hot table, and return what remains."""
-    hot = _hot_copy(spark, data_dir)
-    expire(hot, run_time.date())
-    return hot.read()
+    with _hot_copy(spark, data_dir) as hot:
+        expire(hot, run_time.date())
+        return Scratch(spark).store(hot.read())
 
 
 def expire_verified_dates(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Like `expire_hot_dates`, but hold back each date that the archive lacks rows of. Returns rows per date."""
-    hot = _hot_copy(spark, data_dir)
-    expire(hot, run_time.date(), archived=read_table(spark, data_dir, "archived_transactions"))
-    remaining = hot.scan().groupBy("event_date").agg(F.count("*").alias("transactions"))
-    return remaining.withColumn("held_back", F.col("event_date") < cutoff_date(run_time, RETENTION_DAYS))
+    with _hot_copy(spark, data_dir) as hot:
+        expire(hot, run_time.date(), archived=read_table(spark, data_dir, "archived_transactions"))
+        remaining = hot.scan().groupBy("event_date").agg(F.count("*").alias("transactions"))
+        return Scratch(spark).store(
+            remaining.withColumn("held_back", F.col("event_date") < cutoff_date(run_time, RETENTION_DAYS))
+        )
 
 
 def restore_archived_dates(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, days: int = 2 * RETENTION_DAYS
 ) -> DataFrame:
     """Refill a copy of the hot table from the archive, back to `days` before the run. Returns rows per date."""
-    hot = _hot_copy(spark, data_dir)
-    held = sorted(hot.dates())
-    restore(hot, _archive_copy(spark, data_dir), cutoff_date(run_time, days), cutoff_date(run_time, 0))
-    dates = hot.scan().groupBy("event_date").agg(F.count("*").alias("transactions"))
-    return dates.withColumn("restored", ~F.col("event_date").isin(held))
+    with _hot_copy(spark, data_dir) as hot:
+        held = sorted(hot.dates())
+        restore(hot, _archive_copy(spark, data_dir), cutoff_date(run_time, days), cutoff_date(run_time, 0))
+        dates = hot.scan().groupBy("event_date").agg(F.count("*").alias("transactions"))
+        return Scratch(spark).store(dates.withColumn("restored", ~F.col("event_date").isin(held)))
 
 
 def compact_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a copy of the hot table to one row per transaction, and return it."""
-    hot = _hot_copy(spark, data_dir)
-    compact(hot)
-    return hot.read()
+    with _hot_copy(spark, data_dir) as hot:
+        compact(hot)
+        return Scratch(spark).store(hot.read())
 
 
 def merge_backfill_into_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh scores of the landed payments into a copy of the hot table. Returns it with each row's fate."""
-    hot, scratch = _hot_copy(spark, data_dir), Scratch(spark)
-    actions = merge_scores(hot, score_landed(read_table(spark, data_dir, "raw_payments"), scratch), scratch)
-    return lookup_join(hot.read(), actions, ["transaction_id"], "left").fillna({"merge_action": "kept"})
+    scratch = Scratch(spark)
+    with _hot_copy(spark, data_dir) as hot:
+        actions = merge_scores(hot, score_landed(read_table(spark, data_dir, "raw_payments"), scratch), scratch)
+        return scratch.store(
+            lookup_join(hot.read(), actions, ["transaction_id"], "left").fillna({"merge_action": "kept"})
+        )
+
+
+def roll_out_rule_set(
+    spark: SparkSession, data_dir: str, rule_set: str = "burst_first", run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Put a set of weights into effect on copies of all four stores. Returns each store's totals per date."""
+    tables = score_tables(spark, Scratch(spark))
+    tables.scored.append(read_table(spark, data_dir, "scored_transactions"))
+    tables.alerts.append(read_table(spark, data_dir, "fraud_alerts"))
+    archive, profiles = _archive_copy(spark, data_dir), _profile_copy(spark, data_dir)
+    roll_out(read_table(spark, data_dir, "rule_weights"), rule_set, tables, [archive], profiles, run_time)
+    return store_totals(profiles.read(), hot=tables.scored.read(), archive=archive.read(), alerts=tables.alerts.read())
 
 
 def verify_archive(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -130,16 +150,23 @@ def audit_stored_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_faults(read_table(spark, data_dir, "scored_transactions"))
 
 
-def _scratch_warehouse(spark: SparkSession) -> Warehouse:
-    warehouse = Warehouse(spark, f"riskline_{uuid4().hex}")
-    warehouse.create_database(Scratch(spark).path("warehouse"))
-    return warehouse
+@contextmanager
+def _scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A new database that is dropped at the end of the block, so results must be stored elsewhere."""
+    with Scratch(spark) as scratch:
+        warehouse = Warehouse(spark, f"riskline_{uuid4().hex}")
+        warehouse.create_database(scratch.path("warehouse"))
+        try:
+            yield warehouse
+        finally:
+            spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
 
 
-def _hot_copy(spark: SparkSession, data_dir: str) -> CatalogTable:
-    hot = _scratch_warehouse(spark).scored
-    hot.append(read_table(spark, data_dir, "scored_transactions"))
-    return hot
+@contextmanager
+def _hot_copy(spark: SparkSession, data_dir: str) -> Iterator[CatalogTable]:
+    with _scratch_warehouse(spark) as warehouse:
+        warehouse.scored.append(read_table(spark, data_dir, "scored_transactions"))
+        yield warehouse.scored
 
 
 def _archive_copy(spark: SparkSession, data_dir: str) -> Archive:

@@ -1,40 +1,51 @@
 """Named queries that replay a table through a streaming job and return what the job wrote.
 
-Except for the live job, each query is resumed from its checkpoint for every delivery.
+Except for the endless jobs, each query is resumed from its checkpoint for every delivery.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskline.functions.clock import HOUR, as_utc, period_start
+from riskline.analytics.audits import tier_totals
+from riskline.functions.clock import HOUR, as_utc, midnight, period_start
+from riskline.jobs.backfill import score_landed
+from riskline.jobs.nightly import run_nightly
 from riskline.jobs.outputs import ScoreTables
+from riskline.jobs.warehouse import compact, expire, merge_scores
+from riskline.operators.profiles import USER_DAY
 from riskline.plans.inputs import score_tables
 from riskline.schemas import BOOLEAN, REQUIRED_FIELDS, schema
+from riskline.sources.archive import Archive
+from riskline.sources.buffered import BufferedTable
 from riskline.sources.datasets import read_table
 from riskline.sources.scratch import Scratch
-from riskline.sources.tables import FolderTable, Layout
+from riskline.sources.tables import PROFILES, FolderTable, Layout
 from riskline.streaming import rollups
 from riskline.streaming.batches import DRAIN
 from riskline.streaming.drill import score_with_stop
-from riskline.streaming.followups import FOLLOWUP_INPUT, FOLLOWUPS, start_alert_followups
+from riskline.streaming.followups import FOLLOWUP_INPUT, FOLLOWUP_KEY, FOLLOWUPS, start_alert_followups
 from riskline.streaming.ingest import RAW_MESSAGE, DeduplicationStream, start_landing
 from riskline.streaming.replay import Replay, run_replay
-from riskline.streaming.scoring import ScoringStream, start_live_scoring
+from riskline.streaming.scoring import ScoringStream
+from riskline.streaming.serving import PREDICTIONS, ModelService
 from riskline.streaming.sessions import SESSION_INPUT, SessionTable
-from riskline.streaming.velocity import SIGNALS, VELOCITY_INPUT, start_velocity_signals
+from riskline.streaming.velocity import SIGNAL_KEY, SIGNALS, VELOCITY_INPUT, start_velocity_signals
 
 # Jobs whose result doesn't depend on how batches are cut get their input in this many parts.
 DELIVERIES = 3
 # When the consumer of `stream_start_at_latest` first attaches and when it stops, unless told otherwise.
 ATTACH_TIME = datetime(2025, 4, 1, 22, tzinfo=timezone.utc)
 STOP_TIME = datetime(2025, 4, 2, tzinfo=timezone.utc)
+# The nights of `hot_table_lifecycle`, the second after a long downtime, and the dates on which a model is trained.
+NIGHTS = (datetime(2025, 4, 3, 2, tzinfo=timezone.utc), datetime(2025, 5, 1, 2, tzinfo=timezone.utc))
+MONDAYS = tuple(date(2025, 3, day) for day in (10, 17, 24, 31))
 
 
 def stream_score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,16 +84,59 @@ def stream_score_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch = Scratch(spark)
     tables, checkpoint = score_tables(spark, scratch), scratch.path("checkpoint")
     with _hourly_messages(spark, data_dir) as replay:
-        query = start_live_scoring(replay.log.stream(checkpoint, from_latest=True), tables, checkpoint)
-        try:
-            while replay.pending:
-                replay.deliver()
-                query.processAllAvailable()
-        finally:
-            query.stop()
+        messages = replay.log.stream(checkpoint, from_latest=True)
+        _deliver_while_running(ScoringStream(spark, tables, checkpoint).start(messages), replay, len(replay.pending))
     return tables.scored.read()
 
 
+def stream_score_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic on time windows and on what is new to each user, with a restart halfway. Returns the scores.
+
+    Each quarter hour of the log arrives as one batch while the job runs.
+    """
+    scratch = Scratch(spark)
+    tables, checkpoint = score_tables(spark, scratch), scratch.path("checkpoint")
+    with Replay.by_period(read_table(spark, data_dir, "payment_messages"), "received_at", HOUR // 4) as replay:
+        first_half = len(replay.pending) // 2
+        for deliveries in (first_half, len(replay.pending) - first_half):
+            stream = ScoringStream(spark, tables, checkpoint, user_history=True)
+            _deliver_while_running(stream.start(replay.log.stream(checkpoint)), replay, deliveries)
+    return tables.scored.read()
+
+
+def hot_table_lifecycle(spark: SparkSession, data_dir: str, nights: Sequence[datetime] = NIGHTS) -> DataFrame:
+    """Stream into a copy of the hot table, merge a backfill, compact it, and archive and expire it night by night.
+
+    The hot table is one folder throughout. Returns what it, the archive and the profiles hold of each date.
+    """
+    scratch = Scratch(spark)
+    tables, archive = score_tables(spark, scratch), Archive(spark, scratch.path("archive"))
+    hot, profiles = tables.scored, FolderTable(spark, scratch.path("user_daily_profiles"), PROFILES)
+    hot.append(read_table(spark, data_dir, "scored_transactions"))
+    stream = ScoringStream(spark, tables, scratch.path("checkpoint"))
+    with _hourly_messages(spark, data_dir) as replay:
+        run_replay(stream.start, stream.checkpoint, replay)
+    with Scratch(spark) as passing:
+        merge_scores(hot, score_landed(read_table(spark, data_dir, "raw_payments"), passing), passing)
+    compact(hot)
+    for night in nights:
+        run_nightly(hot.scan(), [archive], profiles, night)
+        expire(hot, as_utc(night).date())
+    return tier_totals(hot.read(), archive.read(), profiles.read())
+
+
+def retrain_and_serve_model(spark: SparkSession, data_dir: str, schedule: Sequence[date] = MONDAYS) -> DataFrame:
+    """Serve a fraud model on the scored stream and retrain it on schedule. Returns each payment's chance of fraud."""
+    scratch = Scratch(spark)
+    predictions = FolderTable(spark, scratch.path("predictions"), PREDICTIONS)
+    labels = partial(read_table, spark, data_dir, "fraud_labels")
+    service = ModelService(labels, schedule, scratch.path("models"), predictions, scratch.path("checkpoint"))
+    instants = [F.lit(midnight(day)) for day in sorted(schedule)]
+    with Replay.split_at(read_table(spark, data_dir, "scored_transactions"), "event_time", instants) as replay:
+        run_replay(service.start, service.checkpoint, replay)
+    return predictions.read()
+
+
 def stream_dedup_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the topic hour by hour, forgetting ids that the watermark has passed. Returns what is emitted."""
     scratch = Scratch(spark)
@@ -133,7 +187,7 @@ def stream_start_at_latest(
 
 def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key figures per country and five-minute window, kept current from the scored stream."""
-    table = _output(spark, rollups.RISK_WINDOWS)
+    table = _output(spark, rollups.RISK_WINDOWS, rollups.RISK_WINDOW_KEY)
     with _in_parts(spark, data_dir, "scored_transactions", rollups.RISK_WINDOW_INPUT) as replay:
         _follow(partial(rollups.start_risk_windows, table=table), replay)
     return table.read()
@@ -141,7 +195,7 @@ def stream_risk_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily user profiles, kept current from the scored stream rather than by the nightly job."""
-    table = _output(spark, rollups.LIVE_PROFILES)
+    table = _output(spark, rollups.LIVE_PROFILES, USER_DAY)
     with _in_parts(spark, data_dir, "scored_transactions", rollups.LIVE_PROFILE_INPUT) as replay:
         _follow(partial(rollups.start_live_profiles, table=table), replay)
     return table.read()
@@ -149,7 +203,7 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding five-minute windows in which a user makes six payments or three failed ones."""
-    table = _output(spark, SIGNALS)
+    table = _output(spark, SIGNALS, SIGNAL_KEY)
     with _in_parts(spark, data_dir, "raw_payments", VELOCITY_INPUT, "ingested_at") as replay:
         _follow(partial(start_velocity_signals, table=table), replay)
     return table.read()
@@ -173,7 +227,7 @@ def stream_device_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alert_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the payments of its user that still succeeded in the next five minutes."""
-    table = _output(spark, FOLLOWUPS)
+    table = _output(spark, FOLLOWUPS, FOLLOWUP_KEY)
     with (
         _in_parts(spark, data_dir, "fraud_alerts", FOLLOWUP_INPUT) as alerts,
         _in_parts(spark, data_dir, "scored_transactions", FOLLOWUP_INPUT) as scored,
@@ -193,8 +247,20 @@ def _in_parts(
     return Replay.in_parts(rows, time_column, DELIVERIES)
 
 
-def _output(spark: SparkSession, layout: Layout) -> FolderTable:
-    return FolderTable(spark, Scratch(spark).path("result"), layout)
+def _output(spark: SparkSession, layout: Layout, key: Sequence[str]) -> BufferedTable:
+    return BufferedTable(spark, Scratch(spark).path("result"), layout, key)
+
+
+def _deliver_while_running(query: StreamingQuery, replay: Replay, deliveries: int) -> None:
+    """Let deliveries arrive, each once the running query has handled the last, and then stop the query."""
+    try:
+        for _ in range(deliveries):
+            replay.deliver()
+            # A poll that began before the delivery may report that there is nothing new; the next one can't.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def _follow(start: Callable[..., StreamingQuery], *replays: Replay) -> None:

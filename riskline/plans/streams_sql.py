@@ -9,10 +9,12 @@ from riskline.plans.inputs_sql import (
     SCORED_COLUMNS,
     VALID_LANDINGS,
     batch_features,
+    best_rows,
     daily_figures,
     scores,
     sessions,
 )
+from riskline.plans.scoring_sql import BACKFILL_SCORES
 
 _HOURLY_SCORES = scores(batch_features(ACCEPTED_MESSAGES, "batch_hour"))
 
@@ -20,9 +22,8 @@ STREAM_SCORE_PAYMENTS = f"SELECT {SCORED_COLUMNS} FROM ({_HOURLY_SCORES})"
 
 STREAM_SCORE_RESTART = f"{STREAM_SCORE_PAYMENTS} WHERE risk_score >= 75"
 
-_FEATURES_AS_OF_BATCH = f"""
-WITH accepted AS ({ACCEPTED_MESSAGES})
-SELECT *, {FIXED_FLAGS} FROM accepted JOIN (
+_WITH_WINDOWS_AS_OF_BATCH = f"""
+accepted JOIN (
     SELECT own.transaction_id, avg(seen.amount) AS avg_amount_30m,
         count(*) FILTER (seen.event_time >= own.event_time - INTERVAL 5 MINUTE) AS tx_count_5m,
         count(*) FILTER (seen.event_time >= own.event_time - INTERVAL 5 MINUTE AND seen.{FAILED}) AS failed_count_5m
@@ -31,8 +32,40 @@ SELECT *, {FIXED_FLAGS} FROM accepted JOIN (
     GROUP BY ALL
 ) USING (transaction_id)
 """
+_FEATURES_AS_OF_BATCH = f"""
+WITH accepted AS ({ACCEPTED_MESSAGES}) SELECT *, {FIXED_FLAGS} FROM {_WITH_WINDOWS_AS_OF_BATCH}
+"""
 STREAM_SCORE_EVENT_TIME = f"SELECT {SCORED_COLUMNS} FROM ({scores(_FEATURES_AS_OF_BATCH)})"
 
+_HISTORY_AS_OF_BATCH = f"""
+WITH accepted AS ({ACCEPTED_MESSAGES.replace("date_trunc('hour',", "time_bucket(INTERVAL 15 MINUTE,")})
+FROM {_WITH_WINDOWS_AS_OF_BATCH} LEFT JOIN (
+    SELECT own.transaction_id,
+        bool_and(own.country IS NOT NULL AND own.country IS DISTINCT FROM seen.country) AS is_new_country,
+        bool_and(own.device_id IS NOT NULL AND own.device_id IS DISTINCT FROM seen.device_id) AS is_new_device
+    FROM accepted own JOIN accepted seen
+        ON seen.user_id = own.user_id AND seen.batch_hour <= own.batch_hour AND seen.event_time < own.event_time
+    GROUP BY ALL
+) USING (transaction_id)
+"""
+STREAM_SCORE_WITH_HISTORY = f"SELECT {SCORED_COLUMNS} FROM ({scores(_HISTORY_AS_OF_BATCH)})"
+
+HOT_TABLE_LIFECYCLE = f"""
+WITH fresh AS ({BACKFILL_SCORES}),
+streamed AS (FROM scored_transactions UNION ALL {STREAM_SCORE_PAYMENTS}),
+compacted AS ({best_rows("FROM fresh UNION ALL FROM streamed ANTI JOIN fresh USING (transaction_id)")}),
+placed AS (
+    SELECT *, event_time::DATE AS event_date, event_date >= '2025-04-01' AS hot, event_date < '2025-04-02' AS archived
+    FROM compacted
+)
+SELECT event_date, count(*) FILTER (hot) AS hot_rows, count(*) FILTER (archived) AS archived_rows,
+    sum(if(hot, risk_score, 0))::BIGINT AS hot_score_sum,
+    sum(if(archived, risk_score, 0))::BIGINT AS archived_score_sum,
+    count(DISTINCT user_id) FILTER (archived) AS profile_rows, archived_rows AS profiled_transactions,
+    count(*) FILTER (archived AND risk_score >= 75) AS profiled_alerts
+FROM placed GROUP BY event_date
+"""
+
 STREAM_BATCH_COUNTS = f"""
 SELECT date_trunc('hour', message.received_at) AS batch_hour, count(*) AS received,
     count(*) FILTER (judged.late IS NULL) AS invalid,

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskline.functions.clock import shifted, utc_date
+from riskline.functions.clock import period_start, shifted, utc_date
+from riskline.operators.skew import narrowed
 from riskline.schemas import LONG, schema
 from riskline.session import default_settings
+from riskline.sources.buffered import BufferedTable
 from riskline.sources.files import Folder
 from riskline.sources.tables import Table
 
 # Keyword arguments of `DataStreamWriter.trigger`. None starts each batch as soon as the last one ends.
 Trigger = Mapping[str, Any] | None
 DRAIN: Trigger = {"availableNow": True}
+# What a stream can keep current by upserts.
+Target = Table | BufferedTable
 
 # State that is never evicted belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -82,11 +86,10 @@ class Journal:
         return rows if before is None else rows.where(f"batch_id < {before}")
 
 
-def read_around(table: Table, rows: DataFrame, offsets: tuple[int, int]) -> DataFrame:
-    """The part of `table` that holds everything within `offsets`, less than a day, of the times of `rows`.
+def read_around(table: Target, rows: DataFrame, offsets: tuple[int, int]) -> DataFrame:
+    """The part of `table` that holds all that is within `offsets`, less than a day, of a row of the same user.
 
-    Only the dates concerned are read, and of each only the stretch that `rows` span, so the work of a batch
-    doesn't grow with the table.
+    Only the dates concerned are read, and hardly anything but those users' rows around those times leaves the scan.
     """
     ends = [shifted("event_time", offset) for offset in offsets]
     stretches = (
@@ -98,4 +101,9 @@ def read_around(table: Table, rows: DataFrame, offsets: tuple[int, int]) -> Data
     within = (utc_date("event_time") == F.col("_date")) & F.expr("event_time BETWEEN _from AND _until")
     # One row per date, so the calendar bounds the broadcast.
     bounds = F.broadcast(table.spark.createDataFrame(stretches))
-    return table.read(stretches["_date"].to_pylist()).join(bounds, within, "left_semi")
+    nearby = table.read(stretches["_date"].to_pylist()).join(bounds, within, "left_semi")
+    # The reach of a row is no longer than a block, so it lies in the blocks of its two ends.
+    block_length = offsets[1] - offsets[0] + 1
+    end_blocks = F.array(*[period_start(end, block_length) for end in ends])
+    blocks = rows.select("user_id", F.explode(end_blocks).alias("_block"))
+    return narrowed(nearby.withColumn("_block", period_start("event_time", block_length)), blocks).drop("_block")

@@ -17,12 +17,13 @@ from riskline.functions.fields import is_successful, without_nan
 from riskline.operators.nearby import summarize_nearby
 from riskline.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, schema
 from riskline.sources.scratch import Scratch
-from riskline.sources.tables import FolderTable, Layout, Table
-from riskline.streaming.batches import Trigger, for_each_batch, read_around
+from riskline.sources.tables import FolderTable, Layout
+from riskline.streaming.batches import Target, Trigger, for_each_batch, read_around
 
 FOLLOWUP_WINDOW = 5 * MINUTE
 
 _EVENT = schema(transaction_id=TEXT, user_id=TEXT, event_time=TIMESTAMP)
+FOLLOWUP_KEY = tuple(_EVENT.names)
 FOLLOWUP_INPUT = (*_EVENT.names, "amount", "payment_status")
 _SUCCESSES = Layout(schema(_EVENT, amount=DOUBLE), cluster_by=())
 FOLLOWUPS = Layout(
@@ -31,7 +32,7 @@ FOLLOWUPS = Layout(
 
 
 def start_alert_followups(
-    alerts: DataFrame, scored: DataFrame, table: Table, checkpoint: str, trigger: Trigger = None
+    alerts: DataFrame, scored: DataFrame, table: Target, checkpoint: str, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep one row per alert, with or without follow-ups, in a `FOLLOWUPS` table."""
     successes = FolderTable(table.spark, f"{checkpoint}/successes", _SUCCESSES)
@@ -45,7 +46,7 @@ def start_alert_followups(
             affected, count = scratch.store_and_count(affected.distinct())
             if count:
                 nearby = read_around(successes, affected, (1, FOLLOWUP_WINDOW))
-                table.upsert(scratch.store(count_followups(affected, nearby, scratch)), _EVENT.names)
+                table.upsert(scratch.store(count_followups(affected, nearby, scratch)), FOLLOWUP_KEY)
 
     raised = alerts.selectExpr(*_EVENT.names, "double(NULL) AS amount", "true AS is_alert")
     succeeded = scored.where(is_successful()).selectExpr(*_EVENT.names, "amount", "false AS is_alert")

@@ -16,11 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from riskline.functions.clock import MINUTE, period_start
 from riskline.functions.fields import has_device, is_successful, is_valid, percentage
 from riskline.functions.rules import ALERT_THRESHOLD, is_alert
-from riskline.operators.dedup import first_per_key
 from riskline.operators.profiles import USER_DAY, daily_figures
 from riskline.schemas import BOOLEAN, DAILY_FIGURES, DOUBLE, LONG, TEXT, TIMESTAMP, schema
-from riskline.sources.tables import Layout, Table
-from riskline.streaming.batches import Journal, Trigger, cached, for_each_batch
+from riskline.sources.buffered import BufferedTable
+from riskline.sources.scratch import Scratch
+from riskline.sources.tables import BucketLayout, Layout
+from riskline.streaming.batches import Target, Trigger, for_each_batch
 
 RISK_WINDOW = 5 * MINUTE
 
@@ -29,6 +30,7 @@ RISK_WINDOW_INPUT = ("event_time", "country", "risk_score")
 LIVE_PROFILE_INPUT = ("user_id", "event_time", "country", "amount", "risk_score")
 REGISTRY_INPUT = ("ingest_id", "transaction_id", "user_id", "event_time", "device_id", "country", "payment_status")
 
+RISK_WINDOW_KEY = ("window_start", "country")
 RISK_WINDOWS = Layout(
     schema(
         window_start=TIMESTAMP,
@@ -39,7 +41,7 @@ RISK_WINDOWS = Layout(
         avg_risk_score=DOUBLE,
         max_risk_score=LONG,
     ),
-    cluster_by=("window_start", "country"),
+    cluster_by=RISK_WINDOW_KEY,
     time_column="window_start",
 )
 LIVE_PROFILES = Layout(DAILY_FIGURES, cluster_by=("user_id",), date_column="profile_date", time_column=None)
@@ -55,7 +57,7 @@ KNOWN_DEVICE = schema(
 
 
 def start_risk_windows(
-    scored: DataFrame, table: Table, checkpoint: str, trigger: Trigger = None, threshold: int = ALERT_THRESHOLD
+    scored: DataFrame, table: Target, checkpoint: str, trigger: Trigger = None, threshold: int = ALERT_THRESHOLD
 ) -> StreamingQuery:
     """Keep the dashboard's key figures per country and five-minute window in a `RISK_WINDOWS` table."""
     total, high_risk = F.count("*"), F.count_if(is_alert(threshold))
@@ -66,27 +68,23 @@ def start_risk_windows(
         F.avg("risk_score").alias("avg_risk_score"),
         F.max("risk_score").alias("max_risk_score"),
     )
-    return _upsert_changes(windows, table, ["window_start", "country"], checkpoint, trigger)
+    return _upsert_changes(windows, table, RISK_WINDOW_KEY, checkpoint, trigger)
 
 
 def start_live_profiles(
-    scored: DataFrame, table: Table, checkpoint: str, trigger: Trigger = None, threshold: int = ALERT_THRESHOLD
+    scored: DataFrame, table: Target, checkpoint: str, trigger: Trigger = None, threshold: int = ALERT_THRESHOLD
 ) -> StreamingQuery:
     """Keep the daily figures of every user in a `LIVE_PROFILES` table."""
     return _upsert_changes(daily_figures(scored, threshold), table, USER_DAY, checkpoint, trigger)
 
 
 class DeviceRegistry:
-    """The devices that each user is known by, kept at `path`.
-
-    The pairs that a batch changes lie all over the table, so rewriting them in place would rewrite all of
-    it. Each batch instead upserts by adding new versions of its pairs, and `read` takes the newest of each.
-    """
+    """The devices that each user is known by, kept at `path` as a table in buckets of users."""
 
     _KEY = ("user_id", "device_id")
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = Journal(spark, path, KNOWN_DEVICE)
+        self.table = BufferedTable(spark, path, BucketLayout(KNOWN_DEVICE, cluster_by=self._KEY), self._KEY)
 
     def start(self, landed: DataFrame, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
         """Follow a stream of landed payments. A late row with an earlier time corrects the first sighting."""
@@ -102,18 +100,18 @@ class DeviceRegistry:
                 F.bool_or(is_successful()).alias("ever_succeeded"),
             )
         )
-        return for_each_batch(pairs, self._versions.write, checkpoint, trigger, "update")
+        return _upsert_changes(pairs, self.table, self._KEY, checkpoint, trigger)
 
     def read(self) -> DataFrame:
         """One row per user and device, as of the last finished batch."""
-        return first_per_key(self._versions.read(), self._KEY, -F.col("batch_id")).drop("batch_id")
+        return self.table.read()
 
 
 def _upsert_changes(
-    totals: DataFrame, table: Table, key: Sequence[str], checkpoint: str, trigger: Trigger
+    totals: DataFrame, table: Target, key: Sequence[str], checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            table.upsert(changed, key)
+        with Scratch(table.spark) as scratch:
+            table.upsert(scratch.store(changed), key)
 
     return for_each_batch(totals, upsert, checkpoint, trigger, "update")

@@ -12,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskline.functions.fields import is_failed, without_nan
 from riskline.operators.sessions import SESSION_GAP, activity_spans, merge_spans
+from riskline.operators.skew import narrowed
 from riskline.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, schema
-from riskline.streaming.batches import Journal, Trigger, for_each_batch
+from riskline.sources.ledger import Ledger
+from riskline.streaming.batches import Trigger, for_each_batch
 
 SESSION_INPUT = ("user_id", "event_time", "payment_status", "risk_score", "amount")
 SESSION = schema(
@@ -32,7 +34,7 @@ class SessionTable:
 
     def __init__(self, spark: SparkSession, path: str, gap: int = SESSION_GAP):
         self.gap = gap
-        self._versions = Journal(spark, path, SESSION)
+        self._versions = Ledger(spark, path, SESSION)
 
     def start(self, scored: DataFrame, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
         """Follow a stream of scored payments. A late row may join two sessions into one."""
@@ -40,7 +42,7 @@ class SessionTable:
 
     def read(self) -> DataFrame:
         """One row per session, open ones included, as of the last finished batch."""
-        return _current(self._versions.read())
+        return _current(self._versions.read()).drop("batch_id")
 
     def process(self, scored: DataFrame, batch_id: int) -> None:
         """Handle one batch. It builds on earlier batches only, so it gives the same rows when replayed."""
@@ -58,7 +60,7 @@ class SessionTable:
         )
         in_reach = self._versions.read(before=batch_id).where(f"ended_at >= timestamp_micros({earliest - self.gap})")
         sessions = merge_spans(
-            fresh.unionByName(_current(in_reach), allowMissingColumns=True),
+            fresh.unionByName(_current(narrowed(in_reach, scored.select("user_id"))), allowMissingColumns=True),
             self.gap,
             transactions=F.sum("transactions"),
             failures=F.sum("failures"),
@@ -66,7 +68,7 @@ class SessionTable:
             total_amount=F.sum("total_amount"),
             is_fresh=F.bool_or("is_fresh"),
         )
-        self._versions.write(sessions.where("is_fresh"), batch_id)
+        self._versions.add(sessions.where("is_fresh"), batch_id, _current)
 
 
 def _current(versions: DataFrame) -> DataFrame:
@@ -76,5 +78,5 @@ def _current(versions: DataFrame) -> DataFrame:
     return (
         versions.withColumn("covered_until", covered_until)
         .where("covered_until IS NULL OR covered_until < started_at")
-        .selectExpr(*SESSION.names)
+        .drop("covered_until")
     )

@@ -17,13 +17,14 @@ from riskline.functions.rules import FAILURE_LIMIT, VELOCITY_LIMIT
 from riskline.operators.skew import with_group_totals
 from riskline.operators.trailing import COUNT_WINDOW
 from riskline.schemas import BOOLEAN, LONG, TEXT, TIMESTAMP, schema
-from riskline.sources.tables import FolderTable, Layout, Table
-from riskline.streaming.batches import Trigger, cached, for_each_batch, read_around
+from riskline.sources.tables import FolderTable, Layout
+from riskline.streaming.batches import Target, Trigger, cached, for_each_batch, read_around
 
 VELOCITY_INPUT = ("user_id", "transaction_id", "event_time", "payment_status")
+SIGNAL_KEY = ("user_id", "window_start")
 SIGNALS = Layout(
     schema(user_id=TEXT, window_start=TIMESTAMP, payments=LONG, failed_payments=LONG),
-    cluster_by=("user_id", "window_start"),
+    cluster_by=SIGNAL_KEY,
     time_column="window_start",
 )
 _SIGHTINGS = Layout(
@@ -31,7 +32,9 @@ _SIGHTINGS = Layout(
 )
 
 
-def start_velocity_signals(landed: DataFrame, table: Table, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+def start_velocity_signals(
+    landed: DataFrame, table: Target, checkpoint: str, trigger: Trigger = None
+) -> StreamingQuery:
     """Keep in a `SIGNALS` table the windows in which a user reaches the velocity or the failure limit."""
     sightings = FolderTable(table.spark, f"{checkpoint}/sightings", _SIGHTINGS)
 
@@ -40,7 +43,7 @@ def start_velocity_signals(landed: DataFrame, table: Table, checkpoint: str, tri
             nearby = read_around(sightings, batch, (-COUNT_WINDOW, COUNT_WINDOW))
             hours = _busy_hours(nearby.withColumn("is_fresh", F.col("batch_id") == batch_id))
             with cached(_signals(hours)) as signals:
-                table.upsert(signals, ["user_id", "window_start"])
+                table.upsert(signals, SIGNAL_KEY)
 
     return for_each_batch(landed.select(*VELOCITY_INPUT).where(is_valid()), process, checkpoint, trigger)
 

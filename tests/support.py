@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from importlib import import_module
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -135,6 +136,19 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def shuffled_rows(spark: SparkSession, totals: list[int]) -> Iterator[None]:
+    """Append to `totals` how many rows the jobs of the block wrote to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    totals.append(sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages))
+
+
 def equivalent_sql() -> dict[str, str]:
     """The DuckDB statement of every named query that has one."""
     modules = {name: import_module(f"{query.__module__}_sql") for name, query in named_queries().items()}

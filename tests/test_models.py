@@ -11,10 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskline.models import fraud, users
-from riskline.plans import learning
+from riskline.plans import learning, streams
 from riskline.plans.inputs_sql import CURRENT_PROFILES
 from riskline.schemas import LABEL, PROFILE, SCORED_PAYMENT
 from riskline.sources.datasets import read_table
+from riskline.sources.tables import FolderTable
+from riskline.streaming.serving import PREDICTIONS, ModelService
 from tests.support import START, assert_same_rows, at, by_key, column, data_dir, frame, run_sql, scored
 
 VERDICTS = """
@@ -199,3 +201,35 @@ def test_anomaly_scores_are_null_without_an_inverse(spark, past_days):
     scored_days = users.unusual_days(frame(spark, PROFILE, [*past, profile("u1", 0)]), learning.PROFILE_SPLIT)
 
     assert scored_days.select("anomaly_score", "is_anomaly").collect() == [(None, None)]
+
+
+def test_the_served_model_beats_the_rules(spark):
+    predicted = streams.retrain_and_serve_model(spark, data_dir("sf0.1")).toArrow().to_pandas()
+    scores = "SELECT transaction_id, max(risk_score) AS score FROM scored_transactions GROUP BY 1"
+    later = table(f"{scores} HAVING min(event_time) >= '2025-03-10'", "sf0.1")
+    judged = predicted.merge(table(VERDICTS, "sf0.1")).merge(later)
+
+    assert sorted(predicted.transaction_id) == sorted(later.transaction_id)
+    by_model, by_rules = (area_under_curve(judged[name], judged.is_fraud) for name in ("fraud_probability", "score"))
+    assert by_model > max(0.85, by_rules)
+
+
+def test_a_version_learns_only_from_what_was_known_and_scores_each_payment_once(spark, tmp_path):
+    verdicts = [label(0, "fraud", True), label(1, "honest", False) | {"labeled_at": at(hours=12)}]
+    verdicts.append(label(2, "fraud", False) | {"labeled_at": at(days=9)})
+    schedule = [at(days=1).date(), at(days=2).date()]
+    batches = [
+        [scored("fraud", country="JP"), scored("honest"), scored("at midnight", event_time=at(hours=12))],
+        [scored(name, event_time=at(days=2), country=code) for name, code in [("a", "JP"), ("b", "VN"), ("fraud", "")]],
+    ]
+    predictions = FolderTable(spark, f"{tmp_path}/predictions", PREDICTIONS)
+    places = f"{tmp_path}/models", predictions, f"{tmp_path}/checkpoint"
+    for number in (0, 1, 1):
+        service = ModelService(lambda: frame(spark, LABEL, verdicts), schedule, *places)
+        service.process(frame(spark, SCORED_PAYMENT, batches[number]), number)
+
+    found = {name: tuple(row.values())[2:] for name, row in by_key(predictions.read()).items()}
+
+    assert found.pop("at midnight") == (schedule[0], 1, 1, None)
+    assert {name: row[:3] for name, row in found.items()} == dict.fromkeys("ab", (schedule[1], 2, 1))
+    assert found["a"][3] > 0.5 > found["b"][3]

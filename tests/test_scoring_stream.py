@@ -23,6 +23,7 @@ from tests.support import (
     message,
     payment,
     records,
+    shuffled_rows,
     write_tables,
 )
 
@@ -227,3 +228,17 @@ def test_the_live_job_agrees_with_the_reproducible_one_where_resends_are_identic
 
     assert column(live) == ["clock", "resent", "timely", *ALERTS]
     assert_same_rows(live, stream_score_payments(spark, folder))
+
+
+def test_the_rows_that_a_batch_shuffles_do_not_grow_with_the_ids_before_it(splitting, checkpoint):
+    gate, shuffled = PaymentGate(splitting, checkpoint), []
+    for number in range(9):
+        ids = [f"{number}-{place}" for place in range(300)] + ["0-0"] * 100
+        batch = frame(splitting, MESSAGE, [message(place, payment(name)) for place, name in enumerate(ids)])
+        with shuffled_rows(splitting, shuffled):
+            admission = gate.admit(batch, number)
+        gate.close(admission)
+        assert admission.measures["accepted"] == 300
+
+    assert 300 <= shuffled[1] and max(shuffled[2:]) <= 1.02 * shuffled[1]
+    assert gate.state_before(9).where("user_id IS NOT NULL").count() == 600

@@ -32,7 +32,7 @@ from riskline.sources.scratch import Scratch
 ORDER = 3
 BACKOFF = 0.4
 
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 6 << 20
 _PARTITION_WORDS = 1_000_000
 _LEAST_PARTITION_WORDS = 10_000
 # Within its partition an n-gram is known by this much of its hash, so fewer than one in 10 ** 8 meets another.
@@ -147,6 +147,7 @@ def _scored(shards: DataFrame, counts: NgramCounts, backoff: float, scratch: Scr
         scores = _Shard(shard, 0).scores(_unpacked(in_order, count_bytes)[0], order, n_words, backoff, leave_out)
         return pa.table({"doc_id": shard["doc_ids"][0].values, **scores})
 
+    # The longest n-grams have the largest shuffle, so they go while the least is stored.
     joined = [
         scratch.store(
             _exploded(shards, length, counts.partitions)
@@ -155,7 +156,7 @@ def _scored(shards: DataFrame, counts: NgramCounts, backoff: float, scratch: Scr
             .cogroup(table.groupBy("partition"))
             .applyInArrow(join, "shard long, partition long, counts binary")
         ).withColumn("length", F.lit(length))
-        for length, table in enumerate(counts.tables, 1)
+        for length, table in reversed(list(enumerate(counts.tables, 1)))
     ]
     by_shard = shards.groupBy("shard").cogroup(reduce(DataFrame.union, joined).groupBy("shard"))
     perplexity = F.pow(10, -F.try_divide("log10_score", "n_words")).alias("perplexity")
@@ -190,8 +191,8 @@ class _Shard:
         self.hashes = np.frombuffer(rows["vocabulary"][row].as_py(), np.uint64)[codes]
         self.lengths = rows["lengths"][row].values.to_numpy()
         bounds = bounds_of(self.lengths)
-        self.doc = owners(bounds)
-        self.place = np.arange(len(codes)) - bounds[self.doc]
+        self.doc = owners(bounds).astype(np.int32)
+        self.place = (np.arange(len(codes)) - bounds[self.doc]).astype(np.int32)
 
     def ngrams(self, length: int) -> np.ndarray:
         """The hash of the n-gram that ends in each word with enough words before it."""
@@ -204,17 +205,9 @@ class _Shard:
         """Columns of scores per document, given the counts of the distinct n-grams by length, then by hash."""
         docs = len(self.lengths)
         context = np.maximum(n_words - leave_out * self.lengths, 1)[self.doc]
-        ratio, used = 1 / context, np.zeros_like(context)
+        ratio, used = 1 / context, np.zeros_like(self.doc)
         for length in range(1, order + 1):
-            ends = self.place >= length - 1
-            distinct, which = np.unique(self.ngrams(length), return_inverse=True)
-            count = np.zeros_like(context)
-            count[ends], joined = joined[which], joined[len(distinct) :]
-            if leave_out:
-                counted = count > 0
-                pairs = self.doc[counted] * len(distinct) + which[counted[ends]]
-                _, pair, in_own_doc = np.unique(pairs, return_inverse=True, return_counts=True)
-                count[counted] -= in_own_doc[pair]
+            count, joined = self._counts(length, joined, leave_out)
             known = (count > 0) & (context > 0)
             np.divide(count, context, out=ratio, where=known)
             used[known] = length
@@ -228,6 +221,25 @@ class _Shard:
             "n_by_order": lists(by_order, np.arange(docs + 1) * (order + 1)),
         }
 
+    def _counts(self, length: int, joined: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The count of the n-gram that ends in each word, and what is left of `joined` for longer n-grams."""
+        ngrams = self.ngrams(length)
+        by_hash = np.argsort(ngrams)
+        ngrams.sort()
+        which = np.zeros(len(ngrams), np.int32)
+        np.cumsum(ngrams[1:] != ngrams[:-1], out=which[1:])
+        distinct = int(which.max(initial=-1)) + 1
+        counted = (joined[:distinct] > 0)[which]
+        ends, which = np.flatnonzero(self.place >= length - 1)[by_hash[counted]], which[counted]
+        count = np.zeros(len(self.doc), np.int64)
+        count[ends] = joined[which]
+        if leave_out:
+            pairs = self.doc[ends].astype(np.int64) * distinct + which
+            by_pair = np.argsort(pairs)
+            in_own_doc = np.diff(np.flatnonzero(np.diff(pairs[by_pair], prepend=-1)), append=len(pairs))
+            count[ends[by_pair]] -= np.repeat(in_own_doc, in_own_doc)
+        return count, joined[distinct:]
+
 
 def _packed(numbers: np.ndarray, width: int, bounds: np.ndarray) -> pa.Array:
     """The low `width` bytes of the numbers, as one binary value between each two bounds."""

@@ -71,7 +71,7 @@ def test_a_model_scores_other_documents(spark, texts):
 
 def test_a_case_by_hand_with_odd_ids_and_extra_columns(spark):
     counts = count_ngrams(documents(spark, ["a b a c"]), order=2)
-    docs = with_clashing_columns(rows_of(spark, [(None, "A b, c z"), (1, "A b, c z"), (1, "A b, c z")]), "shard", "n_words")
+    docs = with_clashing_columns(rows_of(spark, [(doc_id, "A b, c z") for doc_id in (None, 1, 1)]), "shard", "n_words")
 
     rows = records(score_documents(docs, counts))
 

@@ -31,7 +31,7 @@ def profile(texts, dimensions):
     for text in texts:
         folded = re.sub(" +", " ", "".join(letter.lower()[0] if letter.isalpha() else " " for letter in f" {text} "))
         counts.update(zip(folded, folded[1:], folded[2:]))
-    return sum(round(4 * count**0.5) * vector(a, 2) * vector(b, 1) * vector(c, 0) for (a, b, c), count in counts.items())
+    return sum(round(4 * n**0.5) * vector(a, 2) * vector(b, 1) * vector(c, 0) for (a, b, c), n in counts.items())
 
 
 @pytest.fixture(scope="module")

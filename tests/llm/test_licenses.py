@@ -22,7 +22,8 @@ def test_every_notice_is_found_inside_other_text(spark):
 
 
 def test_names_are_found_at_every_place_and_only_word_for_word(spark):
-    texts = ["MIT-license, cc cc by by; mit\nlicense", "mit a license, license mit, accby", "x " * 200_000 + "cc by " * 3000]
+    texts = ["MIT-license, cc cc by by; mit\nlicense", "mit a license, license mit, accby"]
+    texts.append("x " * 200_000 + "cc by " * 3000)
 
     first, second, long = scanned(spark, texts)
 

@@ -41,7 +41,8 @@ def test_the_trie_finds_exactly_its_keys(keys):
 
     found = DoubleArrayTrie.build(values).prefixes(np.frombuffer(data, np.uint8), starts, starts * 0 + len(data))
 
-    assert set(zip(*found)) == {(at, len(key), values[key]) for key in keys for at in starts if data.startswith(key, at)}
+    expected = {(at, len(key), values[key]) for key in keys for at in starts if data.startswith(key, at)}
+    assert set(zip(*found)) == expected
 
 
 def test_ids_are_those_of_sentencepiece_for_a_unigram_model(spark, tmp_path):

@@ -94,7 +94,8 @@ def test_the_key_alone_undoes_them(spark):
 
 def test_what_fails_validation_stays(spark):
     texts = [*ODD_TEXTS, "4111111111111112", "256.1.1.1", "1.2.3.4.5", "2023-02-29", "666-12-3456", "CC BY 4.0"]
-    texts += ["GB83 WEST 1234 5698 7654 32", "commit " + "ab12" * 10, "x4111111111111111", "9" * 5000, "a@b", "@" * 5000]
+    texts += ["GB83 WEST 1234 5698 7654 32", "commit " + "ab12" * 10, "x4111111111111111", "a@b"]
+    texts += ["9" * 5000, "@" * 5000]
     assert replaced(spark, texts) == texts
 
 

@@ -28,7 +28,8 @@ def revisit(name, url, minute, *headers) -> bytes:
 
 
 def resolved(spark, raw):
-    parsed = parse_records(with_clashing_columns(frame(spark, "record binary", [{"record": one} for one in raw]), "head"))
+    rows = frame(spark, "record binary", [{"record": one} for one in raw])
+    parsed = parse_records(with_clashing_columns(rows, "head"))
     return resolve_revisits(with_clashing_columns(parsed, "url", "at", "outcome"))
 
 
@@ -52,7 +53,7 @@ def test_a_revisit_gets_the_payload_and_refreshed_headers(spark):
     payload = b"\xff\xfe\r\n\r\n" + "é".encode() * 1_000_000
     old = ["Content-Type: text/html;\r\n charset=é", 'etag: "1"', "Vary: A", "Vary: B", "Content-Length: 9"]
     new = ['ETag: "1"', "Vary: C", "Content-Length: 0", "Set-Cookie: x", "Date: today"]
-    raw = [response("full", "http://a.test/", 0, *old, payload=payload), revisit("again", "https://www.A.test#x", 5, *new)]
+    raw = [response("full", "http://a.test/", 0, *old, payload=payload), revisit("r", "https://www.A.test#x", 5, *new)]
 
     (row,) = records(resolved(spark, raw))
 

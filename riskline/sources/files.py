@@ -37,13 +37,14 @@ class Folder:
         self.file_system.mkdirs(self.hadoop_path)
         return self
 
+    def names(self, pattern: str) -> list[str]:
+        """The last names of the paths below this folder that match a glob pattern."""
+        statuses = self.file_system.globStatus((self / pattern).hadoop_path)
+        return [statuses[index].getPath().getName() for index in range(len(statuses))]
+
     def parts(self, column: str) -> list[str]:
         """The values V of the subfolders named `column=V`."""
-        if not self.exists():
-            return []
-        statuses = self.file_system.listStatus(self.hadoop_path)
-        names = (statuses[index].getPath().getName() for index in range(len(statuses)))
-        return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
+        return [name.partition("=")[2] for name in self.names(f"{column}=*")]
 
     def numbered_parts(self, column: str) -> list[int]:
         """The numbers N of the subfolders named `column=N`, ascending."""

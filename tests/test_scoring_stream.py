@@ -5,6 +5,7 @@ import json
 import pytest
 
 from riskline.jobs.outputs import ScoreCounts
+from riskline.operators.skew import narrowed
 from riskline.plans.streams import stream_score_live_topic, stream_score_payments
 from riskline.schemas import MESSAGE
 from riskline.sources.topics import FolderTopic
@@ -23,7 +24,6 @@ from tests.support import (
     message,
     payment,
     records,
-    shuffled_rows,
     write_tables,
 )
 
@@ -230,15 +230,20 @@ def test_the_live_job_agrees_with_the_reproducible_one_where_resends_are_identic
     assert_same_rows(live, stream_score_payments(spark, folder))
 
 
-def test_the_rows_that_a_batch_shuffles_do_not_grow_with_the_ids_before_it(splitting, checkpoint):
-    gate, shuffled = PaymentGate(splitting, checkpoint), []
-    for number in range(9):
+def test_of_all_earlier_ids_a_batch_joins_only_those_that_it_repeats(splitting, checkpoint, monkeypatch):
+    gate, joined = PaymentGate(splitting, checkpoint), []
+
+    def recorded(earlier, wanted):
+        joined.append(column(passed := narrowed(earlier, wanted)))
+        return passed
+
+    monkeypatch.setattr("riskline.streaming.gate.narrowed", recorded)
+    for number in range(7):
         ids = [f"{number}-{place}" for place in range(300)] + ["0-0"] * 100
         batch = frame(splitting, MESSAGE, [message(place, payment(name)) for place, name in enumerate(ids)])
-        with shuffled_rows(splitting, shuffled):
-            admission = gate.admit(batch, number)
+        admission = gate.admit(batch, number)
         gate.close(admission)
         assert admission.measures["accepted"] == 300
 
-    assert 300 <= shuffled[1] and max(shuffled[2:]) <= 1.02 * shuffled[1]
-    assert gate.state_before(9).where("user_id IS NOT NULL").count() == 600
+    assert joined == [[]] + [["0-0"]] * 6
+    assert gate.state_before(7).where("user_id IS NOT NULL").count() == 900

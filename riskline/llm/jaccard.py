@@ -32,6 +32,7 @@ from riskline.llm.words import WHITE_SPACE, Words, extended, words_left
 from riskline.llm.workspace import kept, workspace
 from riskline.operators.graph import connected_components
 from riskline.operators.skew import fits_broadcast, lookup_join, with_group_totals
+from riskline.session import default_settings
 from riskline.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
@@ -41,6 +42,8 @@ BLOCK_SETS = 256
 BLOCK_SHINGLES = 128_000
 
 _CHUNK_BYTES = 2 << 20
+# The join's aggregations fill the heap, and batches on their way to Python would lie beside it several times over.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_CHUNK_BYTES * 7 // 8)}
 _FINGERPRINT = ["high", "low"]
 
 
@@ -126,7 +129,8 @@ class _Join:
         self.shingle_words = shingle_words
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)
         self.scratch = scratch
-        self.members, self.sets = self._distinct_sets()
+        with default_settings(docs.sparkSession, _BATCH_SETTINGS):
+            self.members, self.sets = self._distinct_sets()
 
     def _distinct_sets(self) -> tuple[DataFrame, DataFrame]:
         """The `JaccardJoin.members`, and those sets that may have a link: `set_id`, `doc_id`, `size`, `shingles`.

@@ -31,7 +31,7 @@ from riskline.llm.batches import bounds_of, lists, run_totals, struct, text_func
 from riskline.llm.words import WHITE_SPACE, Words, extended, words_left
 from riskline.llm.workspace import kept, workspace
 from riskline.operators.graph import connected_components
-from riskline.operators.skew import fits_broadcast, lookup_join, with_group_totals
+from riskline.operators.skew import fits_broadcast, lookup_join
 from riskline.session import default_settings
 from riskline.sources.scratch import Scratch
 
@@ -96,7 +96,8 @@ def near_duplicate_groups(
         to_leaders = blocks.where("follows_leader").selectExpr("doc_id AS node", "leader.doc_id AS other")
         edges = join.of_blocks(blocks, set_blocks.spanning_edges, "node long, other long").union(to_leaders)
         components = scratch.store(connected_components(edges, scratch))
-        least_ids = with_group_totals(components, ["component"], least_id=F.min("node"))
+        least_ids = scratch.store(components.groupBy("component").agg(F.min("node").alias("least_id")))
+        least_ids = scratch.store(lookup_join(components, least_ids, ["component"]).drop("component"))
         labelled = lookup_join(join.members.withColumnRenamed("representative_id", "node"), least_ids, ["node"], "left")
         return kept(labelled.selectExpr("doc_id", "n_shingles", "coalesce(least_id, node) AS component_id"))
 
@@ -175,7 +176,8 @@ class _Join:
         """The sets that share a prefix token, without shingles but with `prefix`, `leader` and `n_blocks`.
 
         A set belongs to the family of its longest index list. The leader is the set that has the
-        list's token earliest, and so the fewest shingles that are rare in the family.
+        list's token earliest, and so the fewest shingles that are rare in the family. Lists and families
+        are measured by aggregates that are joined back, since a window would gather each in one task.
         """
         tokens = self.sets.select("set_id", F.explode("shingles").alias("token"))
         frequencies = tokens.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
@@ -186,9 +188,9 @@ class _Join:
             .join(self.sets.drop("shingles"), "set_id")
             .where(self._reaches("remaining", "size"))
         )
+        shared_lists = prefixes.groupBy("token").agg(F.count("*").alias("entries")).where("entries > 1")
         listed = self.scratch.store(
-            with_group_totals(prefixes, ["token"], entries=F.count("*"))
-            .where("entries > 1")
+            lookup_join(prefixes, self.scratch.store(shared_lists), ["token"])
             .groupBy("set_id", "doc_id", "size")
             .agg(
                 F.max(F.struct("entries", "token"))["token"].alias("family"),
@@ -196,12 +198,12 @@ class _Join:
                 F.collect_list(F.struct("token", "remaining")).alias("prefix"),
             )
         )
-        return with_group_totals(
-            listed,
-            ["family"],
-            leader=F.min(F.struct((F.col("size") - F.col("remaining")).alias("position"), "doc_id", "set_id")),
-            n_blocks=F.sum(F.greatest(F.lit(1 / BLOCK_SETS), F.col("size") / BLOCK_SHINGLES).cast("decimal(18, 9)")),
-        ).select("set_id", "doc_id", "size", "prefix", "leader", F.ceil("n_blocks").cast("long").alias("n_blocks"))
+        share_of_block = F.greatest(F.lit(1 / BLOCK_SETS), F.col("size") / BLOCK_SHINGLES).cast("decimal(18, 9)")
+        families = listed.groupBy("family").agg(
+            F.min(F.struct(F.expr("size - remaining AS position"), "doc_id", "set_id")).alias("leader"),
+            F.ceil(F.sum(share_of_block)).cast("long").alias("n_blocks"),
+        )
+        return lookup_join(listed, self.scratch.store(families), ["family"]).drop("family", "remaining")
 
     def compared_with_leaders(self, families: DataFrame) -> DataFrame:
         """Add `follows_leader`: whether a set's family has several blocks and the set links with its leader."""

@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskline.llm.workspace import kept
+from riskline.operators.skew import join_small
+
 TURNS_PER_PART = 256
 
 _KINDS = ("message", "delta", "edit", "regenerate", "delete")
@@ -87,7 +90,9 @@ class ChatTemplate:
 def format_conversations(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """A row per part of a conversation: `conv_id`, `part`, `n_turns`, the rendered `text` and its `loss_spans`.
+    """A row per part of a conversation: `conv_id`, `part`, `n_turns`, `text`, its `loss_spans` and `is_whole`.
+
+    `is_whole` says that the conversation has no other part, which a first scan of the ids and turns finds out.
 
     Messages stand in the order of their turns, those without a turn last, and then of role and text. A message
     has the last role that an event gave it. Null roles and texts are empty, and a null id is an id like any other.
@@ -106,16 +111,26 @@ def format_conversations(
         .select(*numbers, "message_id", "kind", F.make_valid_utf8("text").alias("text"), "role")
         .selectExpr("conv_id", f"turn div {turns_per_part} AS part", "* EXCEPT (conv_id)")
     )
-    ordered = log.repartition("conv_id", "part").sortWithinPartitions(*map(F.asc_nulls_last, log.columns))
-    return _map_rows(ordered, fold_and_render, _FORMATTED)
+    # Unlike an id, its hash is never null, and so always joins.
+    keyed = log.withColumn("conversation", F.xxhash64("conv_id"))
+    is_cut = F.expr("min(part) < max(part) OR count(part) BETWEEN 1 AND count(1) - 1 AS is_cut")
+    cut = kept(keyed.groupBy("conversation").agg(is_cut).where("is_cut").select("conversation"))
+
+    def formatted(is_whole: bool) -> DataFrame:
+        chosen = join_small(keyed, cut, ["conversation"], "left_anti" if is_whole else "left_semi").select(log.columns)
+        ordered = chosen.repartition("conv_id", "part").sortWithinPartitions(*map(F.asc_nulls_last, log.columns))
+        return _map_rows(ordered, fold_and_render, _FORMATTED).withColumn("is_whole", F.lit(is_whole))
+
+    # As two branches, so that a filter on `is_whole` folds only the conversations that it keeps.
+    return formatted(True).union(formatted(False))
 
 
 def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Digests of what can be read back from `format_conversations`, to hold against the source of the log.
 
     Per `conv_id`: `n_turns`; `turns_sha256` of each role and text, each followed by a line break; `loss_chars`
-    and `loss_sha256` of the unescaped text under the loss mask; and `formatted_chars`. A digest is sequential,
-    so a conversation's parts stream through one task, which holds one at a time.
+    and `loss_sha256` of the unescaped text under the loss mask; and `formatted_chars`. Whole conversations are
+    read where they lie. A digest is sequential, so the parts of another stream through one task, one at a time.
     """
 
     def read_back(parts: Iterator[tuple]) -> Iterator[tuple]:
@@ -131,7 +146,8 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
                 loss_chars, formatted_chars = loss_chars + len(learned), formatted_chars + len(text)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    parts = formatted.where("NOT is_whole").repartition("conv_id")
+    ordered = formatted.where("is_whole").union(parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part")))
     return _map_rows(ordered.select("conv_id", "text", "loss_spans"), read_back, _DIGESTS)
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from riskline.llm.chat import ChatTemplate, audit_conversations, format_conversations
 from tests.llm.corpus import with_clashing_columns
-from tests.support import frame, records
+from tests.support import by_key, frame, records
 
 FIELDS = ("conv_id", "seq", "turn", "message_id", "kind", "role", "text")
 EVENT = "conv_id long, seq long, turn long, message_id string, kind string, role string, text string"
@@ -100,3 +100,18 @@ def test_a_long_conversation_is_cut_into_parts_that_read_back_as_one(spark):
             "formatted_chars": len(TEMPLATE.render(turn[1:] for turn in turns)[0]),
         }
     ]
+
+
+def test_only_conversations_of_several_parts_are_shuffled_again_to_be_read_back(either):
+    turns = {1: [0, 1], 2: [0, 2], 3: [4, 5], 4: [None], 5: [1, None], None: [0, 1, 2, 3]}
+    events = [(conv_id, 0, turn, "m", "message", "user", f"t{turn}") for conv_id in turns for turn in turns[conv_id]]
+
+    formatted = format_conversations(log(either, events), turns_per_part=2)
+    audited = audit_conversations(formatted)
+
+    assert {row["conv_id"] for row in records(formatted) if row["is_whole"]} == {1, 3, 4}
+    in_larger_parts = audit_conversations(format_conversations(log(either, events)))
+    assert by_key(audited, "conv_id") == by_key(in_larger_parts, "conv_id")
+    assert sorted(row["n_turns"] for row in records(audited)) == sorted(map(len, turns.values()))
+    # One fold of the whole conversations, one of the others, and the reading.
+    assert audited._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 3

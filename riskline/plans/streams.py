@@ -1,6 +1,6 @@
 """Named queries that replay a table through a streaming job and return what the job wrote.
 
-Except for the endless jobs, each query is resumed from its checkpoint for every delivery.
+The scoring jobs keep running between deliveries. The others are resumed from their checkpoint for each.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from riskline.streaming.batches import DRAIN
 from riskline.streaming.drill import score_with_stop
 from riskline.streaming.followups import FOLLOWUP_INPUT, FOLLOWUP_KEY, FOLLOWUPS, start_alert_followups
 from riskline.streaming.ingest import RAW_MESSAGE, DeduplicationStream, start_landing
-from riskline.streaming.replay import Replay, run_replay
+from riskline.streaming.replay import Replay, run_batches, run_replay
 from riskline.streaming.scoring import ScoringStream
 from riskline.streaming.serving import PREDICTIONS, ModelService
 from riskline.streaming.sessions import SESSION_INPUT, SessionTable
@@ -115,7 +115,7 @@ def hot_table_lifecycle(spark: SparkSession, data_dir: str, nights: Sequence[dat
     hot.append(read_table(spark, data_dir, "scored_transactions"))
     stream = ScoringStream(spark, tables, scratch.path("checkpoint"))
     with _hourly_messages(spark, data_dir) as replay:
-        run_replay(stream.start, stream.checkpoint, replay)
+        run_batches(stream.process, stream.checkpoint, replay)
     with Scratch(spark) as passing:
         merge_scores(hot, score_landed(read_table(spark, data_dir, "raw_payments"), passing), passing)
     compact(hot)
@@ -276,5 +276,5 @@ def _score_hourly(
     tables = score_tables(spark, scratch)
     stream = ScoringStream(spark, tables, scratch.path("checkpoint"), trailing_windows=trailing_windows)
     with _hourly_messages(spark, data_dir) as replay:
-        run_replay(stream.start, stream.checkpoint, replay)
+        run_batches(stream.process, stream.checkpoint, replay)
     return stream, tables

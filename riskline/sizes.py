@@ -64,5 +64,10 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _LEAST_SPLIT_BYTES else rows
 
 
+def gathered_if_tiny(rows: DataFrame) -> DataFrame:
+    """The rows in one partition if they come from less than a split, so that grouping them needs no shuffle."""
+    return rows.coalesce(1) if is_small(rows) and input_bytes(rows) < _LEAST_SPLIT_BYTES else rows
+
+
 def _size_of(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from riskline.session import default_settings
 from riskline.sources.files import write_settings
 from riskline.sources.scratch import Scratch
 from riskline.sources.topics import SegmentLog
-from riskline.streaming.batches import DRAIN
+from riskline.streaming.batches import DRAIN, for_each_batch
 
 _STAGING_SETTINGS = {
     # A task that can keep one file open per delivery needn't sort its rows by delivery first.
@@ -81,3 +82,23 @@ def run_replay(start: Callable[..., StreamingQuery], checkpoint: str, *replays:
         for replay in replays:
             replay.deliver()
         start(*[replay.log.stream(checkpoint) for replay in replays], trigger=DRAIN).awaitTermination()
+
+
+def run_batches(process: Callable[[DataFrame, int], Any], checkpoint: str, replay: Replay) -> None:
+    """Like `run_replay` for a function of batches, but with a query that keeps running between deliveries.
+
+    Each batch ends by letting the next delivery arrive. The query looks for files only between its batches, so it
+    never sees half a delivery. An empty one makes no batch, and the query is then resumed for those that follow.
+    """
+
+    def process_and_deliver(rows: DataFrame, batch_id: int) -> None:
+        process(rows, batch_id)
+        replay.deliver()
+
+    while replay.pending:
+        replay.deliver()
+        query = for_each_batch(replay.log.stream(checkpoint), process_and_deliver, checkpoint, trigger=None)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()

@@ -2,7 +2,8 @@
 
 The rules read the activity features (`avg_amount_30m` with `is_amount_spike`, `tx_count_5m`, `failed_count_5m`)
 and two flags (`is_new_country`, `is_new_device`). Each set comes in a cheap and in a faithful form.
-All functions take one row per valid payment and scan it more than once, so it should be stored.
+All functions take one row per valid payment and scan it more than once, so it should be stored. One scan
+is saved by giving the `amounts` of any rows that include the payments, such as those from before deduplication.
 """
 
 from __future__ import annotations
@@ -29,14 +30,16 @@ HOME_COUNTRY = "VN"
 NEW_DEVICE_SUFFIX = "99"
 
 
-def with_batch_activity(payments: DataFrame, period: int | None = None) -> DataFrame:
+def with_batch_activity(
+    payments: DataFrame, period: int | None = None, amounts: ExactAmounts | None = None
+) -> DataFrame:
     """Add the activity features over all of the user's payments in the same batch, later ones included.
 
     A batch is a UTC-aligned `period` of event time or, without one, the whole DataFrame.
     """
     if period:
         payments = payments.withColumn("_batch", period_start("event_time", period))
-    amounts = ExactAmounts.of(payments)
+    amounts = amounts or ExactAmounts.of(payments)
     totals = {f"_total{term}": F.sum(term) for term in amounts.terms}
     totalled = with_group_totals(
         amounts.with_terms(payments),
@@ -48,9 +51,9 @@ def with_batch_activity(payments: DataFrame, period: int | None = None) -> DataF
     return totalled.withColumns(amounts.features("_total{}".format)).drop("_batch", *amounts.terms, *totals)
 
 
-def with_trailing_activity(payments: DataFrame) -> DataFrame:
+def with_trailing_activity(payments: DataFrame, amounts: ExactAmounts | None = None) -> DataFrame:
     """Add the activity features over the user's last 30 and 5 minutes, both ends included."""
-    amounts = ExactAmounts.of(payments)
+    amounts = amounts or ExactAmounts.of(payments)
     from_frames, from_running_totals = _trailing_forms(amounts)
     if _are_all_quiet(payments, amounts):
         return on_timelines(payments, from_frames)
@@ -71,9 +74,9 @@ def with_fixed_flags(
     )
 
 
-def with_activity_and_novelty(payments: DataFrame) -> DataFrame:
+def with_activity_and_novelty(payments: DataFrame, amounts: ExactAmounts | None = None) -> DataFrame:
     """Add the trailing activity features, and the two flags from the user's own strictly earlier payments."""
-    amounts = ExactAmounts.of(payments)
+    amounts = amounts or ExactAmounts.of(payments)
     from_frames, from_running_totals = _trailing_forms(amounts)
     if _are_all_quiet(payments, amounts):
         return on_timelines(payments, novelty.flags_from_windows, from_frames)

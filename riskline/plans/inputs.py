@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskline.jobs.outputs import ScoreTables
 from riskline.operators.dedup import reusable_payments
+from riskline.operators.exact import ExactAmounts
 from riskline.operators.tiers import full_history
 from riskline.schemas import PAYMENT_FIELDS
 from riskline.sources.datasets import read_table
@@ -23,6 +24,11 @@ def payments(spark: SparkSession, data_dir: str, fields: Sequence[str] = PAYMENT
     return reusable_payments(read_table(spark, data_dir, "raw_payments"), Scratch(spark), fields)
 
 
+def landed_amounts(spark: SparkSession, data_dir: str) -> ExactAmounts:
+    """What exact sums over the `payments` need, from a scan of one column that doesn't deduplicate them."""
+    return ExactAmounts.of(read_table(spark, data_dir, "raw_payments"))
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored rows of the hot table and of the archive, each date from one of them."""
     hot = read_table(spark, data_dir, "scored_transactions")

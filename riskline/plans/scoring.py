@@ -12,7 +12,7 @@ from riskline.functions.clock import DAY, utc_date
 from riskline.jobs.backfill import backfill, recover_late, replay_log
 from riskline.operators import features
 from riskline.operators.scoring import SCORE_COLUMNS, score_by_history, score_by_window
-from riskline.plans.inputs import RUN_TIME, payments, score_tables
+from riskline.plans.inputs import RUN_TIME, landed_amounts, payments, score_tables
 from riskline.schemas import REQUIRED_FIELDS
 from riskline.sources.datasets import read_table
 from riskline.sources.scratch import Scratch
@@ -33,7 +33,7 @@ def backfill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five rule inputs behind each score of `backfill_scores`, which the scored table doesn't keep."""
     rows = payments(spark, data_dir, (*_ACTIVITY_FIELDS, "country", "device_id"))
-    return features.with_fixed_flags(features.with_batch_activity(rows, DAY)).select(
+    return features.with_fixed_flags(features.with_batch_activity(rows, DAY, landed_amounts(spark, data_dir))).select(
         "transaction_id",
         "user_id",
         utc_date("event_time").alias("batch_date"),
@@ -46,7 +46,8 @@ def batch_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's mean amount over its user's last 30 minutes, and payments and failures over the last 5."""
     rows = payments(spark, data_dir, _ACTIVITY_FIELDS)
-    return features.with_trailing_activity(rows).select(*REQUIRED_FIELDS, *_ACTIVITY_FEATURES)
+    featured = features.with_trailing_activity(rows, landed_amounts(spark, data_dir))
+    return featured.select(*REQUIRED_FIELDS, *_ACTIVITY_FEATURES)
 
 
 def first_seen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +58,12 @@ def first_seen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed payments scored on trailing time windows."""
-    return score_by_window(payments(spark, data_dir))
+    return score_by_window(payments(spark, data_dir), amounts=landed_amounts(spark, data_dir))
 
 
 def score_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed payments scored on trailing time windows and on countries and devices new to the user."""
-    scored = score_by_history(payments(spark, data_dir, _SCORING_FIELDS))
+    scored = score_by_history(payments(spark, data_dir, _SCORING_FIELDS), amounts=landed_amounts(spark, data_dir))
     return scored.select(*REQUIRED_FIELDS, "amount", *SCORE_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +115,12 @@ class FolderTopic(SegmentLog):
         super().__init__(spark, path, MESSAGE)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add the messages as a topic partition of their own, in which their ids serve as offsets."""
+        """Add the messages as a topic partition of their own, in which their ids serve as offsets.
+
+        They are written to a hidden folder and then moved, so that, where a move is atomic, a running consumer
+        gets all of them in one batch.
+        """
         place = {"topic_partition": F.lit(self._end()).cast("long"), "log_offset": F.col("message_id")}
-        self.next_segment().write(messages.withColumns(place).select(*MESSAGE.names))
+        arriving = self.folder / f"_arriving-{uuid4().hex}"
+        arriving.write(messages.withColumns(place).select(*MESSAGE.names))
+        arriving.move_to(self.next_segment())

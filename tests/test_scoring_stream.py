@@ -8,6 +8,7 @@ from riskline.jobs.outputs import ScoreCounts
 from riskline.operators.skew import narrowed
 from riskline.plans.streams import stream_score_live_topic, stream_score_payments
 from riskline.schemas import MESSAGE
+from riskline.sources.files import Folder
 from riskline.sources.topics import FolderTopic
 from riskline.streaming.batches import DRAIN
 from riskline.streaming.gate import PaymentGate
@@ -247,3 +248,18 @@ def test_of_all_earlier_ids_a_batch_joins_only_those_that_it_repeats(splitting,
 
     assert joined == [[]] + [["0-0"]] * 6
     assert gate.state_before(7).where("user_id IS NOT NULL").count() == 900
+
+
+def test_no_published_message_shows_before_all_are_written(topic, batches, monkeypatch):
+    write, visible = Folder.write, []
+
+    def write_and_look(folder, rows):
+        stored = write(folder, rows)
+        visible.append(topic.read().count())
+        return stored
+
+    monkeypatch.setattr(Folder, "write", write_and_look)
+    topic.publish(batches[1])
+
+    assert visible == [0]
+    assert topic.read().count() == len(BATCHES[1])

@@ -9,13 +9,14 @@ nothing is shuffled, and whoever has the key can undo it.
 from __future__ import annotations
 
 import string
+from calendar import monthrange
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.expressions import let, total
+from riskline.llm.expressions import constant, let, total
 from riskline.llm.feistel import digit, permuted
 
 # A character is replaced by one of its own alphabet, and keeps its case.
@@ -24,6 +25,27 @@ _HEXADECIMAL = (string.digits, "abcdef")
 _ALPHANUMERIC = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 # The international calling codes of one and two digits; all others have three.
 _CALLING_CODE = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+# The countries of the IBAN registry by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
@@ -31,6 +53,10 @@ _DATE_FORMATS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "MMMM d
 # The years 1900 to 2099 have 17 * 4297 days.
 _FIRST_DATE = "1900-01-01"
 _DATE_RADICES = (17, 4297)
+# The days of every year that can't be taken for a month, and the 7 * 7 leap years from 1904 to 2096.
+_LATE_DAYS = [f"{day}/{month:02}" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1)]
+_LEAP_DAY = "29/02"
+_FIRST_LEAP_YEAR = 1904
 # A value stands apart from ASCII letters and digits, though a time may follow a date. It has a digit or an at
 # sign in or right after its first word, which rules out most words quickly.
 _VALUE_BEGINS = r"(?<![0-9A-Za-z])(?=[^\s\d@]{0,64}+ ?[\d@])"
@@ -154,6 +180,18 @@ def _with_luhn_digit(card: Column) -> Column:
     return F.concat(payload, F.pmod(-_luhn_remainder(F.concat(payload, F.lit("0"))), F.lit(10)).cast("string"))
 
 
+def _iban_shape() -> str:
+    """In one piece or in groups of four. Only its country's length tells the last group from a word after it."""
+
+    def groups(length: int) -> str:
+        whole, rest = divmod(length - 4, 4)
+        return rf"(?: [A-Z\d]{{4}}){{{whole}}}" + (rf" [A-Z\d]{{{rest}}}" if rest else "")
+
+    registered = "|".join(rf"(?:{countries})\d\d{groups(length)}" for length, countries in _IBAN_COUNTRIES.items())
+    any_other = r"....(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{registered}|{any_other})"
+
+
 def _iban_remainder(iban: Column) -> Column:
     rotated = _all(F.concat(F.substr(iban, F.lit(5)), F.left(iban, F.lit(4))), r"\w")
     numbers = F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int"))
@@ -217,8 +255,23 @@ def _written_date(value: Column, values: Column) -> Column:
     return let(F.date_add(F.lit(_FIRST_DATE).cast("date"), days), in_same_format)
 
 
+def _day_first_digits(value: Column) -> Column:
+    day, year = F.left(value, F.lit(5)), F.right(value, F.lit(4)).cast("int")
+    leaps = F.floor((year - _FIRST_LEAP_YEAR) / 4)
+    in_any_year = digit(F.array_position(constant(_LATE_DAYS, "array<string>"), day) - 1, len(_LATE_DAYS))
+    of_leap_day = F.array(digit(leaps % 7, 7), digit(F.floor(leaps / 7), 7))
+    return F.when(day == _LEAP_DAY, of_leap_day).otherwise(F.array(in_any_year, digit(year - 1900, 200)))
+
+
+def _written_day_first(value: Column, values: Column) -> Column:
+    leap_day = F.concat_ws("/", F.lit(_LEAP_DAY), _FIRST_LEAP_YEAR + 4 * (values[0] + 7 * values[1]))
+    other = F.concat_ws("/", F.get(constant(_LATE_DAYS, "array<string>"), values[0].cast("int")), 1900 + values[1])
+    return F.when(value.startswith(_LEAP_DAY), leap_day).otherwise(other)
+
+
 # The kinds of personal data, in the order in which they are tried. An e-mail address keeps its domain, an IBAN
-# its country, a card its first digit, which tells the network, and a telephone number its calling code.
+# its country, a card its first digit, which tells the network, and a telephone number its calling code. A date
+# with slashes that can only be read day first becomes another such date, or it couldn't be turned back.
 KINDS = (
     _by_character(
         "email",
@@ -236,7 +289,7 @@ KINDS = (
     ),
     _by_character(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
+        _iban_shape(),
         "^(....)(.+)()$",
         _ALPHANUMERIC,
         _with_iban_digits,
@@ -268,4 +321,11 @@ KINDS = (
         _written_date,
         is_valid=lambda value: _date(value).isNotNull(),
     ),
+    Kind(
+        "day_first_date",
+        rf"\d\d/\d\d/{_YEAR}",
+        _day_first_digits,
+        _written_day_first,
+        is_valid=lambda value: F.try_to_date(value, "dd/MM/yyyy").isNotNull(),
+    ),
 )

@@ -92,10 +92,33 @@ def test_the_key_alone_undoes_them(spark):
     assert not any(map(str.__eq__, replaced(spark, texts, "another made-up key"), hidden))
 
 
+def test_an_iban_ends_at_the_length_of_its_country(spark):
+    ibans = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    endings = ["", " 100 EUR", " 2024", " SEPA"]
+
+    hidden = replaced(spark, [iban + ending for ending in endings for iban in ibans])
+
+    alone = hidden[: len(ibans)]
+    assert not any(map(str.__eq__, alone, ibans))
+    assert hidden == [pseudonym + ending for ending in endings for pseudonym in alone]
+
+
+def test_dates_that_can_only_be_read_day_first_are_permuted_among_themselves(spark):
+    days = [date(1900, 1, 13) + timedelta(days) for days in range(0, 73_037, 76)]
+    days += [date(year, 2, 29) for year in range(1904, 2100, 4)]
+    texts = sorted({f"{day:%d/%m/%Y}" for day in days if day.day > 12})
+
+    hidden = replaced(spark, texts)
+
+    assert all(datetime.strptime(other, "%d/%m/%Y").day > 12 for other in hidden)
+    assert sum(map(str.__eq__, hidden, texts)) < len(texts) / 100
+    assert replaced(spark, hidden, inverse=True) == texts
+
+
 def test_what_fails_validation_stays(spark):
     texts = [*ODD_TEXTS, "4111111111111112", "256.1.1.1", "1.2.3.4.5", "2023-02-29", "666-12-3456", "CC BY 4.0"]
     texts += ["GB83 WEST 1234 5698 7654 32", "commit " + "ab12" * 10, "x4111111111111111", "a@b"]
-    texts += ["9" * 5000, "@" * 5000]
+    texts += ["31/04/1990", "29/02/1900", "13/13/2000", "9" * 5000, "@" * 5000]
     assert replaced(spark, texts) == texts
 
 

@@ -95,6 +95,8 @@ def near_duplicate_groups(
         blocks = join.in_blocks(join.compared_with_leaders(join.families()))
         to_leaders = blocks.where("follows_leader").selectExpr("doc_id AS node", "leader.doc_id AS other")
         edges = join.of_blocks(blocks, set_blocks.spanning_edges, "node long, other long").union(to_leaders)
+        if join.has_repeated_ids:
+            edges = edges.union(join.edges_of_repeated_ids())
         components = scratch.store(connected_components(edges, scratch))
         least_ids = scratch.store(components.groupBy("component").agg(F.min("node").alias("least_id")))
         least_ids = scratch.store(lookup_join(components, least_ids, ["component"]).drop("component"))
@@ -131,10 +133,12 @@ class _Join:
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)
         self.scratch = scratch
         with default_settings(docs.sparkSession, _BATCH_SETTINGS):
-            self.members, self.sets = self._distinct_sets()
+            members = self._members()
+            self.has_repeated_ids = members.agg(F.count("doc_id") > F.count_distinct("doc_id")).first()[0]
+            self.members, self.sets = members.drop("is_alone"), self._linkable_sets(members)
 
-    def _distinct_sets(self) -> tuple[DataFrame, DataFrame]:
-        """The `JaccardJoin.members`, and those sets that may have a link: `set_id`, `doc_id`, `size`, `shingles`.
+    def _members(self) -> DataFrame:
+        """The `JaccardJoin.members` with `is_alone`: whether the set is proven to link with no different one.
 
         A set can't link if more than 1 - `threshold` of its shingles are its own. To prove that of most sets
         it is enough to look at twice that share of all hash values; a set without proof just goes on.
@@ -158,19 +162,26 @@ class _Join:
                 .join(own_shingles, "high", "left")
                 .select(*_FINGERPRINT, "least_id", F.coalesce(is_alone, F.lit(False)).alias("is_alone"))
             )
-            members = self.scratch.store(
+            return self.scratch.store(
                 lookup_join(sketches.drop("shingles"), classes, _FINGERPRINT, "left").selectExpr(
                     "doc_id", "size AS n_shingles", "coalesce(least_id, doc_id) AS representative_id", "is_alone"
                 )
             )
 
+    def _linkable_sets(self, members: DataFrame) -> DataFrame:
+        """The distinct sets that may have a link: `set_id`, `doc_id`, `size` and `shingles`."""
         chosen = members.where("doc_id = representative_id AND NOT is_alone")
         texts = _by_id(self.docs, chosen, "left_semi")
-        if members.agg(F.count("doc_id") > F.count_distinct("doc_id")).first()[0]:
+        if self.has_repeated_ids:
             texts = texts.distinct()
         sets = texts.select("doc_id", _shingle_set(self.shingle_words, Fraction(1)).alias("set"))
         sets = sets.select(F.monotonically_increasing_id().alias("set_id"), "doc_id", "set.size", "set.shingles")
-        return members.drop("is_alone"), self.scratch.store(sets)
+        return self.scratch.store(sets)
+
+    def edges_of_repeated_ids(self) -> DataFrame:
+        """From each id whose texts have different representatives (`node`) to each of those (`other`)."""
+        edges = self.members.selectExpr("doc_id AS node", "representative_id AS other").distinct()
+        return edges.join(edges.groupBy("node").count().where("count > 1"), "node", "left_semi")
 
     def families(self) -> DataFrame:
         """The sets that share a prefix token, without shingles but with `prefix`, `leader` and `n_blocks`.

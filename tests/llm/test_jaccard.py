@@ -87,6 +87,14 @@ def test_links_and_their_counts_are_those_of_brute_force(spark, monkeypatch, tex
     assert counts == {number: sum(number in pair for pair in links) for number in range(len(texts))}
 
 
+def test_an_id_with_several_texts_has_the_links_of_all(spark):
+    rows = [(1, "a"), (2, "b"), (5, "a"), (5, "b"), (5, "c"), (5, None), (7, "c"), (8, "d"), (None, "a"), (None, "d")]
+
+    found = {(row["doc_id"], row["component_id"]) for row in records(near_duplicate_groups(rows_of(spark, rows)))}
+
+    assert found == {(1, 1), (2, 1), (5, 1), (7, 1), (8, 8), (None, 1), (None, 8)}
+
+
 def test_one_row_of_each_group_stays(spark):
     long = " ".join(map(str, range(200_000)))
     rows = [(1, "a b c d"), (2, "a b c d e"), (3, "a b c f g"), (4, "q"), (4, "q"), (5, "Q"), (None, "q")]

@@ -8,6 +8,7 @@ if intersection over union reaches `threshold`, compared in integers. No link is
 2. The other sets' shingles are ordered from rare to frequent. Linked sets share a token of their prefixes.
 3. Sets on the same long index list are a family, which is cut into blocks of bounded size. Each list holds one
    entry per block, and two blocks are skipped if their sizes and positions rule out any link between them.
+   Where only groups are asked for, so are two blocks of a cluster: a mass of sets already proven connected.
 4. Each remaining pair of blocks is joined in one task, by `set_blocks`.
 
 A null or empty text has an empty set and links with nothing. Rows with the same `doc_id` are one document, with
@@ -31,7 +32,7 @@ from riskline.llm.batches import bounds_of, lists, run_totals, struct, text_func
 from riskline.llm.words import WHITE_SPACE, Words, extended, words_left
 from riskline.llm.workspace import kept, workspace
 from riskline.operators.graph import connected_components
-from riskline.operators.skew import fits_broadcast, lookup_join
+from riskline.operators.skew import fits_broadcast, join_small, lookup_join
 from riskline.session import default_settings
 from riskline.sources.scratch import Scratch
 
@@ -40,6 +41,8 @@ THRESHOLD = 0.8
 # A block has about this many sets at most, and about this many shingles unless one set has more.
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 128_000
+# With how many leaders drawn by lot a set of a large family is compared. This only decides how much work is saved.
+LOTS = 3
 
 _CHUNK_BYTES = 2 << 20
 # The join's aggregations fill the heap, and batches on their way to Python would lie beside it several times over.
@@ -77,7 +80,7 @@ def jaccard_join(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold:
     """Find every link. Near copies have links in the square of their number; their groups are cheaper to find."""
     with workspace(docs.sparkSession) as scratch:
         join = _Join(docs, shingle_words, threshold, scratch)
-        blocks = join.in_blocks(join.families().withColumn("follows_leader", F.lit(False)))
+        blocks = join.in_blocks(_without_clusters(join.families()))
         links = join.of_blocks(blocks, set_blocks.links, "left_id long, right_id long, n_common long, n_union long")
         return JaccardJoin(kept(join.members), kept(links.where("left_id < right_id")))
 
@@ -87,14 +90,14 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For every row: `doc_id`, `n_shingles` and `component_id`, the least id that its links lead to.
 
-    Links inside a group that is known to be connected are not looked for: the sets of a large family that link
-    with its leader aren't compared across blocks, so a mass of near copies costs in proportion to its size.
+    Links inside a cluster that is known to be connected are not looked for, so a mass of near copies costs in
+    proportion to its size.
     """
     with workspace(docs.sparkSession) as scratch:
         join = _Join(docs, shingle_words, threshold, scratch)
-        blocks = join.in_blocks(join.compared_with_leaders(join.families()))
-        to_leaders = blocks.where("follows_leader").selectExpr("doc_id AS node", "leader.doc_id AS other")
-        edges = join.of_blocks(blocks, set_blocks.spanning_edges, "node long, other long").union(to_leaders)
+        blocks = join.in_blocks(join.with_clusters(join.families()))
+        in_clusters = blocks.where("cluster IS NOT NULL").selectExpr("doc_id AS node", "cluster AS other")
+        edges = join.of_blocks(blocks, set_blocks.spanning_edges, "node long, other long").union(in_clusters)
         if join.has_repeated_ids:
             edges = edges.union(join.edges_of_repeated_ids())
         components = scratch.store(connected_components(edges, scratch))
@@ -184,10 +187,10 @@ class _Join:
         return edges.join(edges.groupBy("node").count().where("count > 1"), "node", "left_semi")
 
     def families(self) -> DataFrame:
-        """The sets that share a prefix token, without shingles but with `prefix`, `leader` and `n_blocks`.
+        """The sets that share a prefix token, without shingles but with `prefix`, `family`, `position` and `lots`.
 
-        A set belongs to the family of its longest index list. The leader is the set that has the
-        list's token earliest, and so the fewest shingles that are rare in the family. Lists and families
+        A set belongs to the family of its longest index list, whose token it has at `position`. Its lots are
+        min-hashes of its tokens that have long lists, so near copies tend to draw the same. Lists and families
         are measured by aggregates that are joined back, since a window would gather each in one task.
         """
         tokens = self.sets.select("set_id", F.explode("shingles").alias("token"))
@@ -200,69 +203,105 @@ class _Join:
             .where(self._reaches("remaining", "size"))
         )
         shared_lists = prefixes.groupBy("token").agg(F.count("*").alias("entries")).where("entries > 1")
-        listed = self.scratch.store(
+        longest = F.max(F.struct("entries", "token", "remaining"))
+        is_long = F.col("entries") * _share_of_block() > 1
+        lots = [F.min(F.when(is_long, F.xxhash64(F.lit(draw), "token"))) for draw in range(LOTS)]
+        return self.scratch.store(
             lookup_join(prefixes, self.scratch.store(shared_lists), ["token"])
             .groupBy("set_id", "doc_id", "size")
             .agg(
-                F.max(F.struct("entries", "token"))["token"].alias("family"),
-                F.max(F.struct("entries", "token", "remaining"))["remaining"].alias("remaining"),
                 F.collect_list(F.struct("token", "remaining")).alias("prefix"),
+                longest["token"].alias("family"),
+                (F.col("size") - longest["remaining"]).alias("position"),
+                F.array(*lots).alias("lots"),
             )
         )
-        share_of_block = F.greatest(F.lit(1 / BLOCK_SETS), F.col("size") / BLOCK_SHINGLES).cast("decimal(18, 9)")
-        families = listed.groupBy("family").agg(
-            F.min(F.struct(F.expr("size - remaining AS position"), "doc_id", "set_id")).alias("leader"),
-            F.ceil(F.sum(share_of_block)).cast("long").alias("n_blocks"),
+
+    def with_clusters(self, families: DataFrame) -> DataFrame:
+        """Add `cluster`: one member's id for all sets that links to leaders connect, if they fill several blocks."""
+        large, n_large = self.scratch.store_and_count(_of_several_blocks(families, "family"))
+        if not n_large:
+            return _without_clusters(families)
+        followers = self._followers(lookup_join(families, large, ["family"]))
+        between_leaders = followers.select("node", F.explode("leaders").alias("other"))
+        merged = self.scratch.store(connected_components(between_leaders, self.scratch))
+        clustered = lookup_join(followers, merged, ["node"], "left").selectExpr(
+            "set_id", "size", "coalesce(component, node) AS cluster"
         )
-        return lookup_join(listed, self.scratch.store(families), ["family"]).drop("family", "remaining")
-
-    def compared_with_leaders(self, families: DataFrame) -> DataFrame:
-        """Add `follows_leader`: whether a set's family has several blocks and the set links with its leader."""
-        families = self.scratch.store(families)
-        crowded = families.where("n_blocks > 1").selectExpr("set_id", "leader.set_id AS leader_id")
-        if not crowded.count():
-            return families.withColumn("follows_leader", F.lit(False))
-        crowded = self.scratch.store(self.sets.join(crowded, "set_id"))
-        leaders = crowded.where("set_id = leader_id").selectExpr("leader_id", "shingles AS leading")
-        followers = (
-            lookup_join(crowded, leaders, ["leader_id"])
+        masses = lookup_join(clustered, self.scratch.store(_of_several_blocks(clustered, "cluster")), ["cluster"])
+        return self.scratch.store(families.join(masses.select("set_id", "cluster"), "set_id", "left"))
+
+    def _followers(self, crowded: DataFrame) -> DataFrame:
+        """`set_id` and `size` of the sets that link with any of their `leaders`, with the least of those as `node`.
+
+        One leader is the set that has the family's token earliest, and so the fewest shingles that are rare in
+        the family. A family may hold several masses, so those who drew the same lot also get a random leader.
+        """
+        by_position = F.struct(F.col("family").alias("crowd"), F.col("position").alias("rank"))
+        by_lot = F.transform("lots", lambda lot: F.struct(lot.alias("crowd"), F.xxhash64(lot, "doc_id").alias("rank")))
+        crowds = F.array_append(by_lot, by_position).alias("crowds")
+        sets = self.scratch.store(self.sets.join(crowded.select("set_id", crowds), "set_id"))
+        in_crowds = sets.select("set_id", "doc_id", "size", "shingles", F.inline("crowds")).where("crowd IS NOT NULL")
+        chosen = in_crowds.groupBy("crowd").agg(F.min(F.struct("rank", "doc_id", "set_id"))["set_id"].alias("set_id"))
+        leaders = sets.join(chosen, "set_id").selectExpr("crowd", "doc_id AS leader", "shingles AS leading")
+        is_linked = self._reaches("n_common", "size + size(leading) - n_common")
+        return self.scratch.store(
+            join_small(in_crowds, self.scratch.store(leaders), ["crowd"])
             .withColumn("n_common", F.size(F.array_intersect("shingles", "leading")).cast("long"))
-            .select("set_id", self._reaches("n_common", "size + size(leading) - n_common").alias("follows_leader"))
+            .withColumn("followed", F.when(is_linked, F.col("leader")))
+            .groupBy("set_id", "size")
+            .agg(F.min("followed").alias("node"), F.collect_set("followed").alias("leaders"))
+            .where("node IS NOT NULL")
         )
-        return families.join(followers, "set_id", "left").fillna({"follows_leader": False})
 
     def in_blocks(self, families: DataFrame) -> DataFrame:
-        """Add each set's `block` and its `unit`: the same, except that all followers of a leader are one unit."""
-        number = F.pmod(F.xxhash64("doc_id", "size"), "n_blocks")
-        # Set ids are not negative, so no block is taken for a leader's unit.
-        block = F.xxhash64("leader.set_id", "follows_leader", number).bitwiseOR(-(2**63))
-        unit = F.when(F.col("follows_leader"), F.col("leader.set_id")).otherwise(block)
-        return self.scratch.store(families.withColumns({"block": block, "unit": unit}))
+        """Add each set's `block`, a part of its cluster or else of its family, and its `unit`: cluster or block."""
+        pooled = families.withColumn("pool", F.xxhash64(F.isnull("cluster"), F.coalesce("cluster", "family")))
+        large = self.scratch.store(_of_several_blocks(pooled, "pool"))
+        block = F.xxhash64("pool", F.pmod(F.xxhash64("doc_id", "size"), F.coalesce("n_blocks", F.lit(1))))
+        unit = F.when(F.isnull("cluster"), block).otherwise(F.col("pool"))
+        return self.scratch.store(
+            lookup_join(pooled, large, ["pool"], "left").select(
+                "set_id", "doc_id", "size", "prefix", "cluster", block.alias("block"), unit.alias("unit")
+            )
+        )
+
+    def _block_pairs(self, blocks: DataFrame) -> DataFrame:
+        """The blocks `left` and `right`, of different units, each of which may link with the other's unit.
+
+        By its position of a token, a set can link through that token only with sets up to a `largest_partner`.
+        Whoever can't reach even the smallest set of a list leaves it before the entries are compared, which
+        empties the lists of a passage that many different documents share.
+        """
+        both, least = self.threshold.numerator + self.threshold.denominator, self.threshold.numerator
+        postings = blocks.select("unit", "block", "size", F.inline("prefix")).selectExpr(
+            "token", "unit", "block", "size AS least_size", f"remaining * {both} div {least} - size AS largest_partner"
+        )
+        reach = F.min("least_size").alias("least_size"), F.max("largest_partner").alias("largest_partner")
+        of_others = "token", "least_size AS other_size", "largest_partner AS other_partner"
+        may_link = "largest_partner >= other_size AND other_partner >= least_size"
+
+        of_lists = postings.groupBy("token").agg(*reach, F.expr("min(unit) < max(unit) AS is_mixed")).where("is_mixed")
+        entries = self.scratch.store(
+            lookup_join(postings, self.scratch.store(of_lists.selectExpr(*of_others)), ["token"])
+            .where(may_link)
+            .groupBy("token", "unit", "block")
+            .agg(*reach)
+        )
+        of_units = entries.groupBy("token", "unit").agg(*reach).selectExpr(*of_others, "unit AS other")
+        sides = entries.join(of_units, "token").where(may_link).select("unit", "other", "block").distinct()
+        lefts = sides.where("unit < other").toDF("left_unit", "right_unit", "left")
+        rights = sides.where("unit > other").toDF("right_unit", "left_unit", "right")
+        return lefts.join(rights, ["left_unit", "right_unit"]).select("left", "right")
 
     def of_blocks(self, blocks: DataFrame, kernel: Callable[[pa.Table, Fraction], pa.Table], schema: str) -> DataFrame:
-        """Apply `kernel` to each block, and to each pair of blocks of different units that may hold a link."""
+        """Apply `kernel` to each block outside the clusters, and to each pair of blocks that may hold a link."""
         threshold = self.threshold
-        both = threshold.numerator + threshold.denominator
-        entries = (
-            blocks.select("unit", "size", F.inline("prefix"))
-            .groupBy("token", "unit")
-            .agg(
-                F.min("size").alias("least_size"),
-                F.expr(f"max(remaining * {both} div {threshold.numerator} - size) AS largest_partner"),
-            )
-        )
-        may_link = "a.unit < b.unit AND a.largest_partner >= b.least_size AND b.largest_partner >= a.least_size"
-        units = blocks.select("unit", "block").distinct()
+        unclustered = blocks.where("cluster IS NULL").select("block").distinct()
         pairs = (
-            entries.alias("a")
-            .join(entries.alias("b"), "token")
-            .where(may_link)
-            .selectExpr("a.unit AS left_unit", "b.unit AS right_unit")
-            .distinct()
-            .join(units.toDF("left_unit", "left"), "left_unit")
-            .join(units.toDF("right_unit", "right"), "right_unit")
+            self._block_pairs(blocks)
             .selectExpr("left", "right", "stack(2, left, right) AS block")
-            .union(units.select("block", "block", "block"))
+            .union(unclustered.select("block", "block", "block"))
         )
         return (
             blocks.select("set_id", "block", "prefix")
@@ -277,6 +316,20 @@ class _Join:
         return F.expr(f"({part}) * {self.threshold.denominator} >= ({whole}) * {self.threshold.numerator}")
 
 
+def _without_clusters(families: DataFrame) -> DataFrame:
+    return families.withColumn("cluster", F.lit(None).cast("long"))
+
+
+def _share_of_block() -> Column:
+    return F.greatest(F.lit(1 / BLOCK_SETS), F.col("size") / BLOCK_SHINGLES)
+
+
+def _of_several_blocks(sets: DataFrame, key: str) -> DataFrame:
+    """The values of `key` whose sets fill more than one block, with their `n_blocks`."""
+    n_blocks = F.ceil(F.sum(_share_of_block().cast("decimal(18, 9)"))).cast("long")
+    return sets.groupBy(key).agg(n_blocks.alias("n_blocks")).where("n_blocks > 1")
+
+
 def _shingle_set(shingle_words: int, share: Fraction) -> Column:
     """Of `text`'s set: its `size`, a 128-bit fingerprint, and its `shingles` in the lowest `share` of all hashes."""
     highest = np.uint64(min(1, share) * (2**64 - 1) // 1)

@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from riskline.llm import jaccard
@@ -87,6 +88,21 @@ def test_links_and_their_counts_are_those_of_brute_force(spark, monkeypatch, tex
     assert counts == {number: sum(number in pair for pair in links) for number in range(len(texts))}
 
 
+def test_masses_of_near_copies_in_one_family_are_not_compared_block_by_block(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 8)
+    rng = random.Random(3)
+    shared = prose(rng, 170)
+    # Three versions of a text, alike enough to share index lists and too different to link.
+    versions = [shared + prose(rng, 30) for _ in range(3)]
+    texts = [" ".join([*version, f"copy{number}"]) for version in versions for number in range(200)]
+    join = jaccard._Join(documents(spark, texts), 5, 0.8, scratch)
+
+    blocks = join.in_blocks(join.with_clusters(join.families()))
+    tasks = join.of_blocks(blocks, lambda sets, _: pa.table({"sets": [len(sets)]}), "sets long")
+
+    assert sum(row["sets"] for row in records(tasks)) <= len(texts)
+
+
 def test_an_id_with_several_texts_has_the_links_of_all(spark):
     rows = [(1, "a"), (2, "b"), (5, "a"), (5, "b"), (5, "c"), (5, None), (7, "c"), (8, "d"), (None, "a"), (None, "d")]
 

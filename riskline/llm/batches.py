@@ -7,9 +7,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# A batch on its way to Python lies beside the heap several times over, and the buffers outlive their task.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send Python `SMALL_BATCHES`, unless the session sets a size of its own. No result depends on it."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
 
 def chunks(texts: pa.Array, most_bytes: int, most_rows: int = 10_000) -> Iterator[slice]:
     """Consecutive runs of whole texts within both limits. A longer text is a run by itself."""
@@ -31,6 +40,8 @@ def text_function(
         for texts in batches:
             for chunk in chunks(texts, most_bytes, most_rows):
                 yield kernel(texts[chunk])
+        # The worker is kept for later tasks, and would hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskline.llm import set_blocks
-from riskline.llm.batches import bounds_of, lists, run_totals, struct, text_function
+from riskline.llm.batches import SMALL_BATCHES, bounds_of, lists, run_totals, struct, text_function
 from riskline.llm.words import WHITE_SPACE, Words, extended, words_left
 from riskline.llm.workspace import kept, workspace
 from riskline.operators.graph import connected_components
@@ -45,8 +45,6 @@ BLOCK_SHINGLES = 128_000
 LOTS = 3
 
 _CHUNK_BYTES = 2 << 20
-# The join's aggregations fill the heap, and batches on their way to Python would lie beside it several times over.
-_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_CHUNK_BYTES * 7 // 8)}
 _FINGERPRINT = ["high", "low"]
 
 
@@ -135,7 +133,7 @@ class _Join:
         self.shingle_words = shingle_words
         self.threshold = Fraction(threshold).limit_denominator(1_000_000)
         self.scratch = scratch
-        with default_settings(docs.sparkSession, _BATCH_SETTINGS):
+        with default_settings(docs.sparkSession, SMALL_BATCHES):
             members = self._members()
             self.has_repeated_ids = members.agg(F.count("doc_id") > F.count_distinct("doc_id")).first()[0]
             self.members, self.sets = members.drop("is_alone"), self._linkable_sets(members)

@@ -2,6 +2,9 @@
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` holds `documents.parquet` and
 `benchmark.parquet`. All but the last return the columns that they were given, whatever those are.
+
+The stages share executors whose heaps the near-duplicate join fills. Those whose Python runs only when their result
+is written therefore leave the session set to small Arrow batches, unless it has a size of its own.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline.llm import decontamination, jaccard, language, pieces, pii
+from riskline.llm.batches import use_small_batches
 from riskline.llm.queries import pseudonym_key, read_corpus_table
 from riskline.sources.scratch import Scratch
 
@@ -20,6 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     If no document has both a language and a letter, there is nothing to judge by, and only those without a
     letter go.
     """
+    use_small_batches(spark)
     profiles = language.learn_languages(docs)
     return language.keep_identified(docs, profiles) if profiles.languages else docs.where(docs["text"].rlike(r"\p{L}"))
 
@@ -31,6 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have ten consecutive words of a benchmark item, or all of a shorter one."""
+    use_small_batches(spark)
     return decontamination.remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -42,6 +48,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id` and SentencePiece `token_ids`, checked by decoding them again."""
+    use_small_batches(spark)
     return pieces.encode(docs, pieces.load_model())
 
 

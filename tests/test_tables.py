@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from riskline.jobs.warehouse import compact, expire, merge_scores, restore
 from riskline.operators.profiles import daily_profiles
@@ -119,6 +120,58 @@ def test_a_large_date_is_written_by_several_tasks(spark, tmp_path):
     assert max(pq.read_metadata(path).num_rows for path in data_files(tmp_path)) <= 100_000
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every write from here on."""
+    begin_write, plans = DataFrameWriter.__init__, []
+
+    def record_and_begin(writer, written) -> None:
+        plans.append(physical_plan(written))
+        begin_write(writer, written)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_and_begin)
+    return plans
+
+
+def test_dates_that_lie_together_are_rewritten_and_archived_without_a_shuffle(splitting, tmp_path, written_plans):
+    hot, archive = FolderTable(splitting, f"{tmp_path}/hot", SCORED), Archive(splitting, f"{tmp_path}/archive")
+    hot.append(frame(splitting, SCORED_PAYMENT, [on_day(0, "a"), on_day(1, "b"), on_day(0, "c")]))
+    written_plans.clear()
+
+    hot.rewrite(hot.read(), hot.dates())
+    archive.replace_dates(hot.read())
+
+    assert ["Exchange" in plan for plan in written_plans] == [False] * 3
+    assert column(hot.read()) == column(archive.read()) == ["a", "b", "c"]
+    assert len(data_files(tmp_path / "hot")) == len(data_files(tmp_path / "archive")) == 2
+
+
+def test_a_scattered_date_is_gathered_beside_those_that_lie_together(splitting, tmp_path):
+    parts = [[on_day(0, f"scattered{part}"), on_day(part, f"alone{part}")] for part in (1, 2, 3)]
+    parts[0].append(scored("undated", event_time=None))
+    (tmp_path / "source").mkdir()
+    for number, part in enumerate(parts):
+        pq.write_table(arrow_table(SCORED_PAYMENT, part), tmp_path / f"source/{number}.parquet")
+    source, hot = splitting.read.parquet(f"{tmp_path}/source"), FolderTable(splitting, f"{tmp_path}/hot", SCORED)
+
+    assert hot.append(source) == 7
+
+    assert_same_rows(hot.read(), source)
+    assert [len(files_of(tmp_path, day)) for day in range(4)] == [1] * 4
+
+
+def test_a_merge_with_few_matches_shuffles_whole_rows_for_no_join(splitting, tmp_path, written_plans):
+    hot = FolderTable(splitting, str(tmp_path), SCORED)
+    hot.append(frame(splitting, SCORED_PAYMENT, [on_day(0, "kept"), on_day(0, "outdated"), on_day(0, "outdated")]))
+    fresh = [on_day(0, "outdated", risk_score=9), on_day(1, "new")]
+
+    with Scratch(splitting) as scratch:
+        merge_scores(hot, frame(splitting, SCORED_PAYMENT, fresh), scratch)
+
+    assert not [plan for plan in written_plans if "SortMergeJoin" in plan and "risk_reasons" in plan]
+    assert_same_rows(hot.read(), frame(splitting, SCORED_PAYMENT, [on_day(0, "kept"), *fresh]))
+
+
 def test_time_slices_prune_partitions_and_reach_the_scan(table, rows):
     table.append(rows(on_day(0, "old"), on_day(5, "new")))
 

@@ -4,7 +4,8 @@ import json
 
 import pytest
 
-from riskline.jobs.outputs import ScoreCounts
+from riskline.jobs.outputs import ScoreCounts, ScoreTables
+from riskline.operators.scoring import score_by_history
 from riskline.operators.skew import narrowed
 from riskline.plans.streams import stream_score_live_topic, stream_score_payments
 from riskline.schemas import MESSAGE
@@ -158,6 +159,27 @@ def test_trailing_windows_reach_back_across_restarts(spark, tables, checkpoint,
     assert len(reasons) == 7
 
 
+def test_a_long_history_decides_novelty_without_entering_the_windows(splitting, tmp_path, checkpoint, monkeypatch):
+    tables, sizes = ScoreTables.open(splitting, f"{tmp_path}/scored", f"{tmp_path}/alerts"), []
+
+    def recorded(rows, **options):
+        sizes.append(rows.count())
+        return score_by_history(rows, **options)
+
+    monkeypatch.setattr("riskline.streaming.scoring.score_by_history", recorded)
+    old = [payment(f"old{number}", event_time=at(seconds=number), country="JP") for number in range(50)]
+    edge = [payment(f"edge{number}", event_time=at(minutes=30), amount=1.0) for number in range(4)]
+    large = {"event_time": at(minutes=60), "country": "JP", "device_id": "d2", "amount": 400.0}
+    stream = ScoringStream(splitting, tables, checkpoint, user_history=True)
+    for number, rows in enumerate([old + edge, [payment("known", **large), payment("debut", user_id="u2", **large)]]):
+        stream.process(frame(splitting, MESSAGE, [message(place, row) for place, row in enumerate(rows)]), number)
+
+    reasons = {key: json.loads(row["risk_reasons"]) for key, row in by_key(tables.scored.read()).items()}
+    assert reasons["known"] == ["amount_spike_vs_user_baseline", "new_device_with_nontrivial_amount"]
+    assert reasons["debut"] == []
+    assert sizes == [54, 6]
+
+
 def test_bounded_deduplication_releases_ids_behind_the_watermark(spark, checkpoint, tmp_path):
     arrivals = [
         {"forgotten": at(), "remembered": at(microseconds=1), "clock": at(minutes=20)},

@@ -202,6 +202,17 @@ def test_the_features_of_a_user_with_a_third_of_the_rows_are_not_computed_by_one
     assert largest_share(add_features(payments), needed) < 0.12
 
 
+@pytest.mark.parametrize("key", ["id div 9", "IF(id % 3 = 0, -1, id div 9)"], ids=["even", "one hot key"])
+def test_running_totals_get_more_tasks_from_a_larger_input(cluster, key):
+    def tasks(rows_per_core: int) -> int:
+        source = cluster.range(rows_per_core * cluster.sparkContext.defaultParallelism).where("id < 9000")
+        count = Running(F.sum, F.lit(1), Frame.SO_FAR)
+        totals = with_running(source.selectExpr("id", f"{key} AS key"), ["key"], ["id"], so_far=count)
+        return totals.rdd.getNumPartitions()
+
+    assert tasks(16_000_000) == 2 * tasks(8_000_000)
+
+
 def test_narrowing_keeps_all_wanted_rows_and_hardly_any_other_without_a_shuffle(cluster):
     rows = cluster.range(500_000).selectExpr("string(id) AS key")
 

@@ -20,6 +20,7 @@ from riskline.operators.skew import (
     narrowed,
     with_group_totals,
 )
+from riskline.operators.timelines import on_timelines
 from riskline.sizes import is_small
 from riskline.sources.scratch import Scratch
 from tests.support import at, by_key, frame, records, session_with
@@ -213,6 +214,15 @@ def test_running_totals_get_more_tasks_from_a_larger_input(cluster, key):
     assert tasks(16_000_000) == 2 * tasks(8_000_000)
 
 
+def test_timelines_get_more_tasks_from_a_larger_input(cluster):
+    def tasks(rows_per_core: int) -> int:
+        source = cluster.range(rows_per_core * cluster.sparkContext.defaultParallelism)
+        payments = source.selectExpr("string(id div 9) AS user_id", "timestamp_millis(id) AS event_time")
+        return on_timelines(payments).rdd.getNumPartitions()
+
+    assert tasks(16_000_000) == 2 * tasks(8_000_000)
+
+
 def test_narrowing_keeps_all_wanted_rows_and_hardly_any_other_without_a_shuffle(cluster):
     rows = cluster.range(500_000).selectExpr("string(id) AS key")
 

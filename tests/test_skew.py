@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from riskline.operators import features, skew
+from riskline.operators import dedup, features, skew
 from riskline.operators.nearby import summarize_nearby
 from riskline.operators.running import Frame, Running, with_previous, with_running
 from riskline.operators.skew import (
@@ -57,11 +57,28 @@ def cluster(spark):
     return session_with(spark, settings)
 
 
+@pytest.fixture
+def short_tasks(monkeypatch):
+    """Makes a thousand rows of a range the share of one task."""
+    monkeypatch.setattr("riskline.sizes._SORT_BYTES", 8_000)
+
+
 def one_third_hot(spark, position: str = "id"):
     key = "IF(id % 3 = 0, -1, id div 9) AS key"
     return spark.range(90_000, numPartitions=16).selectExpr("id", key, f"{position} AS position")
 
 
+def as_landed(numbered, transaction: str):
+    """A made-up landed payment for each `id`, which is also its amount."""
+    return numbered.selectExpr(
+        "id AS ingest_id",
+        f"string({transaction}) AS transaction_id",
+        "'u1' AS user_id",
+        "timestamp_millis(id) AS event_time",
+        "double(id) AS amount",
+    )
+
+
 def largest_share(rows, needed: str) -> float:
     sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("size"), F.max(needed)).collect()
     return max(row.size for row in sizes) / sum(row.size for row in sizes)
@@ -223,6 +240,41 @@ def test_timelines_get_more_tasks_from_a_larger_input(cluster):
     assert tasks(16_000_000) == 2 * tasks(8_000_000)
 
 
+@pytest.mark.parametrize("limit", [1, skew.MAX_BROADCAST_ROWS], ids=["too many resends to broadcast", "few resends"])
+def test_deduplication_gets_more_tasks_from_a_larger_input(cluster, short_tasks, monkeypatch, limit):
+    monkeypatch.setattr(dedup, "MAX_BROADCAST_ROWS", limit)
+
+    def tasks(rows_per_core: int) -> int:
+        landed = as_landed(cluster.range(rows_per_core * cluster.sparkContext.defaultParallelism), "id div 2")
+        with Scratch(cluster) as scratch:
+            # Each task stores one file.
+            return len(dedup.reusable_payments(landed, scratch, ["transaction_id", "amount"]).inputFiles())
+
+    assert tasks(4_000) == 2 * tasks(2_000) > 0
+
+
+def test_first_landings_are_found_among_rare_and_massed_copies(cluster, short_tasks):
+    landed = as_landed(one_third_hot(cluster), "nullif(key, 5)")
+    expected = {("-1", 0.0, 30_000)} | {(str(key), 9.0 * key + 1, 6) for key in range(10_000) if key != 5}
+
+    firsts = dedup.first_landings(landed, ["amount"]).select("transaction_id", "amount", "copies").collect()
+    with Scratch(cluster) as scratch:
+        payments = dedup.reusable_payments(landed, scratch, ["transaction_id", "amount"]).collect()
+
+    assert sorted(firsts) == sorted(expected)
+    assert sorted(payments) == sorted(row[:2] for row in expected)
+
+
+def test_a_key_with_a_third_of_the_rows_is_not_gathered_to_be_aggregated(cluster, short_tasks):
+    handed_over = skew.aggregated_finely(one_third_hot(cluster), ["key"], lambda rows: rows)
+    assert largest_share(handed_over, "id") < 0.12
+
+
+def test_a_stream_is_aggregated_without_being_measured(spark):
+    landed = as_landed(spark.readStream.format("rate").load().selectExpr("value AS id"), "id")
+    assert dedup.first_landings(landed, ["amount"]).isStreaming
+
+
 def test_narrowing_keeps_all_wanted_rows_and_hardly_any_other_without_a_shuffle(cluster):
     rows = cluster.range(500_000).selectExpr("string(id) AS key")
 

license_labels: split each text into words once

Symptom: The licence scan spent about 700 CPU seconds on each GB of documents, nearly all of it in the JVM.
Evidence: Word frequencies and matching each lower-cased the whole corpus and cut it up with a regular expression; on 0.10 GB those two stages took 34 and 36 JVM CPU seconds.
Fix: One pass turns separators into spaces while lower-casing, splits there, and stores each document's word count and template words, with its text only if it can match. Frequencies and matching read that small table, so on a cluster the scan now needs spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 590 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.64 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5074 -> 1048 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.35 GB, longest task 59 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 259 -> 153 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,8 +5,9 @@ The index holds, for each template, the offset of each of its words and that wor
 the template would begin. The other postings are intersected with the document at their relative positions, and
 the template's key phrases must stand there word for word.
 
-One aggregation over the templates' vocabulary finds the frequencies. The index is as small as the templates and
-is part of the plan, so the scan itself shuffles nothing.
+The corpus is read once. Each document's length and words of the templates' vocabulary are stored, and its text
+only if it has all key words of a template. One aggregation over those words finds the frequencies. The index is as
+small as the templates and is part of the plan, so the scan itself shuffles nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from riskline.llm.expressions import constant, let, total
 from riskline.llm.license_templates import NAMES, NOTICES, Template
+from riskline.llm.workspace import kept
 
 # A notice needs this share of its words' IDF, each within so many words of its place.
 MIN_COVERAGE = 0.7
@@ -32,6 +34,7 @@ MAX_TEMPLATE_WORDS = 200_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_SEPARATORS = re.sub(_WORD, "", "".join(map(chr, range(128))).translate(_LOWER_CASE))
 _INDEX = """array<struct<
     label: string, is_name: boolean, confidence: double, slack: int, key_words: array<string>, by_rarity: array<string>,
     postings: array<struct<word: string, offset: int, weight: double>>,
@@ -53,19 +56,15 @@ def scan_licenses(
     if len(template_words) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words; scan for them in several runs")
     vocabulary = sorted(set(template_words))
-    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")).withColumn(
-        "present", F.array_intersect("words", constant(vocabulary, "array<string>"))
-    )
+    summaries = kept(_summarized(docs, templates, vocabulary))
 
-    weights = _inverse_frequencies(split, vocabulary)
+    weights = _inverse_frequencies(summaries, vocabulary)
     index = constant([_postings(template, weights) for template in templates], _INDEX)
     words, present = F.col("words"), F.col("present")
-    possible = F.filter(index, lambda entry: F.forall(entry["key_words"], lambda word: F.array_contains(present, word)))
+    possible = F.filter(index, lambda entry: _has_all(present, entry["key_words"]))
     matches = F.flatten(F.transform(possible, lambda entry: _matches(entry, words, present, min_coverage)))
-    return split.select(
-        "doc_id", F.size(words).cast("long").alias("n_words"), F.sort_array(matches).alias("matches")
-    ).select(
+    split = summaries.withColumn("words", _split("spaced"))
+    return split.select("doc_id", "n_words", F.sort_array(matches).alias("matches")).select(
         "*",
         F.sort_array(F.array_distinct("matches.label")).alias("labels"),
         F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
@@ -76,6 +75,33 @@ def _words_of(text: str) -> list[str]:
     return re.findall(_WORD, text.translate(_LOWER_CASE))
 
 
+def _phrases_of(template: Template) -> list[list[str]]:
+    return [_words_of(phrase) for phrase in template.key_phrases or [template.text]]
+
+
+def _summarized(docs: DataFrame, templates: Sequence[Template], vocabulary: list[str]) -> DataFrame:
+    """Each row's `doc_id`, `n_words`, the vocabulary `present` in it and, if it may match, its `spaced` text."""
+    # Turning separators into spaces while lower-casing spares the text a regular expression, which is far slower.
+    before, after = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    split = (
+        docs.select("doc_id", F.translate(F.coalesce("text", F.lit("")), before, after).alias("spaced"))
+        .withColumn("words", _split("spaced"))
+        .withColumn("present", F.array_intersect("words", constant(vocabulary, "array<string>")))
+    )
+    key_words = [[word for phrase in _phrases_of(template) for word in phrase] for template in templates]
+    may_match = F.exists(constant(key_words, "array<array<string>>"), lambda keys: _has_all(F.col("present"), keys))
+    n_words = F.size("words").cast("long").alias("n_words")
+    return split.select("doc_id", n_words, "present", F.when(may_match, F.col("spaced")).alias("spaced"))
+
+
+def _split(spaced: str) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _has_all(present: Column, wanted: Column) -> Column:
+    return F.forall(wanted, lambda word: F.array_contains(present, word))
+
+
 def _inverse_frequencies(split: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
     # The empty word stands for a document as such.
     frequencies = dict(split.select(F.explode(F.array_append("present", ""))).groupBy("col").count().collect())
@@ -86,7 +112,7 @@ def _inverse_frequencies(split: DataFrame, vocabulary: Sequence[str]) -> dict[st
 def _postings(template: Template, weights: Mapping[str, float]) -> dict:
     """One template's entry of the index."""
     words = _words_of(template.text)
-    phrases = [_words_of(phrase) for phrase in template.key_phrases or [template.text]]
+    phrases = _phrases_of(template)
     offsets = [[at for at in range(len(words)) if words[at : at + len(phrase)] == phrase] for phrase in phrases]
     if not all(phrases) or not all(offsets):
         raise ValueError(f"a key phrase of {template.label} is empty or not in its text")

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskline.llm.license_templates import NOTICES, Template
 from riskline.llm.licenses import scan_licenses
@@ -60,3 +62,42 @@ def test_odd_rows_have_no_labels_and_the_scan_is_a_plain_projection(spark):
     assert scanned(spark, []) == []
     with pytest.raises(ValueError, match="key phrase"):
         scan_licenses(docs, [Template("broken", "a b", ("c",))])
+
+
+def test_each_text_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = documents(spark, ["MIT License", "no name", None]).withColumn("text", counted("text"))
+
+    assert sorted(row["labels"] for row in records(scan_licenses(docs))) == [[], [], ["mit"]]
+    assert reads.value == 3
+
+
+def test_only_ascii_characters_separate_words_or_change_case(spark):
+    characters = [*map(chr, range(256)), "\u2028", "\u3000", "\U0001f600"]
+    texts = [f"{character * 2}MIT{character}License{character}" for character in characters]
+
+    *found, dotted = scanned(spark, [*texts, "M\u0130T License"])
+
+    expected = [(2, ["mit"]) if each.isascii() and not each.isalnum() else (1, []) for each in characters]
+    assert [(row["n_words"], row["labels"]) for row in found] == expected
+    assert (dotted["n_words"], dotted["labels"]) == (2, [])
+
+
+def test_null_empty_and_repeated_rows_are_kept_and_count_for_the_frequencies(spark):
+    # A made-up licence.
+    notice = Template("tea", "share tea freely", ("share tea",))
+    docs = rows_of(spark, [(1, "share tea"), (1, "share tea"), (1, "freely"), (None, None), (None, ""), (2, " , ")])
+
+    found = records(scan_licenses(docs, [notice], min_coverage=0.5))
+
+    met, missed = 2 * (1 + math.log(7 / 3)), 1 + math.log(7 / 2)
+    assert sorted(row["n_words"] for row in found) == [0, 0, 0, 1, 2, 2]
+    assert sorted(row["score"] for row in found) == pytest.approx([0] * 4 + [met / (met + missed)] * 2)
+    assert [row["matches"] for row in found if not row["score"]] == [[]] * 4
+    assert [row["labels"] for row in records(scan_licenses(docs, []))] == [[]] * 6

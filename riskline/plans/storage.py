@@ -16,7 +16,6 @@ from riskline.jobs import nightly
 from riskline.jobs.backfill import score_landed
 from riskline.jobs.rollout import roll_out
 from riskline.jobs.warehouse import Warehouse, compact, expire, merge_scores, restore
-from riskline.operators.skew import lookup_join
 from riskline.operators.tiers import RETENTION_DAYS, cutoff_date
 from riskline.plans.inputs import RUN_TIME, history, score_tables
 from riskline.sources.archive import Archive
@@ -116,10 +115,8 @@ def merge_backfill_into_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh scores of the landed payments into a copy of the hot table. Returns it with each row's fate."""
     scratch = Scratch(spark)
     with _hot_copy(spark, data_dir) as hot:
-        actions = merge_scores(hot, score_landed(read_table(spark, data_dir, "raw_payments"), scratch), scratch)
-        return scratch.store(
-            lookup_join(hot.read(), actions, ["transaction_id"], "left").fillna({"merge_action": "kept"})
-        )
+        fresh = score_landed(read_table(spark, data_dir, "raw_payments"), scratch)
+        return scratch.store(merge_scores(hot, fresh, scratch, whole_table=True))
 
 
 def roll_out_rule_set(

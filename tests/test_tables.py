@@ -11,8 +11,10 @@ from pyspark.sql import DataFrameWriter
 
 from riskline.jobs.warehouse import compact, expire, merge_scores, restore
 from riskline.operators.profiles import daily_profiles
+from riskline.operators.skew import HotKeys
 from riskline.operators.tiers import full_history, rows_before, rows_since
-from riskline.schemas import SCORED_PAYMENT
+from riskline.plans.storage import merge_backfill_into_hot
+from riskline.schemas import SCORED_PAYMENT, TEXT, schema
 from riskline.sources.archive import Archive
 from riskline.sources.buffered import BufferedTable
 from riskline.sources.files import Folder
@@ -29,9 +31,12 @@ from tests.support import (
     column,
     data_files,
     frame,
+    landed,
+    payment,
     physical_plan,
     scored,
     session_with,
+    write_tables,
 )
 
 
@@ -325,6 +330,51 @@ def test_merge_replaces_rows_on_any_date_and_rewrites_no_other(warehouse, rows,
     assert untouched < merged == data_files(tmp_path)
 
 
+def test_a_merged_table_is_joined_only_where_a_row_may_have_been_updated(splitting, tmp_path, monkeypatch):
+    find, joined = HotKeys.find, []
+
+    def recorded(rows, keys):
+        if "risk_score" in rows.columns:
+            joined.append(column(rows))
+        return find(rows, keys)
+
+    monkeypatch.setattr(HotKeys, "find", recorded)
+    stored = [on_day(0, "outdated"), on_day(0, "neighbour"), on_day(5, "far")]
+    folder = write_tables(tmp_path, scored_transactions=stored, raw_payments=landed(map(payment, ["outdated", "new"])))
+
+    merged = by_key(merge_backfill_into_hot(splitting, folder))
+
+    actions = {"outdated": "updated", "new": "inserted", "neighbour": "kept", "far": "kept"}
+    assert {key: row["merge_action"] for key, row in merged.items()} == actions
+    assert joined == [["neighbour", "outdated"]]
+
+
+def test_every_row_of_a_merged_table_gets_its_action(spark, table, rows, scratch):
+    kept = [on_day(1, "twice"), on_day(1, "twice"), on_day(1, None), on_day(4, "far")]
+    updated = [on_day(2, "moved"), on_day(3, "same"), on_day(1, "", risk_score=9)]
+    inserted = [on_day(1, "TWICE"), on_day(3, "beside", amount=None), on_day(6, "alone")]
+    table.append(rows(*kept, on_day(0, "moved"), on_day(1, "moved"), on_day(3, "same"), on_day(1, "")))
+    merges = [
+        (updated + inserted, {"kept": kept, "updated": updated, "inserted": inserted}),
+        (updated + inserted, {"kept": kept, "updated": updated + inserted}),
+        ([], {"kept": kept + updated + inserted}),
+    ]
+
+    for fresh, fates in merges:
+        merged = merge_scores(table, rows(*fresh), scratch, whole_table=True)
+
+        expected = [row | {"merge_action": action} for action, listed in fates.items() for row in listed]
+        assert_same_rows(merged, frame(spark, schema(SCORED_PAYMENT, merge_action=TEXT), expected))
+
+
+def test_a_merge_that_only_inserts_keeps_a_row_without_a_date(table, rows, scratch):
+    table.append(rows(scored("undated", event_time=None)))
+
+    merged = by_key(merge_scores(table, rows(on_day(0, "new")), scratch, whole_table=True))
+
+    assert {key: row["merge_action"] for key, row in merged.items()} == {"undated": "kept", "new": "inserted"}
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, rows, tmp_path):
     (tmp_path / "someone else's").write_text("kept")
     session = SimpleNamespace(conf={"spark.checkpoint.dir": str(tmp_path)}, _jvm=spark._jvm, _jsc=spark._jsc)

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
 from riskline.jobs.outputs import ScoreCounts, ScoreTables
+from riskline.operators.exact import ExactAmounts
 from riskline.operators.scoring import score_by_history
 from riskline.operators.skew import narrowed
 from riskline.plans.streams import stream_score_live_topic, stream_score_payments
@@ -180,6 +182,57 @@ def test_a_long_history_decides_novelty_without_entering_the_windows(splitting,
     assert sizes == [54, 6]
 
 
+@pytest.mark.parametrize("amounts", [[10.0, None], [0.001, 5e12, "1e999"]], ids=["ordinary", "irregular"])
+def test_one_write_prepares_windows_novelty_and_exact_sums(splitting, tmp_path, checkpoint, monkeypatch, amounts):
+    tables, writes = ScoreTables.open(splitting, f"{tmp_path}/scored", f"{tmp_path}/alerts"), []
+
+    def recorded(rows, firsts, amounts=None):
+        # The files of one write have its id in their names.
+        files = rows.inputFiles() + firsts.inputFiles()
+        writes.append(len({re.search(r"/part-\d+-(.{36})", path)[1] for path in files}))
+        assert amounts == ExactAmounts.of(rows)
+        return score_by_history(rows, amounts=amounts, firsts=firsts)
+
+    monkeypatch.setattr("riskline.streaming.scoring.score_by_history", recorded)
+    stream = ScoringStream(splitting, tables, checkpoint, user_history=True)
+    earlier = [payment(f"earlier{place}", amount=amount) for place, amount in enumerate(amounts)]
+    for number, rows in enumerate([earlier, [payment("nothing new", event_time=at(minutes=1))]]):
+        stream.process(frame(splitting, MESSAGE, [message(place, row) for place, row in enumerate(rows)]), number)
+
+    assert writes == [1, 1]
+    assert len(by_key(tables.scored.read())) == len(earlier) + 1
+
+
+def test_novelty_is_judged_alike_on_both_sides_of_the_windows_reach(either, tmp_path, checkpoint):
+    tables, reach = ScoreTables.open(either, f"{tmp_path}/scored", f"{tmp_path}/alerts"), at(minutes=30)
+    earlier = [
+        payment("1", user_id="just outside", event_time=at(minutes=30, microseconds=-1)),
+        payment("2", user_id="just inside", event_time=reach),
+        *[payment(user, user_id=user, country="JP", device_id="d0") for user in ("just outside", "just inside")],
+        payment("3", user_id="old nulls", country=None, device_id=None),
+        payment("4", user_id="recent nulls", event_time=reach, country=None, device_id=None, amount=None),
+        payment("5", user_id="", country="", device_id=""),
+        payment("6", user_id="resender", country="JP"),
+        payment("7", user_id="null now"),
+        payment("8", user_id=None),
+        payment(None, user_id="debut"),
+    ]
+    large = {"event_time": at(minutes=60), "amount": 400.0}
+    users = ["just outside", "just inside", "old nulls", "recent nulls", "", "resender", "debut"]
+    arriving = [payment(f"by {user}", user_id=user, **large) for user in users] * 2
+    arriving.append(payment("by null now", user_id="null now", country=None, device_id=None, **large))
+    arriving.append(payment("6", user_id="resender", event_time=at(minutes=59)))
+    for number, rows in enumerate([earlier, [], [None], arriving]):
+        stream = ScoringStream(either, tables, checkpoint, user_history=True)
+        stream.process(frame(either, MESSAGE, [message(place, row) for place, row in enumerate(rows)]), number)
+
+    reasons = {key: json.loads(row["risk_reasons"]) for key, row in by_key(tables.scored.read()).items()}
+    both = ["new_country_with_nontrivial_amount", "new_device_with_nontrivial_amount"]
+    flagged = {"by old nulls": both, "by recent nulls": both, "by ": both, "by resender": both[:1]}
+    assert {key: codes for key, codes in reasons.items() if codes} == flagged
+    assert len(reasons) == 17
+
+
 def test_bounded_deduplication_releases_ids_behind_the_watermark(spark, checkpoint, tmp_path):
     arrivals = [
         {"forgotten": at(), "remembered": at(microseconds=1), "clock": at(minutes=20)},
